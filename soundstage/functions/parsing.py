@@ -98,9 +98,9 @@ def release_part(c, index: int) -> Column:
     return smallint_part(F.get(date_parts(c), index))
 
 
-def release_date_invalid(c) -> Column:
-    """True when one of the first three present parts is not a whole smallint."""
-    parts = date_parts(c)
+def release_parts_invalid(parts) -> Column:
+    """True when one of the first three present date parts is not a whole smallint."""
+    parts = _col(parts)
     bad = [
         (F.size(parts) > i) & smallint_part(F.get(parts, i)).isNull()
         for i in range(3)
@@ -108,6 +108,11 @@ def release_date_invalid(c) -> Column:
     return bad[0] | bad[1] | bad[2]
 
 
+def release_date_invalid(c) -> Column:
+    """True when one of the first three present parts of a raw date is not a whole smallint."""
+    return release_parts_invalid(date_parts(c))
+
+
 def list_literal(c) -> Column:
     """Whole elements of a quoted list literal, each trimmed; null when malformed.
 

@@ -13,78 +13,91 @@ from soundstage.operators import credits, staging, validation
 from soundstage.operators.projection import project_artists, project_tracks
 from soundstage.plans import analytics, reports
 from soundstage.plans.catalog import build_catalog
+from soundstage.plans.ingest import ingest_catalog as run_ingest
+from soundstage.session import materialize, spread, work_path
+from soundstage.sinks.tables import TABLE_NAMES, publish_views as publish
+from soundstage.sinks.tables import refresh_tables as write_tables, table_counts, view_counts
 from soundstage.sources.records import read_artist_rows, read_csv_files, read_track_rows
 
 
+def _raw_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_track_rows(spark, data_dir))
+
+
+def _raw_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_artist_rows(spark, data_dir))
+
+
 def _catalog(spark: SparkSession, data_dir: str):
-    return build_catalog(read_track_rows(spark, data_dir), read_artist_rows(spark, data_dir))
+    """The load's tables, with the parsed tracks and credited artists written once."""
+    return build_catalog(_raw_tracks(spark, data_dir), _raw_artists(spark, data_dir), cut=materialize)
 
 
 # --- staging and single-field operators -------------------------------------
 
 def stage_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed, cleaned and filtered track records."""
-    return staging.stage_tracks(read_track_rows(spark, data_dir))
+    return staging.stage_tracks(_raw_tracks(spark, data_dir))
 
 
 def stage_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed and cleaned artist records, before filtering by credited tracks."""
-    return staging.stage_artists(read_artist_rows(spark, data_dir))
+    return staging.stage_artists(_raw_artists(spark, data_dir))
 
 
 def coerce_integers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leading integers of the integer fields of raw tracks and artists."""
-    return staging.coerce_integers(read_track_rows(spark, data_dir), read_artist_rows(spark, data_dir))
+    return staging.coerce_integers(_raw_tracks(spark, data_dir), _raw_artists(spark, data_dir))
 
 
 def coerce_floats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leading decimal numbers of the eight audio measures of raw tracks."""
-    return staging.coerce_floats(read_track_rows(spark, data_dir))
+    return staging.coerce_floats(_raw_tracks(spark, data_dir))
 
 
 def band_danceability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Danceability band of every raw track."""
-    return staging.band_danceability(read_track_rows(spark, data_dir))
+    return staging.band_danceability(_raw_tracks(spark, data_dir))
 
 
 def split_artist_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Artist-name and artist-id lists of raw tracks, split as the loader splits them."""
-    return staging.split_artist_lists(read_track_rows(spark, data_dir))
+    return staging.split_artist_lists(_raw_tracks(spark, data_dir))
 
 
 def split_release_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Release year, month and day of raw tracks."""
-    return staging.split_release_date(read_track_rows(spark, data_dir))
+    return staging.split_release_date(_raw_tracks(spark, data_dir))
 
 
 def split_genres_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loader's literal space-split genre tokens of raw artists."""
-    return staging.split_genres_tokens(read_artist_rows(spark, data_dir))
+    return staging.split_genres_tokens(_raw_artists(spark, data_dir))
 
 
 def split_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole genre names of raw artists."""
-    return staging.split_genres(read_artist_rows(spark, data_dir))
+    return staging.split_genres(_raw_artists(spark, data_dir))
 
 
 def default_artist_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Artist followers and popularity, 0 where unparseable."""
-    return staging.default_artist_metrics(read_artist_rows(spark, data_dir))
+    return staging.default_artist_metrics(_raw_artists(spark, data_dir))
 
 
 def round_audio_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audio measures of raw tracks as decimal(18,10)."""
-    return staging.round_audio_features(read_track_rows(spark, data_dir))
+    return staging.round_audio_features(_raw_tracks(spark, data_dir))
 
 
 def filter_named_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw tracks with a non-empty name."""
-    return staging.filter_named_tracks(read_track_rows(spark, data_dir))
+    return staging.filter_named_tracks(_raw_tracks(spark, data_dir))
 
 
 def filter_min_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw tracks at least one minute long (or of unparseable duration)."""
-    return staging.filter_min_duration(read_track_rows(spark, data_dir))
+    return staging.filter_min_duration(_raw_tracks(spark, data_dir))
 
 
 def project_tracks_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,13 +176,13 @@ def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def track_follower_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored track with its artists' summed followers."""
     cat = _catalog(spark, data_dir)
-    return reports.track_follower_totals(cat.tracks, cat.track_artists, cat.artists)
+    return reports.track_follower_totals(cat.tracks, cat.track_credits, cat.artists)
 
 
 def followed_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct stored tracks with at least one followed artist."""
     cat = _catalog(spark, data_dir)
-    return reports.followed_tracks(cat.tracks, cat.track_artists, cat.artists)
+    return reports.followed_tracks(cat.tracks, cat.track_credits, cat.artists)
 
 
 def annual_top_energy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,13 +203,13 @@ def rank_tracks_by_energy(spark: SparkSession, data_dir: str) -> DataFrame:
 def left_join_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored tracks left-joined to credits and artists."""
     cat = _catalog(spark, data_dir)
-    return reports.left_join_credits(cat.tracks, cat.track_artists, cat.artists)
+    return reports.left_join_credits(cat.tracks, cat.track_credits, cat.artists)
 
 
 def inner_join_followed_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored credits whose artist has followers."""
     cat = _catalog(spark, data_dir)
-    return reports.inner_join_followed_credits(cat.tracks, cat.track_artists, cat.artists)
+    return reports.inner_join_followed_credits(cat.tracks, cat.track_credits, cat.artists)
 
 
 def follower_totals_unvalidated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,13 +232,13 @@ def danceability_band_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credited ids with no stored artist."""
     cat = _catalog(spark, data_dir)
-    return analytics.orphan_credits(cat.track_artists, cat.artists)
+    return analytics.orphan_credits(cat.track_credits, cat.artists)
 
 
 def artist_credit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credits and distinct tracks per credited id."""
     cat = _catalog(spark, data_dir)
-    return analytics.artist_credit_counts(cat.track_artists, cat.artists)
+    return analytics.artist_credit_counts(cat.track_credits, cat.artists)
 
 
 def duplicate_track_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,30 +248,60 @@ def duplicate_track_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def track_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versions of raw track ids delivered more than once."""
-    return analytics.track_version_history(read_track_rows(spark, data_dir))
+    return analytics.track_version_history(_raw_tracks(spark, data_dir))
 
 
 def genre_track_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Artists and tracks per stored genre."""
     cat = _catalog(spark, data_dir)
-    return analytics.genre_track_counts(cat.artist_genres, cat.track_artists)
+    return analytics.genre_track_counts(cat.artist_genres, cat.track_credits)
 
 
 def profile_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emptiness, unparseable values and distinct values of every raw column."""
-    return analytics.profile_raw_columns(read_track_rows(spark, data_dir), read_artist_rows(spark, data_dir))
+    return analytics.profile_raw_columns(_raw_tracks(spark, data_dir), _raw_artists(spark, data_dir))
 
 
 def artist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credited and uncredited raw artists, and credited ids without a record."""
-    return analytics.artist_coverage(read_artist_rows(spark, data_dir), distinct_track_artists(spark, data_dir))
+    return analytics.artist_coverage(_raw_artists(spark, data_dir), distinct_track_artists(spark, data_dir))
 
 
 def late_landed_files(spark: SparkSession, data_dir: str, max_days: int = 1) -> DataFrame:
     """Landed files that arrived days after the date in their path."""
     files = (
-        read_track_rows(spark, data_dir).select("file_name", "landed_at")
-        .unionByName(read_artist_rows(spark, data_dir).select("file_name", "landed_at"))
+        _raw_tracks(spark, data_dir).select("file_name", "landed_at")
+        .unionByName(_raw_artists(spark, data_dir).select("file_name", "landed_at"))
         .unionByName(read_csv_files(spark, data_dir).select("file_name", "landed_at"))
     )
     return analytics.late_landed_files(files, max_days)
+
+
+# --- loads and sinks -----------------------------------------------------------
+
+def ingest_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole load in quarantine mode into a fresh folder below the shared folder.
+
+    Returns one row per written table (Tracks, TrackArtists, Artists,
+    ArtistGenres, Rejects) with its row count read back from storage.
+    """
+    result = run_ingest(
+        spark, read_track_rows(spark, data_dir), read_artist_rows(spark, data_dir),
+        work_path(spark, "catalog"), mode="quarantine",
+    )
+    return result.table_counts
+
+
+def refresh_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the four catalogue tables to a fresh target and read their counts back."""
+    target = work_path(spark, "tables")
+    write_tables(_catalog(spark, data_dir).tables(), target)
+    return table_counts(spark, target, TABLE_NAMES)
+
+
+def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the catalogue, publish the three report views and count their rows."""
+    target = work_path(spark, "views")
+    write_tables(_catalog(spark, data_dir).tables(), target)
+    publish(spark, target)
+    return view_counts(spark)

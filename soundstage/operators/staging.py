@@ -10,7 +10,9 @@ so checking costs no second pass over the data.
 from pyspark.sql import DataFrame, functions as F
 
 from soundstage.functions.parsing import (
+    WS_CLASS,
     danceability_band,
+    date_parts,
     edge_trim,
     empty_if_null,
     fits_int32,
@@ -19,8 +21,9 @@ from soundstage.functions.parsing import (
     leading_int,
     list_literal,
     loader_list,
-    release_date_invalid,
     release_part,
+    release_parts_invalid,
+    smallint_part,
     to_decimal10,
     too_long,
 )
@@ -56,15 +59,31 @@ def raw_record(fields) -> F.Column:
     return F.concat_ws("\t", *[empty_if_null(f) for f in fields])
 
 
-def _reasons(rules) -> F.Column:
-    """Sorted names of the broken rules; ``rules`` maps a column name to its test."""
-    return F.array_sort(
-        F.array_compact(F.array(*[F.when(test, F.lit(name)) for name, test in rules.items()]))
-    )
+def reasons_column(rules: dict) -> F.Column:
+    """Sorted names of the broken rules; ``rules`` maps a column name to its test.
 
+    Each rule contributes a one-element or empty array and the arrays are
+    concatenated in name order, so the result is sorted and distinct without
+    a sort or a lambda (both of which would leave generated code).
+    """
+    empty = F.array().cast("array<string>")
+    return F.concat(*[
+        F.when(F.coalesce(rules[name], F.lit(False)), F.array(F.lit(name))).otherwise(empty)
+        for name in sorted(rules)
+    ])
+
+
+# A credited id longer than the id column after trimming: an element of the
+# cleaned id list (between commas) whose first and last non-blank characters
+# are more than 22 characters apart.
+LONG_LIST_ELEMENT = (
+    r"(?:^|,)" + WS_CLASS + r"*[^," + WS_CLASS[1:-1] + r"][^,]{" + str(TRACK_ID_MAX - 1) + r",}"
+    r"[^," + WS_CLASS[1:-1] + r"]"
+)
 
-def track_rules(raw: DataFrame) -> dict:
-    """Validation rule of every raw track column, as boolean columns over raw text.
+
+def track_rules() -> dict:
+    """Validation rule of every raw track column, over the parsed columns of ``parse_tracks``.
 
     A record breaks a rule when its value could not be stored in the track
     table's column: too long, not an integer, beyond 32 (or 64) bits, an
@@ -72,39 +91,49 @@ def track_rules(raw: DataFrame) -> dict:
     """
     rules = {
         "id": too_long("id", TRACK_ID_MAX),
-        "name": too_long(empty_if_null("name"), TRACK_NAME_MAX),
-        "duration_ms": leading_int("duration_ms").isNull(),
-        "release_date": release_date_invalid("release_date"),
-        "id_artists": F.exists(
-            loader_list("id_artists"), lambda x: F.length(edge_trim(x)) > TRACK_ID_MAX
-        ),
+        "name": too_long("name", TRACK_NAME_MAX),
+        "duration_ms": F.col("duration_ms").isNull(),
+        "release_date": release_parts_invalid("_date_parts"),
+        "id_artists": F.col("_id_list").rlike(LONG_LIST_ELEMENT),
     }
     for c in ("popularity", "explicit", "key", "mode", "time_signature"):
-        rules[c] = F.coalesce(~fits_int32(leading_int(c)), F.lit(True))
+        rules[c] = F.col(c).isNull() | ~fits_int32(c)
     for c in AUDIO_FIELDS:
-        rules[c] = to_decimal10(leading_float(c)).isNull()
+        rules[c] = to_decimal10(c).isNull()
     return rules
 
 
 def parse_tracks(raw: DataFrame) -> DataFrame:
-    """Staged track columns plus ``reasons`` and ``record``, for every raw row (no filter)."""
-    cols = [
+    """Staged track columns plus ``reasons`` and ``record``, for every raw row (no filter).
+
+    Two projections: the first parses every field once, the second derives
+    the date parts and the broken rules from the parsed values. Each parsed
+    value is referenced several times by the second, so the optimizer keeps
+    them apart instead of re-parsing per reference.
+    """
+    parsed = raw.select(
         F.col("file_name"), F.col("line_no"),
         empty_if_null("id").alias("id"), empty_if_null("name").alias("name"),
-    ]
-    parsed = {c: leading_int(c) for c in TRACK_INT_FIELDS}
-    parsed.update({c: leading_float(c) for c in AUDIO_FIELDS})
-    parsed["artists"] = loader_list("artists")
-    parsed["id_artists"] = loader_list("id_artists")
-    parsed["release_year"] = release_part("release_date", 0)
-    parsed["release_month"] = release_part("release_date", 1)
-    parsed["release_day"] = release_part("release_date", 2)
-    parsed["danceability"] = danceability_band("danceability")
+        *[leading_int(c).alias(c) for c in TRACK_INT_FIELDS],
+        *[leading_float(c).alias(c) for c in AUDIO_FIELDS],
+        loader_list("artists").alias("artists"),
+        F.translate(empty_if_null("id_artists"), "[]'", "").alias("_id_list"),
+        date_parts("release_date").alias("_date_parts"),
+        danceability_band("danceability").alias("danceability"),
+        raw_record(TRACK_FIELDS).alias("record"),
+    )
+    derived = {
+        "id_artists": F.split("_id_list", ",", -1),
+        "release_year": smallint_part(F.get("_date_parts", 0)),
+        "release_month": smallint_part(F.get("_date_parts", 1)),
+        "release_day": smallint_part(F.get("_date_parts", 2)),
+    }
+    cols = [F.col(c) for c in STAGED_TRACK_COLUMNS[:4]]
     for name in STAGED_TRACK_COLUMNS[4:]:
-        cols.append(parsed[name].alias(name))
-    cols.append(_reasons(track_rules(raw)).alias("reasons"))
-    cols.append(raw_record(TRACK_FIELDS).alias("record"))
-    return raw.select(*cols)
+        cols.append(derived[name].alias(name) if name in derived else F.col(name))
+    cols.append(reasons_column(track_rules()).alias("reasons"))
+    cols.append(F.col("record"))
+    return parsed.select(*cols)
 
 
 def keep_staged(parsed: DataFrame, minimum_ms: int = MIN_DURATION_MS) -> DataFrame:
@@ -137,8 +166,8 @@ def artist_rules() -> dict:
     return {
         "id": too_long("id", ARTIST_ID_MAX),
         "name": too_long("name", ARTIST_NAME_MAX),
-        "followers": F.coalesce(~fits_int32("followers"), F.lit(True)),
-        "popularity": F.coalesce(~fits_int32("popularity"), F.lit(True)),
+        "followers": F.col("followers").isNull() | ~fits_int32("followers"),
+        "popularity": F.col("popularity").isNull() | ~fits_int32("popularity"),
         "genres": F.col("genres").isNull()
         | F.exists("genres", lambda g: F.length(g) > GENRE_NAME_MAX),
     }
@@ -167,7 +196,7 @@ def stage_artists(raw: DataFrame) -> DataFrame:
 
 def with_artist_reasons(staged: DataFrame) -> DataFrame:
     """Add the sorted broken artist rules as ``reasons``."""
-    return staged.withColumn("reasons", _reasons(artist_rules()))
+    return staged.withColumn("reasons", reasons_column(artist_rules()))
 
 
 # --- single-concern operators over raw records -------------------------------

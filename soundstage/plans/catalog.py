@@ -19,7 +19,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, functions as F
 
 from soundstage.functions.parsing import edge_trim, genre_tokens
-from soundstage.operators.credits import distinct_track_artists, semi_join_artists
+from soundstage.operators.credits import (
+    bridge_track_artists,
+    distinct_track_artists,
+    semi_join_artists,
+)
 from soundstage.operators.numbering import numbered_bridge
 from soundstage.operators.projection import project_artists, project_tracks
 from soundstage.operators.staging import (
@@ -43,6 +47,7 @@ class Catalog:
     track_artists: DataFrame
     artists: DataFrame
     artist_genres: DataFrame
+    track_credits: DataFrame    # TrackArtists rows without relation ids (no numbering work)
 
     @property
     def rejects(self) -> DataFrame:
@@ -86,20 +91,23 @@ def valid(df: DataFrame) -> DataFrame:
 
 
 def build_catalog(raw_tracks: DataFrame, raw_artists: DataFrame, genre_mode: str = "list",
-                  checked_tracks: DataFrame = None) -> Catalog:
+                  cut=None) -> Catalog:
     """Declare the whole load over raw track and artist records.
 
     ``genre_mode`` 'list' stores whole genre names; 'tokens' reproduces the
     loader's literal split of the genre field on spaces (quotes kept).
-    ``checked_tracks`` lets a caller pass a persisted staging result.
+    ``cut(df, name)``, when given, cuts lineage after the checked tracks and
+    the checked credited artists (for example by writing them to the shared
+    folder), because each feeds several outputs.
     """
     if genre_mode not in GENRE_MODES:
         raise ValueError(f"genre_mode must be one of {GENRE_MODES}")
-    checked = checked_tracks if checked_tracks is not None else stage_tracks_checked(raw_tracks)
+    cut = cut or (lambda df, name: df)
+    checked = cut(stage_tracks_checked(raw_tracks), "checked-tracks")
     credited_ids = distinct_track_artists(checked)
-    artists_checked = with_artist_reasons(
+    artists_checked = cut(with_artist_reasons(
         semi_join_artists(stage_artists_checked(raw_artists), credited_ids)
-    )
+    ), "checked-artists")
 
     good_tracks = valid(checked)
     tracks = project_tracks(good_tracks)
@@ -107,6 +115,8 @@ def build_catalog(raw_tracks: DataFrame, raw_artists: DataFrame, genre_mode: str
         good_tracks, "id", "id_artists", "TrackArtistRelId", "TrackId", "ArtistId", trim=edge_trim
     )
 
+    track_credits = bridge_track_artists(good_tracks).select("TrackId", "ArtistId")
+
     good_artists = valid(artists_checked)
     artists = project_artists(good_artists)
     if genre_mode == "list":
@@ -125,4 +135,5 @@ def build_catalog(raw_tracks: DataFrame, raw_artists: DataFrame, genre_mode: str
         track_artists=track_artists,
         artists=artists,
         artist_genres=artist_genres,
+        track_credits=track_credits,
     )

@@ -52,3 +52,30 @@ def shared_dir(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint folder for one run's output."""
     return f"{shared_dir(spark)}/soundstage/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str):
+    """Write ``df`` as Parquet below the shared folder and return it read back.
+
+    Used to cut lineage where one parsed input feeds several branches of a
+    plan: the branches read the written columns (pruned per branch) instead
+    of each re-running the scan and the parsing, and a lost executor costs a
+    re-read rather than a recomputation.
+    """
+    spark = df.sparkSession
+    path = work_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def spread(df):
+    """Round-robin an input that arrives in fewer partitions than there are cores.
+
+    A large input already arrives in many file splits and is left alone; a
+    small one (a single file or row group) would otherwise run its per-row
+    parsing in one task.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
