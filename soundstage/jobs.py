@@ -7,17 +7,18 @@ streams), in which case it writes below the session's shared checkpoint
 folder and returns a DataFrame read back from what it wrote.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from soundstage.operators import credits, staging, validation
 from soundstage.operators.projection import project_artists, project_tracks
-from soundstage.plans import analytics, reports
+from soundstage.plans import analytics, approx, graph, merge, model, reports
 from soundstage.plans.catalog import build_catalog
 from soundstage.plans.ingest import ingest_catalog as run_ingest
 from soundstage.session import materialize, spread, work_path
 from soundstage.sinks.tables import TABLE_NAMES, publish_views as publish
 from soundstage.sinks.tables import refresh_tables as write_tables, table_counts, view_counts
-from soundstage.sources.records import read_artist_rows, read_csv_files, read_track_rows
+from soundstage.sources.records import read_artist_rows, read_csv_files, read_track_rows, table_path
+from soundstage.streaming import jobs as streams
 
 
 def _raw_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +29,7 @@ def _raw_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_artist_rows(spark, data_dir))
 
 
-def _catalog(spark: SparkSession, data_dir: str):
+def catalog_of(spark: SparkSession, data_dir: str):
     """The load's tables, with the parsed tracks and credited artists written once."""
     return build_catalog(_raw_tracks(spark, data_dir), _raw_artists(spark, data_dir), cut=materialize)
 
@@ -141,7 +142,7 @@ def bridge_artist_genres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_bridge_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both bridge tables of a load with their dense source-order relation ids."""
-    cat = _catalog(spark, data_dir)
+    cat = catalog_of(spark, data_dir)
     ta = cat.track_artists.selectExpr(
         "'TrackArtists' AS bridge", "TrackArtistRelId AS RelId", "TrackId AS ParentId", "ArtistId AS Value"
     )
@@ -153,62 +154,62 @@ def assign_bridge_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation outcome of every staged track and credited artist."""
-    return _catalog(spark, data_dir).validation
+    return catalog_of(spark, data_dir).validation
 
 
 def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records failing validation, with reasons and raw text."""
-    return _catalog(spark, data_dir).rejects
+    return catalog_of(spark, data_dir).rejects
 
 
 def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invalid records per entity and broken rule."""
-    return validation.reject_reason_counts(_catalog(spark, data_dir).validation)
+    return validation.reject_reason_counts(catalog_of(spark, data_dir).validation)
 
 
 def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loader's three counts."""
-    return _catalog(spark, data_dir).load_counts()
+    return catalog_of(spark, data_dir).load_counts()
 
 
 # --- reports -----------------------------------------------------------------
 
 def track_follower_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored track with its artists' summed followers."""
-    cat = _catalog(spark, data_dir)
+    cat = catalog_of(spark, data_dir)
     return reports.track_follower_totals(cat.tracks, cat.track_credits, cat.artists)
 
 
 def followed_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct stored tracks with at least one followed artist."""
-    cat = _catalog(spark, data_dir)
+    cat = catalog_of(spark, data_dir)
     return reports.followed_tracks(cat.tracks, cat.track_credits, cat.artists)
 
 
 def annual_top_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most energetic stored track of each release year, newest first."""
-    return reports.annual_top_energy(_catalog(spark, data_dir).tracks)
+    return reports.annual_top_energy(catalog_of(spark, data_dir).tracks)
 
 
 def annual_top_energy_k(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The k most energetic stored tracks of each release year."""
-    return reports.annual_top_energy_k(_catalog(spark, data_dir).tracks, k)
+    return reports.annual_top_energy_k(catalog_of(spark, data_dir).tracks, k)
 
 
 def rank_tracks_by_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored tracks numbered by energy within their release year."""
-    return reports.rank_tracks_by_energy(_catalog(spark, data_dir).tracks)
+    return reports.rank_tracks_by_energy(catalog_of(spark, data_dir).tracks)
 
 
 def left_join_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored tracks left-joined to credits and artists."""
-    cat = _catalog(spark, data_dir)
+    cat = catalog_of(spark, data_dir)
     return reports.left_join_credits(cat.tracks, cat.track_credits, cat.artists)
 
 
 def inner_join_followed_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored credits whose artist has followers."""
-    cat = _catalog(spark, data_dir)
+    cat = catalog_of(spark, data_dir)
     return reports.inner_join_followed_credits(cat.tracks, cat.track_credits, cat.artists)
 
 
@@ -224,26 +225,26 @@ def follower_totals_unvalidated(spark: SparkSession, data_dir: str) -> DataFrame
 
 def danceability_band_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored tracks per release year and danceability band."""
-    return reports.danceability_band_by_year(_catalog(spark, data_dir).tracks)
+    return reports.danceability_band_by_year(catalog_of(spark, data_dir).tracks)
 
 
 # --- analytics -----------------------------------------------------------------
 
 def orphan_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credited ids with no stored artist."""
-    cat = _catalog(spark, data_dir)
+    cat = catalog_of(spark, data_dir)
     return analytics.orphan_credits(cat.track_credits, cat.artists)
 
 
 def artist_credit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credits and distinct tracks per credited id."""
-    cat = _catalog(spark, data_dir)
+    cat = catalog_of(spark, data_dir)
     return analytics.artist_credit_counts(cat.track_credits, cat.artists)
 
 
 def duplicate_track_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored TrackIds present in more than one row."""
-    return analytics.duplicate_track_ids(_catalog(spark, data_dir).tracks)
+    return analytics.duplicate_track_ids(catalog_of(spark, data_dir).tracks)
 
 
 def track_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,7 +254,7 @@ def track_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_track_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Artists and tracks per stored genre."""
-    cat = _catalog(spark, data_dir)
+    cat = catalog_of(spark, data_dir)
     return analytics.genre_track_counts(cat.artist_genres, cat.track_credits)
 
 
@@ -295,13 +296,133 @@ def ingest_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the four catalogue tables to a fresh target and read their counts back."""
     target = work_path(spark, "tables")
-    write_tables(_catalog(spark, data_dir).tables(), target)
+    write_tables(catalog_of(spark, data_dir).tables(), target)
     return table_counts(spark, target, TABLE_NAMES)
 
 
 def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the catalogue, publish the three report views and count their rows."""
     target = work_path(spark, "views")
-    write_tables(_catalog(spark, data_dir).tables(), target)
+    write_tables(catalog_of(spark, data_dir).tables(), target)
     publish(spark, target)
     return view_counts(spark)
+
+
+# --- merges into current tables -------------------------------------------------
+
+def upsert_tracks_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all landed track records into a new current-track table."""
+    return merge.upsert(spark, None, read_track_rows(spark, data_dir), "tracks", work_path(spark, "current-tracks"))
+
+
+def upsert_artists_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all landed artist records into a new current-artist table."""
+    return merge.upsert(spark, None, read_artist_rows(spark, data_dir), "artists", work_path(spark, "current-artists"))
+
+
+# --- streams ----------------------------------------------------------------------
+
+def _run_track_stream(spark: SparkSession, data_dir: str) -> str:
+    out = work_path(spark, "stream")
+    q = streams.start_track_ingest(
+        streams.raw_track_stream(spark, table_path(data_dir, "track_rows")), out, out + "/_checkpoints/tracks"
+    )
+    q.awaitTermination()
+    return out
+
+
+def _run_both_streams(spark: SparkSession, data_dir: str) -> str:
+    out = _run_track_stream(spark, data_dir)
+    q = streams.start_artist_ingest(
+        streams.raw_artist_stream(spark, table_path(data_dir, "artist_rows")), out, out + "/_checkpoints/artists"
+    )
+    q.awaitTermination()
+    return out
+
+
+def stream_ingest_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landed track records into typed tracks, credits and rejects; the tracks loaded."""
+    return streams.read_output(spark, _run_track_stream(spark, data_dir), "Tracks")
+
+
+def stream_quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landed track records; the rejected ones with their reasons."""
+    return streams.read_output(spark, _run_track_stream(spark, data_dir), "Rejects")
+
+
+def stream_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream both record tables; the loader's three counts over all that arrived."""
+    return streams.streamed_load_counts(spark, _run_both_streams(spark, data_dir))
+
+
+def stream_track_follower_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream both record tables; follower totals over all that arrived."""
+    return streams.streamed_follower_totals(spark, _run_both_streams(spark, data_dir))
+
+
+def stream_annual_top_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the track records; the most energetic track per year, newest first."""
+    out = work_path(spark, "stream-top-energy")
+    q = streams.start_annual_top_energy(
+        streams.raw_track_stream(spark, table_path(data_dir, "track_rows")), out + "/result", out + "/_checkpoint"
+    )
+    q.awaitTermination()
+    return spark.read.parquet(out + "/result").orderBy(F.desc_nulls_first("ReleaseYear"))
+
+
+def stream_daily_landed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream both record tables; records and files per table and path date."""
+    out = work_path(spark, "stream-daily")
+    q = streams.start_daily_landed_counts(
+        streams.raw_track_stream(spark, table_path(data_dir, "track_rows")),
+        streams.raw_artist_stream(spark, table_path(data_dir, "artist_rows")),
+        out + "/result", out + "/_checkpoint",
+    )
+    q.awaitTermination()
+    return spark.read.parquet(out + "/result")
+
+
+# --- approximate summaries -----------------------------------------------------------
+
+def approx_distinct_credited_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch estimate of the number of distinct credited ids."""
+    return approx.approx_distinct_credited_artists(stage_tracks(spark, data_dir))
+
+
+def approx_energy_quantiles_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated energy quartiles of stored tracks per year."""
+    return approx.approx_energy_quantiles_by_year(catalog_of(spark, data_dir).tracks)
+
+
+def approx_top_credited_artists(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The k most credited artists of the stored credits."""
+    return approx.approx_top_credited_artists(catalog_of(spark, data_dir).track_credits, k)
+
+
+# --- collaboration graph ----------------------------------------------------------------
+
+def artist_collaboration_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of artists credited together, with their common tracks."""
+    return graph.collaboration_pairs(catalog_of(spark, data_dir).track_credits)
+
+
+def artist_collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected collaboration clusters of credited artists."""
+    return graph.connected_components(catalog_of(spark, data_dir).track_credits)
+
+
+def artist_collaboration_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank centrality of collaborating artists."""
+    return graph.collaboration_rank(catalog_of(spark, data_dir).track_credits)
+
+
+def genre_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of genres carried by the same stored artists."""
+    return analytics.genre_cooccurrence(catalog_of(spark, data_dir).artist_genres)
+
+
+# --- model ----------------------------------------------------------------------------------
+
+def predict_danceability_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted danceability band of staged tracks whose danceability is missing."""
+    return model.predict_missing(model.labelled_tracks(_raw_tracks(spark, data_dir)))

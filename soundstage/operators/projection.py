@@ -5,12 +5,14 @@ from pyspark.sql import DataFrame, functions as F
 from soundstage.functions.parsing import to_decimal10
 
 
-def project_tracks(staged_tracks: DataFrame) -> DataFrame:
-    """The twenty typed columns of the track table; values that do not fit are null."""
-    def dec(c):
-        return to_decimal10(c)
+def track_projection() -> list:
+    """Column expressions of the twenty typed track columns over staged columns.
 
-    return staged_tracks.select(
+    A value that does not fit its column type (an integer beyond 32 bits, a
+    decimal of 10^8 or more, an infinity) becomes null.
+    """
+    dec = to_decimal10
+    return [
         F.col("id").alias("TrackId"),
         F.col("name").alias("TrackName"),
         F.col("popularity").try_cast("int").alias("Popularity"),
@@ -31,14 +33,24 @@ def project_tracks(staged_tracks: DataFrame) -> DataFrame:
         dec("valence").alias("Valence"),
         dec("tempo").alias("Tempo"),
         F.col("time_signature").try_cast("int").alias("TimeSignature"),
-    )
+    ]
 
 
-def project_artists(staged_artists: DataFrame) -> DataFrame:
-    """The four typed columns of the artist table; genres are left out."""
-    return staged_artists.select(
+def artist_projection() -> list:
+    """Column expressions of the four typed artist columns over staged columns."""
+    return [
         F.col("id").alias("ArtistId"),
         F.col("name").alias("ArtistName"),
         F.col("followers").try_cast("int").alias("Followers"),
         F.col("popularity").try_cast("int").alias("Popularity"),
-    )
+    ]
+
+
+def project_tracks(staged_tracks: DataFrame) -> DataFrame:
+    """The twenty typed columns of the track table; the artist lists are left out."""
+    return staged_tracks.select(*track_projection())
+
+
+def project_artists(staged_artists: DataFrame) -> DataFrame:
+    """The four typed columns of the artist table; genres are left out."""
+    return staged_artists.select(*artist_projection())

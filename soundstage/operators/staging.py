@@ -103,9 +103,11 @@ def track_rules() -> dict:
     return rules
 
 
-def parse_tracks(raw: DataFrame) -> DataFrame:
+def parse_tracks(raw: DataFrame, keep=()) -> DataFrame:
     """Staged track columns plus ``reasons`` and ``record``, for every raw row (no filter).
 
+    ``keep`` names raw columns passed through unchanged (such as landed_at).
+
     Two projections: the first parses every field once, the second derives
     the date parts and the broken rules from the parsed values. Each parsed
     value is referenced several times by the second, so the optimizer keeps
@@ -114,6 +116,7 @@ def parse_tracks(raw: DataFrame) -> DataFrame:
     parsed = raw.select(
         F.col("file_name"), F.col("line_no"),
         empty_if_null("id").alias("id"), empty_if_null("name").alias("name"),
+        *[F.col(c) for c in keep],
         *[leading_int(c).alias(c) for c in TRACK_INT_FIELDS],
         *[leading_float(c).alias(c) for c in AUDIO_FIELDS],
         loader_list("artists").alias("artists"),
@@ -133,6 +136,7 @@ def parse_tracks(raw: DataFrame) -> DataFrame:
         cols.append(derived[name].alias(name) if name in derived else F.col(name))
     cols.append(reasons_column(track_rules()).alias("reasons"))
     cols.append(F.col("record"))
+    cols.extend(F.col(c) for c in keep)
     return parsed.select(*cols)
 
 
@@ -173,12 +177,14 @@ def artist_rules() -> dict:
     }
 
 
-def stage_artists_checked(raw: DataFrame) -> DataFrame:
+def stage_artists_checked(raw: DataFrame, keep=()) -> DataFrame:
     """Staged artists with ``genres_text`` and ``record`` (raw text).
 
-    Rules are applied after the semi join, to credited artists only.
+    Rules are applied after the semi join, to credited artists only. ``keep``
+    names raw columns passed through unchanged.
     """
     return raw.select(
+        *[F.col(c) for c in keep],
         F.col("file_name"), F.col("line_no"),
         empty_if_null("id").alias("id"), empty_if_null("name").alias("name"),
         _defaulted_int("followers").alias("followers"),

@@ -147,3 +147,16 @@ def late_landed_files(files: DataFrame, max_days: int = 1) -> DataFrame:
         .where(F.col("_late_us") >= F.lit(max_days * 86400 * 1_000_000))
         .select("file_name", "path_date", "landed_at", (F.col("_late_us") / 3.6e9).alias("hours_late"))
     )
+
+
+def genre_cooccurrence(artist_genres: DataFrame) -> DataFrame:
+    """Pairs of different genres with the number of distinct artists carrying both."""
+    carried = artist_genres.select("ArtistId", "GenreName").distinct()
+    a = carried.select("ArtistId", F.col("GenreName").alias("genre_a"))
+    b = carried.select("ArtistId", F.col("GenreName").alias("genre_b"))
+    return (
+        a.join(b, "ArtistId")
+        .where(F.col("genre_a") < F.col("genre_b"))
+        .groupBy("genre_a", "genre_b")
+        .agg(F.count(F.lit(1)).alias("artists"))
+    )

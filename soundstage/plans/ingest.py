@@ -56,3 +56,24 @@ def ingest_catalog(spark: SparkSession, raw_tracks: DataFrame, raw_artists: Data
     counts = cat.load_counts().collect()[0].asDict()
     views = publish_views(spark, target) if publish else {}
     return LoadResult(target, table_counts(spark, target, list(tables)), counts, views)
+
+
+def ingest_catalog_files(spark: SparkSession, tracks, artists, target: str, root: str = None,
+                         mode: str = "quarantine", genre_mode: str = "list") -> LoadResult:
+    """Run the whole load from landed CSV files (paths or folders) of tracks and artists.
+
+    Every file is checked first; if any has a wrong header or a ragged record
+    the job fails before anything is written.
+    """
+    from soundstage.sources.csv import check_csv_files, scan_artists_csv, scan_tracks_csv
+
+    bad = (
+        check_csv_files(spark, tracks=tracks, artists=artists, root=root)
+        .where("status != 'ok'").select("file_name", "status", "first_bad").limit(20).collect()
+    )
+    if bad:
+        listed = ", ".join(f"{r['file_name']} ({r['status']})" for r in bad)
+        raise InvalidRecordsError(f"malformed CSV files, nothing was written: {listed}")
+    raw_tracks = scan_tracks_csv(spark, tracks, root)
+    raw_artists = scan_artists_csv(spark, artists, root)
+    return ingest_catalog(spark, raw_tracks, raw_artists, target, mode=mode, genre_mode=genre_mode)
