@@ -281,3 +281,234 @@ JOIN track_artists ta ON t.TrackId = ta.TrackId
 JOIN artists a ON ta.ArtistId = a.ArtistId
 WHERE a.Followers > 0
 """
+
+# --- single-field operators over raw records ----------------------------------
+
+COERCE_INTEGERS_SQL = CATALOG_CTES + f"""
+SELECT 'track' AS entity, r.file_name, r.line_no, r.id,
+  {_int('r.popularity')} AS popularity, {_int('r.duration_ms')} AS duration_ms, {_int('r.explicit')} AS explicit,
+  {_int('r.key')} AS key, {_int('r.mode')} AS mode, {_int('r.time_signature')} AS time_signature,
+  CAST(NULL AS BIGINT) AS followers
+FROM track_rows r
+UNION ALL
+SELECT 'artist', r.file_name, r.line_no, r.id, {_int('r.popularity')}, NULL, NULL, NULL, NULL, NULL,
+  {_int('r.followers')}
+FROM artist_rows r
+"""
+
+COERCE_FLOATS_SQL = f"""
+SELECT file_name, line_no, id, {", ".join(f"{_float(c)} AS {c}" for c in _AUDIO)}
+FROM track_rows
+"""
+
+BAND_DANCEABILITY_SQL = CATALOG_CTES + f"""
+SELECT file_name, line_no, id,
+  CASE WHEN {_float('danceability')} > 0.6 THEN 'High' WHEN {_float('danceability')} >= 0.5 THEN 'Medium'
+       ELSE 'Low' END AS danceability_band
+FROM track_rows
+"""
+
+SPLIT_ARTIST_LISTS_SQL = CATALOG_CTES + """
+SELECT file_name, line_no, id,
+  string_split(regexp_replace(coalesce(artists, ''), '[\\[\\]'']', '', 'g'), ',') AS artists,
+  string_split(regexp_replace(coalesce(id_artists, ''), '[\\[\\]'']', '', 'g'), ',') AS id_artists
+FROM track_rows
+"""
+
+SPLIT_RELEASE_DATE_SQL = CATALOG_CTES + f"""
+SELECT file_name, line_no, id, {_part(1)} AS release_year, {_part(2)} AS release_month, {_part(3)} AS release_day
+FROM (SELECT file_name, line_no, id, string_split(coalesce(release_date, ''), '-') AS date_parts FROM track_rows)
+"""
+
+SPLIT_GENRES_TOKENS_SQL = CATALOG_CTES + f"""
+SELECT file_name, line_no, id, CAST(generate_subscripts(tokens, 1) AS INTEGER) AS position,
+  {_trim('unnest(tokens)')} AS token
+FROM (
+  SELECT file_name, line_no, id,
+    string_split(regexp_replace(regexp_replace(coalesce(genres, ''), '^([^\\[]*)\\[', '\\1'),
+                                '^([^\\]]*)\\]', '\\1'), ' ') AS tokens
+  FROM artist_rows
+)
+"""
+
+SPLIT_GENRES_SQL = CATALOG_CTES + """
+SELECT file_name, line_no, id, CAST(generate_subscripts(genres, 1) AS INTEGER) AS position, unnest(genres) AS genre
+FROM staged_a WHERE genres IS NOT NULL
+UNION ALL
+SELECT file_name, line_no, id, NULL, NULL FROM staged_a WHERE genres IS NULL
+"""
+
+DEFAULT_ARTIST_METRICS_SQL = CATALOG_CTES + """
+SELECT file_name, line_no, id, followers, popularity FROM staged_a
+"""
+
+ROUND_AUDIO_FEATURES_SQL = CATALOG_CTES + f"""
+SELECT file_name, line_no, id, {", ".join(f"{_dec(c)} AS {c}" for c in _AUDIO)}
+FROM parsed_t
+"""
+
+FILTER_NAMED_TRACKS_SQL = CATALOG_CTES + """
+SELECT file_name, line_no, id, name FROM track_rows WHERE name IS NOT NULL AND name <> ''
+"""
+
+FILTER_MIN_DURATION_SQL = CATALOG_CTES + f"""
+SELECT file_name, line_no, id, duration_ms FROM (
+  SELECT file_name, line_no, id, {_int('duration_ms')} AS duration_ms FROM track_rows
+) WHERE duration_ms IS NULL OR duration_ms >= 60000
+"""
+
+PROJECT_TRACKS_SQL = CATALOG_CTES + f"""
+SELECT id AS TrackId, name AS TrackName, TRY_CAST(popularity AS INTEGER) AS Popularity,
+  duration_ms AS DurationMS, TRY_CAST(explicit AS INTEGER) AS Explicit,
+  release_year AS ReleaseYear, release_month AS ReleaseMonth, release_day AS ReleaseDay,
+  danceability AS Danceability, {_dec('energy')} AS Energy, TRY_CAST(key AS INTEGER) AS Key,
+  {_dec('loudness')} AS Loudness, TRY_CAST(mode AS INTEGER) AS Mode,
+  {_dec('speechiness')} AS Speechiness, {_dec('acousticness')} AS Acousticness,
+  {_dec('instrumentalness')} AS Instrumentalness, {_dec('liveness')} AS Liveness,
+  {_dec('valence')} AS Valence, {_dec('tempo')} AS Tempo,
+  TRY_CAST(time_signature AS INTEGER) AS TimeSignature
+FROM staged_t
+"""
+
+PROJECT_ARTISTS_SQL = CATALOG_CTES + """
+SELECT id AS ArtistId, name AS ArtistName, TRY_CAST(followers AS INTEGER) AS Followers,
+  TRY_CAST(popularity AS INTEGER) AS Popularity
+FROM credited_a
+"""
+
+BRIDGE_TRACK_ARTISTS_SQL = CATALOG_CTES + f"""
+SELECT file_name, line_no, id AS TrackId, CAST(generate_subscripts(id_artists, 1) AS INTEGER) AS position,
+  {_trim('unnest(id_artists)')} AS ArtistId
+FROM staged_t
+"""
+
+BRIDGE_ARTIST_GENRES_SQL = CATALOG_CTES + """
+SELECT file_name, line_no, id AS ArtistId, CAST(generate_subscripts(genres, 1) AS INTEGER) AS position,
+  unnest(genres) AS GenreName
+FROM credited_a WHERE genres IS NOT NULL
+"""
+
+CREDIT_LIST_MISMATCH_SQL = CATALOG_CTES + """
+SELECT file_name, line_no, id, CAST(len(artists) AS INTEGER) AS names, CAST(len(id_artists) AS INTEGER) AS ids
+FROM staged_t WHERE len(artists) <> len(id_artists)
+"""
+
+REJECT_REASON_COUNTS_SQL = CATALOG_CTES + """
+SELECT entity, reason, count(*) AS records FROM (
+  SELECT 'track' AS entity, unnest(reasons) AS reason FROM staged_t
+  UNION ALL SELECT 'artist', unnest(reasons) FROM credited_a
+) GROUP BY entity, reason
+"""
+
+FOLLOWER_TOTALS_UNVALIDATED_SQL = CATALOG_CTES + f"""
+, all_tracks AS (
+  SELECT id AS TrackId, name AS TrackName, TRY_CAST(popularity AS INTEGER) AS Popularity,
+    {_dec('energy')} AS Energy, danceability AS Danceability FROM staged_t
+), all_credits AS (
+  SELECT id AS TrackId, {_trim('unnest(id_artists)')} AS ArtistId FROM staged_t
+), all_artists AS (
+  SELECT id AS ArtistId, TRY_CAST(followers AS INTEGER) AS Followers FROM credited_a
+)
+SELECT t.TrackId, t.TrackName, t.Popularity, t.Energy, t.Danceability,
+  CAST(SUM(coalesce(a.Followers, 0)) AS BIGINT) AS Followers
+FROM all_tracks t
+LEFT JOIN all_credits ta ON t.TrackId = ta.TrackId
+LEFT JOIN all_artists a ON ta.ArtistId = a.ArtistId
+GROUP BY t.TrackId, t.TrackName, t.Popularity, t.Energy, t.Danceability
+"""
+
+# --- analytics over the stored tables -------------------------------------------
+
+ORPHAN_CREDITS_SQL = CATALOG_CTES + """
+SELECT ArtistId, count(*) AS credits, count(DISTINCT TrackId) AS tracks
+FROM track_artists WHERE ArtistId NOT IN (SELECT ArtistId FROM artists)
+GROUP BY ArtistId
+"""
+
+ARTIST_CREDIT_COUNTS_SQL = CATALOG_CTES + """
+SELECT ArtistId, count(*) AS credits, count(DISTINCT TrackId) AS tracks,
+  ArtistId IN (SELECT ArtistId FROM artists) AS known
+FROM track_artists GROUP BY ArtistId
+"""
+
+DUPLICATE_TRACK_IDS_SQL = CATALOG_CTES + """
+SELECT TrackId, sum(n) AS rows, count(*) AS variants FROM (
+  SELECT TrackId, count(*) AS n FROM tracks GROUP BY ALL
+) GROUP BY TrackId HAVING sum(n) >= 2
+"""
+
+DANCEABILITY_BAND_BY_YEAR_SQL = CATALOG_CTES + """
+SELECT ReleaseYear, Danceability, count(*) AS tracks, count(DISTINCT TrackId) AS distinct_tracks
+FROM tracks GROUP BY ReleaseYear, Danceability
+"""
+
+GENRE_TRACK_COUNTS_SQL = CATALOG_CTES + """
+SELECT g.GenreName, count(DISTINCT g.ArtistId) AS artists,
+  count(DISTINCT ta.TrackId) AS tracks
+FROM artist_genres g LEFT JOIN track_artists ta ON g.ArtistId = ta.ArtistId
+GROUP BY g.GenreName
+"""
+
+GENRE_COOCCURRENCE_SQL = CATALOG_CTES + """
+SELECT a.GenreName AS genre_a, b.GenreName AS genre_b, count(DISTINCT a.ArtistId) AS artists
+FROM artist_genres a JOIN artist_genres b ON a.ArtistId = b.ArtistId AND a.GenreName < b.GenreName
+GROUP BY a.GenreName, b.GenreName
+"""
+
+ARTIST_COLLABORATION_PAIRS_SQL = CATALOG_CTES + """
+SELECT a.ArtistId AS artist_a, b.ArtistId AS artist_b, count(DISTINCT a.TrackId) AS tracks
+FROM track_artists a JOIN track_artists b ON a.TrackId = b.TrackId AND a.ArtistId < b.ArtistId
+WHERE a.ArtistId <> '' AND b.ArtistId <> ''
+GROUP BY a.ArtistId, b.ArtistId
+"""
+
+TRACK_VERSION_HISTORY_SQL = f"""
+SELECT id, count(*) AS records,
+  count(DISTINCT ({", ".join(f"coalesce({c}, '')" for c in _TRACK_RAW)})) AS versions,
+  count(DISTINCT file_name) AS files, min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at
+FROM track_rows GROUP BY id HAVING count(*) >= 2
+"""
+
+ARTIST_COVERAGE_SQL = CATALOG_CTES + """
+, raw_ids AS (SELECT DISTINCT id FROM artist_rows)
+SELECT (SELECT count(*) FROM raw_ids) AS artist_ids,
+  (SELECT count(*) FROM raw_ids WHERE id IN (SELECT ArtistId FROM credited)) AS credited_artist_ids,
+  (SELECT count(*) FROM raw_ids WHERE id NOT IN (SELECT ArtistId FROM credited)) AS uncredited_artist_ids,
+  (SELECT count(*) FROM credited) AS credited_ids,
+  (SELECT count(*) FROM credited WHERE ArtistId NOT IN (SELECT id FROM raw_ids)) AS unknown_credited_ids
+"""
+
+LATE_LANDED_FILES_SQL = r"""
+WITH files AS (
+  SELECT DISTINCT file_name, landed_at FROM (
+    SELECT file_name, landed_at FROM track_rows UNION ALL SELECT file_name, landed_at FROM artist_rows
+    UNION ALL SELECT file_name, landed_at FROM csv_files)
+), dated AS (
+  SELECT file_name, landed_at,
+    TRY_CAST(strptime(regexp_extract(file_name, '([0-9]{4}-[0-9]{2}-[0-9]{2})', 1), '%Y-%m-%d') AS DATE) AS path_date
+  FROM files
+)
+SELECT file_name, path_date, landed_at,
+  epoch_us(landed_at - CAST(path_date AS TIMESTAMP)) / 3.6e9 AS hours_late
+FROM dated
+WHERE path_date IS NOT NULL AND landed_at - CAST(path_date AS TIMESTAMP) >= INTERVAL 1 DAY
+"""
+
+PROFILE_RAW_COLUMNS_SQL = "\nUNION ALL\n".join(
+    [
+        f"""SELECT 'track_rows' AS table_name, '{c}' AS column_name, count(*) AS rows,
+  count(*) FILTER (WHERE coalesce({c}, '') = '') AS empty,
+  {f"count(*) FILTER (WHERE coalesce({c}, '') <> '' AND {_int(c)} IS NULL)" if c in ("popularity", "duration_ms", "explicit", "key", "mode", "time_signature") else (f"count(*) FILTER (WHERE coalesce({c}, '') <> '' AND {_float(c)} IS NULL)" if c in _AUDIO + ["danceability"] else "CAST(NULL AS BIGINT)")} AS unparseable,
+  count(DISTINCT CASE WHEN coalesce({c}, '') <> '' THEN {c} END) AS distinct_values
+FROM track_rows"""
+        for c in _TRACK_RAW
+    ]
+    + [
+        f"""SELECT 'artist_rows', '{c}', count(*),
+  count(*) FILTER (WHERE coalesce({c}, '') = ''),
+  {f"count(*) FILTER (WHERE coalesce({c}, '') <> '' AND {_int(c)} IS NULL)" if c in ("followers", "popularity") else "CAST(NULL AS BIGINT)"},
+  count(DISTINCT CASE WHEN coalesce({c}, '') <> '' THEN {c} END)
+FROM artist_rows"""
+        for c in _ARTIST_RAW
+    ]
+)

@@ -22,7 +22,7 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    conf = {}
+    conf = {"spark.driver.memory": "6g"}
     scratch = tempfile.mkdtemp(prefix="soundstage-tests-")
     session = build_session("local[4]", app_name="soundstage-tests", shuffle_partitions=4, conf=conf)
     session.sparkContext.setLogLevel("ERROR")

@@ -24,6 +24,36 @@ CASES = {
     "annual_top_energy_k": (jobs.annual_top_energy_k, sql.ANNUAL_TOP_ENERGY_K_SQL),
     "left_join_credits": (jobs.left_join_credits, sql.LEFT_JOIN_CREDITS_SQL),
     "inner_join_followed_credits": (jobs.inner_join_followed_credits, sql.INNER_JOIN_FOLLOWED_CREDITS_SQL),
+    "coerce_integers": (jobs.coerce_integers, sql.COERCE_INTEGERS_SQL),
+    "coerce_floats": (jobs.coerce_floats, sql.COERCE_FLOATS_SQL),
+    "band_danceability": (jobs.band_danceability, sql.BAND_DANCEABILITY_SQL),
+    "split_artist_lists": (jobs.split_artist_lists, sql.SPLIT_ARTIST_LISTS_SQL),
+    "split_release_date": (jobs.split_release_date, sql.SPLIT_RELEASE_DATE_SQL),
+    "split_genres_tokens": (jobs.split_genres_tokens, sql.SPLIT_GENRES_TOKENS_SQL),
+    "split_genres": (jobs.split_genres, sql.SPLIT_GENRES_SQL),
+    "default_artist_metrics": (jobs.default_artist_metrics, sql.DEFAULT_ARTIST_METRICS_SQL),
+    "round_audio_features": (jobs.round_audio_features, sql.ROUND_AUDIO_FEATURES_SQL),
+    "filter_named_tracks": (jobs.filter_named_tracks, sql.FILTER_NAMED_TRACKS_SQL),
+    "filter_min_duration": (jobs.filter_min_duration, sql.FILTER_MIN_DURATION_SQL),
+    "project_tracks": (jobs.project_tracks_job, sql.PROJECT_TRACKS_SQL),
+    "project_artists": (jobs.project_artists_job, sql.PROJECT_ARTISTS_SQL),
+    "bridge_track_artists": (jobs.bridge_track_artists, sql.BRIDGE_TRACK_ARTISTS_SQL),
+    "bridge_artist_genres": (jobs.bridge_artist_genres, sql.BRIDGE_ARTIST_GENRES_SQL),
+    "credit_list_mismatch": (jobs.credit_list_mismatch, sql.CREDIT_LIST_MISMATCH_SQL),
+    "reject_reason_counts": (jobs.reject_reason_counts, sql.REJECT_REASON_COUNTS_SQL),
+    "follower_totals_unvalidated": (jobs.follower_totals_unvalidated, sql.FOLLOWER_TOTALS_UNVALIDATED_SQL),
+    "orphan_credits": (jobs.orphan_credits, sql.ORPHAN_CREDITS_SQL),
+    "artist_credit_counts": (jobs.artist_credit_counts, sql.ARTIST_CREDIT_COUNTS_SQL),
+    "duplicate_track_ids": (jobs.duplicate_track_ids, sql.DUPLICATE_TRACK_IDS_SQL),
+    "danceability_band_by_year": (jobs.danceability_band_by_year, sql.DANCEABILITY_BAND_BY_YEAR_SQL),
+    "genre_track_counts": (jobs.genre_track_counts, sql.GENRE_TRACK_COUNTS_SQL),
+    "genre_cooccurrence": (jobs.genre_cooccurrence, sql.GENRE_COOCCURRENCE_SQL),
+    "artist_collaboration_pairs": (jobs.artist_collaboration_pairs, sql.ARTIST_COLLABORATION_PAIRS_SQL),
+    "track_version_history": (jobs.track_version_history, sql.TRACK_VERSION_HISTORY_SQL),
+    "artist_coverage": (jobs.artist_coverage, sql.ARTIST_COVERAGE_SQL),
+    "late_landed_files": (jobs.late_landed_files, sql.LATE_LANDED_FILES_SQL),
+    "profile_raw_columns": (jobs.profile_raw_columns, sql.PROFILE_RAW_COLUMNS_SQL),
+    "ingest_catalog": (jobs.ingest_catalog, sql.TABLE_COUNTS_SQL),
 }
 
 
