@@ -75,3 +75,44 @@ def numbered_bridge(parents: DataFrame, parent_col: str, list_col: str,
         (F.col("_offset") + F.col("_pos") + 1).cast("bigint").alias(id_name),
         parent_name, value.alias(value_name),
     )
+
+
+# monotonically_increasing_id() keeps the partition index above this bit.
+PARTITION_SHIFT = 33
+
+
+def ordered_row_number(df: DataFrame, group_cols, order_cols, name: str, cut=None) -> DataFrame:
+    """Row numbers 1, 2, ... within each group, in ``order_cols`` order, without a per-group sort task.
+
+    A window partitioned by a few group keys (say, release years) would sort
+    each group in one task. Instead the rows are sorted globally by (group,
+    order), which range-partitions on sampled boundaries of the whole key,
+    so one large group spreads over many partitions. Right after the sort,
+    ``monotonically_increasing_id`` numbers the rows of each partition
+    consecutively. A small table of (group, partition) -> first id, row count
+    then gives every row its number: rows of the group in earlier partitions
+    plus its place within its own partition. Rows equal in every sort key
+    take consecutive numbers in arbitrary order.
+
+    ``cut(df, name)`` cuts lineage after the sort so both uses of the ids see
+    the same rows (by default, :func:`soundstage.session.materialize`).
+    """
+    if cut is None:
+        from soundstage.session import materialize as cut
+    keys = [F.col(c).asc_nulls_first() for c in group_cols]
+    tagged = cut(df.orderBy(*keys, *order_cols).withColumn("_mid", F.monotonically_increasing_id()), "ordered")
+    tagged = tagged.withColumn("_pid", F.shiftright("_mid", PARTITION_SHIFT))
+    runs = tagged.groupBy(*group_cols, "_pid").agg(
+        F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n")
+    )
+    runs = runs.withColumn(
+        "_before", _exclusive_running_sum("_n", Window.partitionBy(*group_cols).orderBy("_pid"))
+    ).select(*[F.col(c).alias(f"_g_{c}") for c in group_cols], F.col("_pid").alias("_g_pid"),
+             "_first", "_before")
+    cond = F.col("_pid") == F.col("_g_pid")
+    for c in group_cols:
+        cond = cond & F.col(c).eqNullSafe(F.col(f"_g_{c}"))
+    numbered = tagged.join(runs, cond).withColumn(
+        name, (F.col("_before") + F.col("_mid") - F.col("_first") + 1)
+    )
+    return numbered.drop("_mid", "_pid", "_first", "_before", "_g_pid", *[f"_g_{c}" for c in group_cols])

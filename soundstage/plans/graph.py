@@ -20,8 +20,9 @@ are plain equi-joins left to adaptive execution, which splits skewed
 partitions at runtime.
 """
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
+from soundstage.operators.numbering import ordered_row_number
 from soundstage.session import materialize
 
 DAMPING = 0.85
@@ -80,12 +81,13 @@ def connected_components(track_artists: DataFrame, max_rounds: int = 100) -> Dat
     )
 
 
-def collaboration_rank(track_artists: DataFrame, damping: float = DAMPING, tol: float = 1e-9,
+def collaboration_rank(track_artists: DataFrame, damping: float = DAMPING, tol: float = 1e-7,
                        max_rounds: int = 300, check_every: int = 5) -> DataFrame:
     """PageRank score and rank of every artist with at least one collaboration.
 
     Iterates score(v) = (1 - d)/N + d * sum_u score(u) * w(u, v) / W(u) until
-    the largest change of a score relative to itself falls below ``tol``.
+    the largest change of a score relative to itself falls below ``tol``; the
+    remaining error is then at most about tol * d / (1 - d) relative.
     """
     edges = _both_directions(collaboration_pairs(track_artists), weight=True)
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("W"))
@@ -123,4 +125,7 @@ def collaboration_rank(track_artists: DataFrame, damping: float = DAMPING, tol:
             break
     total = scores.agg(F.sum("score")).collect()[0][0]
     normalised = scores.select(F.col("v").alias("ArtistId"), (F.col("score") / F.lit(total)).alias("score"))
-    return normalised.withColumn("rank", F.rank().over(Window.orderBy(F.desc("score"))).cast("bigint"))
+    # rank: 1 + the number of higher scores; equal scores share the smallest position.
+    numbered = ordered_row_number(normalised, [], [F.desc("score"), F.asc("ArtistId")], "_pos")
+    first = numbered.groupBy("score").agg(F.min("_pos").alias("rank"))
+    return numbered.join(first, "score").select("ArtistId", "score", F.col("rank").cast("bigint"))

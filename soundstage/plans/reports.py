@@ -13,6 +13,7 @@ written to keep row counts and shuffles down at scale:
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from soundstage.operators.numbering import ordered_row_number
 from soundstage.schemas import TRACK_COLUMNS
 
 REPORT_KEY = ["TrackId", "TrackName", "Popularity", "Energy", "Danceability"]
@@ -83,15 +84,21 @@ def followed_tracks(tracks: DataFrame, track_artists: DataFrame, artists: DataFr
     return tracks.select(*TRACK_COLUMNS).join(followed_ids, "TrackId", "left_semi").distinct()
 
 
+ENERGY_ORDER = [F.desc_nulls_first("Energy"), F.asc("TrackId"), F.asc("TrackName")]
+
+
 def rank_tracks_by_energy(tracks: DataFrame) -> DataFrame:
-    """Tracks numbered within each release year by energy, then TrackId, then TrackName."""
-    w = Window.partitionBy("ReleaseYear").orderBy(
-        F.desc_nulls_first("Energy"), F.asc("TrackId"), F.asc("TrackName")
-    )
-    return tracks.select(
-        "TrackId", "TrackName", "ReleaseYear", "Energy",
-        F.row_number().over(w).cast("int").alias("PosId"),
+    """Tracks numbered within each release year by energy, then TrackId, then TrackName.
+
+    Release years are few, so a window per year would sort a year's tracks in
+    one task; the numbering runs over a global range-partitioned sort instead
+    (see :func:`soundstage.operators.numbering.ordered_row_number`).
+    """
+    ranked = ordered_row_number(
+        tracks.select("TrackId", "TrackName", "ReleaseYear", "Energy"),
+        ["ReleaseYear"], ENERGY_ORDER, "PosId",
     )
+    return ranked.select("TrackId", "TrackName", "ReleaseYear", "Energy", F.col("PosId").cast("int"))
 
 
 def annual_top_energy_k(tracks: DataFrame, k: int = 3) -> DataFrame:
@@ -101,8 +108,10 @@ def annual_top_energy_k(tracks: DataFrame, k: int = 3) -> DataFrame:
     group limit before the shuffle and each year sends at most ``k`` rows per
     map partition.
     """
+    w = Window.partitionBy("ReleaseYear").orderBy(*ENERGY_ORDER)
     return (
-        rank_tracks_by_energy(tracks)
+        tracks.select("TrackId", "TrackName", "ReleaseYear", "Energy",
+                      F.row_number().over(w).cast("int").alias("PosId"))
         .where(F.col("PosId") <= k)
         .select("ReleaseYear", "PosId", "TrackId", "TrackName", "Energy")
     )
