@@ -34,6 +34,11 @@ def catalog_of(spark: SparkSession, data_dir: str):
     return build_catalog(_raw_tracks(spark, data_dir), _raw_artists(spark, data_dir), cut=materialize)
 
 
+def stored_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Tracks table of a load, lazily and in one scan (no artist side is needed for it)."""
+    return project_tracks(staging.stage_tracks_checked(_raw_tracks(spark, data_dir)).where("size(reasons) = 0"))
+
+
 # --- staging and single-field operators -------------------------------------
 
 def stage_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,17 +193,17 @@ def followed_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def annual_top_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most energetic stored track of each release year, newest first."""
-    return reports.annual_top_energy(catalog_of(spark, data_dir).tracks)
+    return reports.annual_top_energy(stored_tracks(spark, data_dir))
 
 
 def annual_top_energy_k(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The k most energetic stored tracks of each release year."""
-    return reports.annual_top_energy_k(catalog_of(spark, data_dir).tracks, k)
+    return reports.annual_top_energy_k(stored_tracks(spark, data_dir), k)
 
 
 def rank_tracks_by_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored tracks numbered by energy within their release year."""
-    return reports.rank_tracks_by_energy(catalog_of(spark, data_dir).tracks)
+    return reports.rank_tracks_by_energy(stored_tracks(spark, data_dir))
 
 
 def left_join_credits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,7 +230,7 @@ def follower_totals_unvalidated(spark: SparkSession, data_dir: str) -> DataFrame
 
 def danceability_band_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored tracks per release year and danceability band."""
-    return reports.danceability_band_by_year(catalog_of(spark, data_dir).tracks)
+    return reports.danceability_band_by_year(stored_tracks(spark, data_dir))
 
 
 # --- analytics -----------------------------------------------------------------
@@ -244,7 +249,7 @@ def artist_credit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_track_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored TrackIds present in more than one row."""
-    return analytics.duplicate_track_ids(catalog_of(spark, data_dir).tracks)
+    return analytics.duplicate_track_ids(stored_tracks(spark, data_dir))
 
 
 def track_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,6 +273,16 @@ def artist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.artist_coverage(_raw_artists(spark, data_dir), distinct_track_artists(spark, data_dir))
 
 
+def rejected_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected records per landed file, entity and broken rule."""
+    return analytics.rejected_file_summary(catalog_of(spark, data_dir).rejects)
+
+
+def explicit_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explicit tracks and their share per release year."""
+    return analytics.explicit_share_by_year(stored_tracks(spark, data_dir))
+
+
 def late_landed_files(spark: SparkSession, data_dir: str, max_days: int = 1) -> DataFrame:
     """Landed files that arrived days after the date in their path."""
     files = (
@@ -391,7 +406,7 @@ def approx_distinct_credited_artists(spark: SparkSession, data_dir: str) -> Data
 
 def approx_energy_quantiles_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated energy quartiles of stored tracks per year."""
-    return approx.approx_energy_quantiles_by_year(catalog_of(spark, data_dir).tracks)
+    return approx.approx_energy_quantiles_by_year(stored_tracks(spark, data_dir))
 
 
 def approx_top_credited_artists(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:

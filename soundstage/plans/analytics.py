@@ -160,3 +160,20 @@ def genre_cooccurrence(artist_genres: DataFrame) -> DataFrame:
         .groupBy("genre_a", "genre_b")
         .agg(F.count(F.lit(1)).alias("artists"))
     )
+
+
+def rejected_file_summary(rejects: DataFrame) -> DataFrame:
+    """Rejected records per landed file, entity and broken rule, to find failing deliveries."""
+    return (
+        rejects.select("entity", "file_name", F.explode("reasons").alias("reason"))
+        .groupBy("entity", "file_name", "reason")
+        .agg(F.count(F.lit(1)).alias("records"))
+    )
+
+
+def explicit_share_by_year(tracks: DataFrame) -> DataFrame:
+    """Stored tracks per release year with how many are explicit and their share."""
+    return tracks.groupBy("ReleaseYear").agg(
+        F.count(F.lit(1)).alias("tracks"),
+        F.sum(F.when(F.col("Explicit") == 1, 1).otherwise(0)).cast("bigint").alias("explicit_tracks"),
+    ).withColumn("explicit_share", F.col("explicit_tracks") / F.col("tracks"))

@@ -516,3 +516,16 @@ FROM artist_rows"""
         for c in _ARTIST_RAW
     ]
 )
+
+REJECTED_FILE_SUMMARY_SQL = CATALOG_CTES + """
+SELECT entity, file_name, reason, count(*) AS records FROM (
+  SELECT 'track' AS entity, file_name, unnest(reasons) AS reason FROM staged_t
+  UNION ALL SELECT 'artist', file_name, unnest(reasons) FROM credited_a
+) GROUP BY entity, file_name, reason
+"""
+
+EXPLICIT_SHARE_BY_YEAR_SQL = CATALOG_CTES + """
+SELECT ReleaseYear, count(*) AS tracks, CAST(sum(CASE WHEN Explicit = 1 THEN 1 ELSE 0 END) AS BIGINT) AS explicit_tracks,
+  sum(CASE WHEN Explicit = 1 THEN 1 ELSE 0 END) / count(*) AS explicit_share
+FROM tracks GROUP BY ReleaseYear
+"""

@@ -90,9 +90,9 @@ def collaboration_rank(track_artists: DataFrame, damping: float = DAMPING, tol:
     remaining error is then at most about tol * d / (1 - d) relative.
     """
     edges = _both_directions(collaboration_pairs(track_artists), weight=True)
-    out_weight = edges.groupBy("src").agg(F.sum("w").alias("W"))
+    out_weight = edges.groupBy("src").agg(F.sum("w").alias("_out_total"))
     transitions = materialize(
-        edges.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("W")).alias("p")),
+        edges.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("_out_total")).alias("p")),
         "collab-transitions",
     )
     vertices = out_weight.select(F.col("src").alias("v"))

@@ -84,7 +84,9 @@ def followed_tracks(tracks: DataFrame, track_artists: DataFrame, artists: DataFr
     return tracks.select(*TRACK_COLUMNS).join(followed_ids, "TrackId", "left_semi").distinct()
 
 
-ENERGY_ORDER = [F.desc_nulls_first("Energy"), F.asc("TrackId"), F.asc("TrackName")]
+def energy_order() -> list:
+    """Most energetic first (a missing energy first), then TrackId, then TrackName."""
+    return [F.desc_nulls_first("Energy"), F.asc("TrackId"), F.asc("TrackName")]
 
 
 def rank_tracks_by_energy(tracks: DataFrame) -> DataFrame:
@@ -96,7 +98,7 @@ def rank_tracks_by_energy(tracks: DataFrame) -> DataFrame:
     """
     ranked = ordered_row_number(
         tracks.select("TrackId", "TrackName", "ReleaseYear", "Energy"),
-        ["ReleaseYear"], ENERGY_ORDER, "PosId",
+        ["ReleaseYear"], energy_order(), "PosId",
     )
     return ranked.select("TrackId", "TrackName", "ReleaseYear", "Energy", F.col("PosId").cast("int"))
 
@@ -108,7 +110,7 @@ def annual_top_energy_k(tracks: DataFrame, k: int = 3) -> DataFrame:
     group limit before the shuffle and each year sends at most ``k`` rows per
     map partition.
     """
-    w = Window.partitionBy("ReleaseYear").orderBy(*ENERGY_ORDER)
+    w = Window.partitionBy("ReleaseYear").orderBy(*energy_order())
     return (
         tracks.select("TrackId", "TrackName", "ReleaseYear", "Energy",
                       F.row_number().over(w).cast("int").alias("PosId"))

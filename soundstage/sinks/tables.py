@@ -29,9 +29,16 @@ def read_tables(spark: SparkSession, target: str, names=TABLE_NAMES) -> dict:
 
 
 def table_counts(spark: SparkSession, target: str, names) -> DataFrame:
-    """Row counts of stored tables, read back from the target (one job per table)."""
-    rows = [(n, spark.read.parquet(table_location(target, n)).count()) for n in names]
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+    """Row counts of stored tables, read back from the target in one job."""
+    parts = [spark.read.parquet(table_location(target, n)).select(F.lit(n).alias("table_name")) for n in names]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionAll(p)
+    counts = union.groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count"))
+    listed = spark.createDataFrame([(n,) for n in names], "table_name string")
+    return listed.join(counts, "table_name", "left").select(
+        "table_name", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count")
+    )
 
 
 def refresh_tables(tables: dict, target: str) -> None:

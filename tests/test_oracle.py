@@ -54,6 +54,8 @@ CASES = {
     "late_landed_files": (jobs.late_landed_files, sql.LATE_LANDED_FILES_SQL),
     "profile_raw_columns": (jobs.profile_raw_columns, sql.PROFILE_RAW_COLUMNS_SQL),
     "ingest_catalog": (jobs.ingest_catalog, sql.TABLE_COUNTS_SQL),
+    "rejected_file_summary": (jobs.rejected_file_summary, sql.REJECTED_FILE_SUMMARY_SQL),
+    "explicit_share_by_year": (jobs.explicit_share_by_year, sql.EXPLICIT_SHARE_BY_YEAR_SQL),
 }
 
 
