@@ -134,8 +134,10 @@ def parse_tracks(raw: DataFrame, keep=()) -> DataFrame:
     cols = [F.col(c) for c in STAGED_TRACK_COLUMNS[:4]]
     for name in STAGED_TRACK_COLUMNS[4:]:
         cols.append(derived[name].alias(name) if name in derived else F.col(name))
-    cols.append(reasons_column(track_rules()).alias("reasons"))
-    cols.append(F.col("record"))
+    reasons = reasons_column(track_rules())
+    cols.append(reasons.alias("reasons"))
+    # The raw text is only needed for rejected records; valid rows carry null.
+    cols.append(F.when(F.size(reasons) > 0, F.col("record")).alias("record"))
     cols.extend(F.col(c) for c in keep)
     return parsed.select(*cols)
 
@@ -201,8 +203,11 @@ def stage_artists(raw: DataFrame) -> DataFrame:
 
 
 def with_artist_reasons(staged: DataFrame) -> DataFrame:
-    """Add the sorted broken artist rules as ``reasons``."""
-    return staged.withColumn("reasons", reasons_column(artist_rules()))
+    """Add the sorted broken artist rules as ``reasons`` (raw text kept for rejected rows only)."""
+    reasons = reasons_column(artist_rules())
+    return staged.withColumn("reasons", reasons).withColumn(
+        "record", F.when(F.size("reasons") > 0, F.col("record"))
+    )
 
 
 # --- single-concern operators over raw records -------------------------------

@@ -103,7 +103,8 @@ def build_catalog(raw_tracks: DataFrame, raw_artists: DataFrame, genre_mode: str
     if genre_mode not in GENRE_MODES:
         raise ValueError(f"genre_mode must be one of {GENRE_MODES}")
     cut = cut or (lambda df, name: df)
-    checked = cut(stage_tracks_checked(raw_tracks), "checked-tracks")
+    # The artist-name lists feed no catalogue output, so they are not carried.
+    checked = cut(stage_tracks_checked(raw_tracks).drop("artists"), "checked-tracks")
     credited_ids = distinct_track_artists(checked)
     artists_checked = cut(with_artist_reasons(
         semi_join_artists(stage_artists_checked(raw_artists), credited_ids)

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the catalogue load, used to test the Spark plans.
+"""Oracle SQL (DuckDB dialect) for the catalogue load, used to test the Spark plans.
 
 The statements read the landed record tables registered as views named
 ``track_rows`` and ``artist_rows`` and restate each rule with SQL string,
@@ -529,3 +529,49 @@ SELECT ReleaseYear, count(*) AS tracks, CAST(sum(CASE WHEN Explicit = 1 THEN 1 E
   sum(CASE WHEN Explicit = 1 THEN 1 ELSE 0 END) / count(*) AS explicit_share
 FROM tracks GROUP BY ReleaseYear
 """
+
+# --- streams: their final results equal the batch load over the complete tables ---
+
+STREAM_REJECTS_SQL = CATALOG_CTES + """
+SELECT file_name, line_no, id, reasons, record FROM staged_t WHERE len(reasons) > 0
+"""
+
+STREAM_TRACKS_SQL = CATALOG_CTES + "SELECT * FROM tracks"
+
+DAILY_LANDED_COUNTS_SQL = r"""
+SELECT table_name, path_date, count(*) AS records, count(DISTINCT file_name) AS files FROM (
+  SELECT 'track_rows' AS table_name, file_name,
+    TRY_CAST(strptime(regexp_extract(file_name, '([0-9]{4}-[0-9]{2}-[0-9]{2})', 1), '%Y-%m-%d') AS DATE) AS path_date
+  FROM track_rows
+  UNION ALL
+  SELECT 'artist_rows', file_name,
+    TRY_CAST(strptime(regexp_extract(file_name, '([0-9]{4}-[0-9]{2}-[0-9]{2})', 1), '%Y-%m-%d') AS DATE)
+  FROM artist_rows
+) GROUP BY table_name, path_date
+"""
+
+# --- latest-version merges: the catalogue rules applied to each id's latest record ---
+
+_LATEST = """latest_{t} AS (
+  SELECT * FROM {table}
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY landed_at DESC, file_name DESC, line_no DESC) = 1
+), """
+
+
+def _over_latest(table: str, tag: str) -> str:
+    ctes = CATALOG_CTES.replace("WITH parsed_t0 AS (", "WITH " + _LATEST.format(t=tag, table=table) + "parsed_t0 AS (", 1)
+    return ctes.replace(f"FROM {table} r", f"FROM latest_{tag} r")
+
+
+UPSERT_TRACKS_LATEST_SQL = _over_latest("track_rows", "t") + """
+SELECT t.*, l.landed_at
+FROM tracks t JOIN latest_t l ON t.TrackId = coalesce(l.id, '')
+"""
+
+UPSERT_ARTISTS_LATEST_SQL = _over_latest("artist_rows", "a") + f"""
+SELECT s.id AS ArtistId, s.name AS ArtistName, TRY_CAST(s.followers AS INTEGER) AS Followers,
+  TRY_CAST(s.popularity AS INTEGER) AS Popularity, l.landed_at
+FROM (SELECT *, {_reasons(_ARTIST_RULES)} AS reasons FROM staged_a) s
+JOIN latest_a l ON s.id = coalesce(l.id, '')
+WHERE len(reasons) = 0
+"""

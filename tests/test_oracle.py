@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, over the small and the odd data folders."""
+"""Each job against its oracle SQL, over the small and the odd data folders."""
 
 import pytest
 
@@ -56,12 +56,20 @@ CASES = {
     "ingest_catalog": (jobs.ingest_catalog, sql.TABLE_COUNTS_SQL),
     "rejected_file_summary": (jobs.rejected_file_summary, sql.REJECTED_FILE_SUMMARY_SQL),
     "explicit_share_by_year": (jobs.explicit_share_by_year, sql.EXPLICIT_SHARE_BY_YEAR_SQL),
+    "stream_ingest_tracks": (jobs.stream_ingest_tracks, sql.STREAM_TRACKS_SQL),
+    "stream_quarantine_rejects": (jobs.stream_quarantine_rejects, sql.STREAM_REJECTS_SQL),
+    "stream_load_counts": (jobs.stream_load_counts, sql.LOAD_COUNTS_SQL),
+    "stream_track_follower_totals": (jobs.stream_track_follower_totals, sql.TRACK_FOLLOWER_TOTALS_SQL),
+    "stream_annual_top_energy": (jobs.stream_annual_top_energy, sql.ANNUAL_TOP_ENERGY_SQL),
+    "stream_daily_landed_counts": (jobs.stream_daily_landed_counts, sql.DAILY_LANDED_COUNTS_SQL),
+    "upsert_tracks_latest": (jobs.upsert_tracks_latest, sql.UPSERT_TRACKS_LATEST_SQL),
+    "upsert_artists_latest": (jobs.upsert_artists_latest, sql.UPSERT_ARTISTS_LATEST_SQL),
 }
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, oracle_factory, name, folder):
+def test_matches_oracle_sql(spark, oracle_factory, name, folder):
     job, query = CASES[name]
     actual = rows_of(job(spark, data_dir(folder)))
     expected = sql_rows(oracle_factory(folder), query)

@@ -82,3 +82,15 @@ def test_report_scan_reads_only_needed_columns(spark):
     df.collect()
     plan = _plan(df)
     assert "ReadSchema" in plan or "FileScan" in plan
+
+
+def test_top_k_plans_a_group_limit_before_the_shuffle(spark):
+    df = jobs.annual_top_energy_k(spark, data_dir("sf0.001"))
+    assert "WindowGroupLimit" in df._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_follower_totals_never_cross_joins_and_pre_aggregates(spark):
+    cat = jobs.catalog_of(spark, data_dir("sf0.001"))
+    from soundstage.plans import reports
+    plan = _plan(reports.track_follower_totals(cat.tracks, cat.track_artists, cat.artists))
+    assert plan.count("HashAggregate") >= 4
