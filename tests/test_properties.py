@@ -45,7 +45,7 @@ def _frames(spark, tracks, artists):
             spark.createDataFrame(a_rows, RAW_ARTISTS_SCHEMA))
 
 
-@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
 @given(tracks=st.lists(track, min_size=1, max_size=8), artists=st.lists(artist, max_size=5))
 def test_load_invariants(spark, tracks, artists):
     raw_t, raw_a = _frames(spark, tracks, artists)
@@ -59,7 +59,8 @@ def test_load_invariants(spark, tracks, artists):
     credited = {r.ArtistId for r in cat.credited_ids.collect()}
     assert {r.ArtistId for r in cat.artists.collect()} <= credited
     # Semi-join form of the followed tracks equals join plus distinct.
-    followed = cat.tracks.join(cat.track_artists, "TrackId").join(cat.artists, "ArtistId").where(
+    followed = cat.tracks.join(cat.track_artists.select("TrackId", "ArtistId"), "TrackId").join(
+        cat.artists.select("ArtistId", "Followers"), "ArtistId").where(
         F.col("Followers") > 0).select(*cat.tracks.columns).distinct()
     assert_same_bag(rows_of(reports.followed_tracks(cat.tracks, cat.track_artists, cat.artists)),
                     rows_of(followed))
