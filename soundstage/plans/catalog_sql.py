@@ -575,3 +575,22 @@ FROM (SELECT *, {_reasons(_ARTIST_RULES)} AS reasons FROM staged_a) s
 JOIN latest_a l ON s.id = coalesce(l.id, '')
 WHERE len(reasons) = 0
 """
+
+STORED_TABLE_COUNTS_SQL = CATALOG_CTES + """
+SELECT 'Tracks' AS table_name, count(*) AS row_count FROM tracks
+UNION ALL SELECT 'TrackArtists', count(*) FROM track_artists
+UNION ALL SELECT 'Artists', count(*) FROM artists
+UNION ALL SELECT 'ArtistGenres', count(*) FROM artist_genres
+"""
+
+_VIEW_BODY = {
+    "vw_TakeTrack": TRACK_FOLLOWER_TOTALS_SQL[len(CATALOG_CTES):],
+    "vw_FollowedTrack": FOLLOWED_TRACKS_SQL[len(CATALOG_CTES):],
+    "vw_AnnualEnergisingTrack": ANNUAL_TOP_ENERGY_SQL[len(CATALOG_CTES):].replace(
+        "ORDER BY ReleaseYear DESC NULLS FIRST", ""),
+}
+
+VIEW_COUNTS_SQL = CATALOG_CTES + "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS view_name, (SELECT count(*) FROM ({body})) AS row_count"
+    for name, body in _VIEW_BODY.items()
+)

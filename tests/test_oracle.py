@@ -64,6 +64,8 @@ CASES = {
     "stream_daily_landed_counts": (jobs.stream_daily_landed_counts, sql.DAILY_LANDED_COUNTS_SQL),
     "upsert_tracks_latest": (jobs.upsert_tracks_latest, sql.UPSERT_TRACKS_LATEST_SQL),
     "upsert_artists_latest": (jobs.upsert_artists_latest, sql.UPSERT_ARTISTS_LATEST_SQL),
+    "refresh_tables": (jobs.refresh_tables, sql.STORED_TABLE_COUNTS_SQL),
+    "publish_views": (jobs.publish_views, sql.VIEW_COUNTS_SQL),
 }
 
 
