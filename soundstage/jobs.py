@@ -366,8 +366,16 @@ def stream_quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream both record tables; the loader's three counts over all that arrived."""
-    return streams.streamed_load_counts(spark, _run_both_streams(spark, data_dir))
+    """Stream both record tables; the loader's three counts kept in the state store."""
+    out = work_path(spark, "stream-counts")
+    queries = streams.start_load_counts(
+        streams.raw_track_stream(spark, table_path(data_dir, "track_rows")),
+        streams.raw_artist_stream(spark, table_path(data_dir, "artist_rows")),
+        out, out + "/_checkpoints",
+    )
+    for q in queries:
+        q.awaitTermination()
+    return streams.current_load_counts(spark, out)
 
 
 def stream_track_follower_totals(spark: SparkSession, data_dir: str) -> DataFrame:

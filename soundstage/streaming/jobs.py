@@ -12,7 +12,10 @@ Two kinds of sinks keep restarts exactly-once:
   batch id with overwrite mode, so a batch replayed after a failure replaces
   its own earlier output instead of adding to it;
 * aggregations kept in Spark's state store (complete output mode) rewrite
-  their small result table after every micro-batch.
+  their small result table after every micro-batch;
+* the per-id credit state behind the load counts lives in the state store
+  (``applyInPandasWithState``); ids updated in a batch are written to that
+  batch's folder, and the latest row per id is the current state.
 """
 
 import os
@@ -229,3 +232,85 @@ def raw_track_stream(spark: SparkSession, path: str, max_files_per_trigger: int
 
 def raw_artist_stream(spark: SparkSession, path: str, max_files_per_trigger: int = None) -> DataFrame:
     return landed_stream(spark, path, RAW_ARTISTS_SCHEMA, max_files_per_trigger)
+
+
+# --- load counts kept in the state store -----------------------------------------
+
+CREDIT_STATE_SCHEMA = "credited boolean, artist_rows long"
+CREDIT_OUTPUT_SCHEMA = "ArtistId string, credited boolean, artist_rows long"
+
+
+def _update_credit_state(key, batches, state):
+    """Per artist id: whether any streamed track credits it and how many artist rows arrived."""
+    import pandas as pd
+
+    credited, rows = state.get if state.exists else (False, 0)
+    for pdf in batches:
+        credited = bool(credited or (pdf["kind"] == 1).any())
+        rows = int(rows + pdf["n"].sum())
+    state.update((credited, rows))
+    yield pd.DataFrame({"ArtistId": [key[0]], "credited": [credited], "artist_rows": [rows]})
+
+
+def credit_state_updates(tracks_stream: DataFrame, artists_stream: DataFrame) -> DataFrame:
+    """Updated per-id credit state after each micro-batch, from both record streams.
+
+    Credit events (trimmed ids of every staged track) and artist-row events
+    (untrimmed raw ids) meet in one stream grouped by id; the state of an id
+    keeps its credited flag and artist row count, so an artist row counts as
+    soon as some track credits it, whichever arrived first.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    credits = stage_tracks_checked(tracks_stream).select(F.explode("id_artists").alias("_a")).select(
+        edge_trim("_a").alias("ArtistId"), F.lit(1).alias("kind"), F.lit(0).cast("long").alias("n")
+    )
+    rows = artists_stream.select(
+        F.coalesce(F.col("id"), F.lit("")).alias("ArtistId"), F.lit(0).alias("kind"), F.lit(1).cast("long").alias("n")
+    )
+    return credits.unionByName(rows).groupBy("ArtistId").applyInPandasWithState(
+        _update_credit_state, CREDIT_OUTPUT_SCHEMA, CREDIT_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+    )
+
+
+def start_load_counts(tracks_stream: DataFrame, artists_stream: DataFrame, out_dir: str,
+                      checkpoint_dir: str, trigger: dict = None):
+    """Start the two queries behind the streamed load counts.
+
+    One keeps the per-id credit state (updated ids written per batch); the
+    other counts staged tracks in a running aggregation (complete result
+    rewritten per batch). Returns both query handles.
+    """
+    trig = trigger or {"availableNow": True}
+
+    def write_updates(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch, out_dir, "CreditState", batch_id)
+
+    state_q = credit_state_updates(tracks_stream, artists_stream).writeStream.outputMode("update").foreachBatch(
+        write_updates).option("checkpointLocation", checkpoint_dir + "/credit-state").trigger(**trig).start()
+    tracks = stage_tracks_checked(tracks_stream).groupBy().agg(F.count(F.lit(1)).alias("tracks"))
+    count_q = tracks.writeStream.outputMode("complete").foreachBatch(
+        _overwrite_result(out_dir.rstrip("/") + "/TrackTotal")
+    ).option("checkpointLocation", checkpoint_dir + "/track-count").trigger(**trig).start()
+    return state_q, count_q
+
+
+def current_load_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The three load counts from the latest state row of every id and the running track count."""
+    updates = spark.read.parquet(out_dir.rstrip("/") + "/CreditState")
+    latest = updates.groupBy("ArtistId").agg(
+        F.max_by(F.struct("credited", "artist_rows"), "batch_id").alias("s")
+    )
+    per_id = latest.select(
+        F.lit(None).cast("bigint").alias("tracks"),
+        F.when(F.col("s.credited"), 1).otherwise(0).cast("bigint").alias("_ids"),
+        F.when(F.col("s.credited"), F.col("s.artist_rows")).otherwise(0).cast("bigint").alias("_artists"),
+    )
+    total = spark.read.parquet(out_dir.rstrip("/") + "/TrackTotal").select(
+        F.col("tracks").cast("bigint"), F.lit(0).cast("bigint").alias("_ids"), F.lit(0).cast("bigint").alias("_artists")
+    )
+    return total.unionByName(per_id).agg(
+        F.coalesce(F.max("tracks"), F.lit(0)).cast("bigint").alias("tracks"),
+        F.coalesce(F.sum("_ids"), F.lit(0)).cast("bigint").alias("distinct_artist_ids"),
+        F.coalesce(F.sum("_artists"), F.lit(0)).cast("bigint").alias("artists"),
+    )

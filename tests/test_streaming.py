@@ -98,3 +98,23 @@ def test_streamed_top_energy_and_daily_counts(spark, raw, tmp_path):
     assert_same_bag(rows_of(spark.read.parquet(out + "/top")), rows_of(reports.annual_top_energy(cat.tracks)))
     batch_daily = streams.daily_landed_counts(tracks, artists)
     assert_same_bag(rows_of(spark.read.parquet(out + "/daily")), rows_of(batch_daily))
+
+
+def test_load_counts_in_the_state_store_any_arrival_order(spark, raw, tmp_path):
+    tracks, artists = raw
+    out = work_path(spark, "test-stream-state")
+    t_land, a_land = str(tmp_path / "t"), str(tmp_path / "a")
+    # Artists land before the tracks that credit them, then the rest in turns; restarts between.
+    a_parts, t_parts = _parts(artists, 2), _parts(tracks, 2)
+    steps = [(a_land, a_parts[0], ARTIST_FIELDS), (t_land, t_parts[0], TRACK_FIELDS),
+             (a_land, a_parts[1], ARTIST_FIELDS), (t_land, t_parts[1], TRACK_FIELDS)]
+    os.makedirs(t_land, exist_ok=True)
+    os.makedirs(a_land, exist_ok=True)
+    _land(tracks.limit(0), t_land, "empty-t.parquet", TRACK_FIELDS)
+    for i, (folder, part, fields) in enumerate(steps):
+        _land(part, folder, f"step-{i}.parquet", fields)
+        for q in streams.start_load_counts(streams.raw_track_stream(spark, t_land),
+                                           streams.raw_artist_stream(spark, a_land), out, out + "/_ck"):
+            q.awaitTermination()
+    expected = build_catalog(tracks, artists).load_counts()
+    assert rows_of(streams.current_load_counts(spark, out)) == rows_of(expected)
