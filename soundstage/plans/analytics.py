@@ -9,6 +9,7 @@ gathered into a single task.
 from pyspark.sql import DataFrame, functions as F
 
 from soundstage.functions.parsing import empty_if_null, leading_float, leading_int
+from soundstage.operators.skew import salted_join
 from soundstage.schemas import (
     ARTIST_FIELDS,
     ARTIST_INT_FIELDS,
@@ -75,7 +76,7 @@ def genre_track_counts(artist_genres: DataFrame, track_artists: DataFrame) -> Da
     genre_artists = artist_genres.select("GenreName", "ArtistId").distinct()
     artist_tracks = track_artists.select("ArtistId", "TrackId").distinct()
     track_counts = (
-        genre_artists.join(artist_tracks, "ArtistId")
+        salted_join(artist_tracks, genre_artists, "ArtistId", spread_by="TrackId")
         .select("GenreName", "TrackId").distinct()
         .groupBy("GenreName").agg(F.count(F.lit(1)).alias("tracks"))
     )

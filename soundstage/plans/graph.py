@@ -15,14 +15,15 @@ one TrackId share an edge weighted by their number of common tracks.
 * Centrality is PageRank by power iteration over the weighted edges, with
   the same lineage cut every few rounds.
 
-Hub artists with very many collaborators make some join keys hot; the joins
-are plain equi-joins left to adaptive execution, which splits skewed
-partitions at runtime.
+Hub artists with very many collaborators make some join keys hot; the
+edge-side joins of both iterations spread those keys over several tasks
+(:func:`soundstage.operators.skew.salted_join`).
 """
 
 from pyspark.sql import DataFrame, functions as F
 
 from soundstage.operators.numbering import ordered_row_number
+from soundstage.operators.skew import hot_keys, salted_join
 from soundstage.session import materialize
 
 DAMPING = 0.85
@@ -55,8 +56,9 @@ def connected_components(track_artists: DataFrame, max_rounds: int = 100) -> Dat
     vertices = track_artists.where(F.col("ArtistId") != "").select(F.col("ArtistId").alias("v")).distinct()
     edges = materialize(_both_directions(collaboration_pairs(track_artists)), "collab-edges")
     labels = materialize(vertices.select("v", F.col("v").alias("label")), "labels")
+    hubs = materialize(hot_keys(edges, "src"), "collab-hubs")
     for _ in range(max_rounds):
-        offered = edges.join(labels.withColumnRenamed("v", "src"), "src").select(
+        offered = salted_join(edges, labels.withColumnRenamed("v", "src"), "src", spread_by="dst", hot=hubs).select(
             F.col("dst").alias("v"), "label"
         )
         spread_labels = labels.unionByName(offered).groupBy("v").agg(F.min("label").alias("label"))
@@ -101,11 +103,11 @@ def collaboration_rank(track_artists: DataFrame, damping: float = DAMPING, tol:
         spark = track_artists.sparkSession
         return spark.createDataFrame([], "ArtistId string, score double, rank bigint")
     scores = materialize(vertices.select("v", F.lit(1.0 / n).alias("score")), "ranks")
+    hubs = materialize(hot_keys(transitions, "src"), "collab-hubs")
     teleport = (1.0 - damping) / n
     for i in range(1, max_rounds + 1):
-        contrib = transitions.join(scores.withColumnRenamed("v", "src"), "src").groupBy("dst").agg(
-            F.sum(F.col("score") * F.col("p")).alias("_in")
-        )
+        contrib = salted_join(transitions, scores.withColumnRenamed("v", "src"), "src", spread_by="dst", hot=hubs) \
+            .groupBy("dst").agg(F.sum(F.col("score") * F.col("p")).alias("_in"))
         new_scores = contrib.select(
             F.col("dst").alias("v"), (F.lit(teleport) + F.lit(damping) * F.col("_in")).alias("score")
         )

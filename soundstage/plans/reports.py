@@ -14,6 +14,7 @@ written to keep row counts and shuffles down at scale:
 from pyspark.sql import DataFrame, Window, functions as F
 
 from soundstage.operators.numbering import ordered_row_number
+from soundstage.operators.skew import salted_join
 from soundstage.schemas import TRACK_COLUMNS
 
 REPORT_KEY = ["TrackId", "TrackName", "Popularity", "Energy", "Danceability"]
@@ -47,14 +48,16 @@ def credit_followers(track_artists: DataFrame, artists: DataFrame) -> DataFrame:
 
     Each credit row joins every artist row with its id, so the artist side is
     first reduced to one summed row per id and the credit side to one counted
-    row per (TrackId, ArtistId); the join is then many-to-one.
+    row per (TrackId, ArtistId); the join is then many-to-one, with the credits
+    of very frequently credited artists spread over several tasks
+    (:func:`soundstage.operators.skew.salted_join`).
     """
     per_artist = artists.groupBy("ArtistId").agg(
         F.sum(F.coalesce(F.col("Followers").cast("bigint"), F.lit(0))).alias("_followers")
     )
     per_credit = track_artists.groupBy("TrackId", "ArtistId").agg(F.count(F.lit(1)).alias("_credits"))
     return (
-        per_credit.join(per_artist, "ArtistId")
+        salted_join(per_credit, per_artist, "ArtistId", spread_by="TrackId")
         .groupBy("TrackId")
         .agg(F.sum(F.col("_credits") * F.col("_followers")).alias("_track_followers"))
     )
@@ -77,9 +80,10 @@ def track_follower_totals(tracks: DataFrame, track_artists: DataFrame, artists:
 
 def followed_tracks(tracks: DataFrame, track_artists: DataFrame, artists: DataFrame) -> DataFrame:
     """Distinct track rows crediting at least one artist with more than zero followers."""
-    followed_artists = artists.where(F.col("Followers") > 0).select("ArtistId")
-    followed_ids = track_artists.select("TrackId", "ArtistId").join(
-        followed_artists, "ArtistId", "left_semi"
+    followed_artists = artists.where(F.col("Followers") > 0).select("ArtistId").distinct()
+    followed_ids = salted_join(
+        track_artists.select("TrackId", "ArtistId"), followed_artists, "ArtistId",
+        spread_by="TrackId", how="left_semi",
     ).select("TrackId")
     return tracks.select(*TRACK_COLUMNS).join(followed_ids, "TrackId", "left_semi").distinct()
 

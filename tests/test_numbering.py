@@ -39,3 +39,19 @@ def test_number_parents_matches_running_sum(spark):
         expected.append((f, line, total, len(ids)))
         total += len(ids)
     assert got == sorted(expected)
+
+
+def test_salted_join_equals_plain_join_with_a_hot_key(spark):
+    from soundstage.operators.skew import salted_join
+
+    # Made-up credits: key "hot" holds most rows, "none" has no match on the small side.
+    big = spark.range(5000).select(
+        F.when(F.col("id") % 3 != 0, F.lit("hot")).when(F.col("id") % 6 == 0, F.lit("none"))
+        .otherwise(F.concat(F.lit("k"), (F.col("id") % 50).cast("string"))).alias("k"),
+        F.col("id").cast("string").alias("t"),
+    )
+    small = spark.createDataFrame([("hot", 1), ("k3", 2), ("k9", 3), ("k9", 4)], "k string, v int")
+    for how in ("inner", "left", "left_semi"):
+        got = sorted(map(tuple, salted_join(big, small, "k", "t", how, share=0.01, salts=8).collect()), key=str)
+        plain = sorted(map(tuple, big.join(small, "k", how).collect()), key=str)
+        assert got == plain
