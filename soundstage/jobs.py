@@ -1,10 +1,12 @@
 """Named jobs over a data folder: each takes ``(spark, data_dir)`` and returns a DataFrame.
 
 A data folder holds the landed record tables ``track_rows``, ``artist_rows``
-and ``csv_files`` as Parquet. Every job reads whole tables; results are lazy
-DataFrames unless the job's purpose is to write (loads, sinks, merges and
-streams), in which case it writes below the session's shared checkpoint
-folder and returns a DataFrame read back from what it wrote.
+and ``csv_files`` as Parquet. Every job reads whole tables. Jobs over the
+catalogue tables first write the checked tracks and credited artists once
+below the session's shared checkpoint folder (a lineage cut: every output
+reads them instead of re-parsing), and jobs whose purpose is to write
+(loads, sinks, merges and streams) write there too and return a DataFrame
+read back from what they wrote. Everything else is a lazy DataFrame.
 """
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
