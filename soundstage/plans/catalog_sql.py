@@ -594,3 +594,23 @@ VIEW_COUNTS_SQL = CATALOG_CTES + "\nUNION ALL\n".join(
     f"SELECT '{name}' AS view_name, (SELECT count(*) FROM ({body})) AS row_count"
     for name, body in _VIEW_BODY.items()
 )
+
+COLLABORATION_COMPONENTS_SQL = CATALOG_CTES + """
+, vertices AS (SELECT DISTINCT ArtistId AS v FROM track_artists WHERE ArtistId <> ''),
+edges AS (
+  SELECT DISTINCT a.ArtistId AS src, b.ArtistId AS dst
+  FROM track_artists a JOIN track_artists b ON a.TrackId = b.TrackId AND a.ArtistId <> b.ArtistId
+  WHERE a.ArtistId <> '' AND b.ArtistId <> ''
+),
+reach AS (
+  SELECT * FROM (
+    WITH RECURSIVE r(v, c) AS (
+      SELECT v, v FROM vertices
+      UNION
+      SELECT e.dst, r.c FROM r JOIN edges e ON r.v = e.src
+    ) SELECT * FROM r
+  )
+),
+labels AS (SELECT v, min(c) AS component FROM reach GROUP BY v)
+SELECT v AS ArtistId, component, count(*) OVER (PARTITION BY component) AS size FROM labels
+"""

@@ -66,6 +66,7 @@ CASES = {
     "upsert_artists_latest": (jobs.upsert_artists_latest, sql.UPSERT_ARTISTS_LATEST_SQL),
     "refresh_tables": (jobs.refresh_tables, sql.STORED_TABLE_COUNTS_SQL),
     "publish_views": (jobs.publish_views, sql.VIEW_COUNTS_SQL),
+    "artist_collaboration_components": (jobs.artist_collaboration_components, sql.COLLABORATION_COMPONENTS_SQL),
 }
 
 
