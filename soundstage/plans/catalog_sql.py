@@ -614,3 +614,8 @@ reach AS (
 labels AS (SELECT v, min(c) AS component FROM reach GROUP BY v)
 SELECT v AS ArtistId, component, count(*) OVER (PARTITION BY component) AS size FROM labels
 """
+
+TOP_CREDITED_ARTISTS_SQL = CATALOG_CTES + """
+SELECT ArtistId, count(*) AS credits FROM track_artists WHERE ArtistId <> ''
+GROUP BY ArtistId ORDER BY credits DESC, ArtistId LIMIT 20
+"""

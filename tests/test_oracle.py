@@ -67,6 +67,7 @@ CASES = {
     "refresh_tables": (jobs.refresh_tables, sql.STORED_TABLE_COUNTS_SQL),
     "publish_views": (jobs.publish_views, sql.VIEW_COUNTS_SQL),
     "artist_collaboration_components": (jobs.artist_collaboration_components, sql.COLLABORATION_COMPONENTS_SQL),
+    "approx_top_credited_artists": (jobs.approx_top_credited_artists, sql.TOP_CREDITED_ARTISTS_SQL),
 }
 
 
