@@ -60,12 +60,21 @@ def materialize(df, name: str):
     Used to cut lineage where one parsed input feeds several branches of a
     plan: the branches read the written columns (pruned per branch) instead
     of each re-running the scan and the parsing, and a lost executor costs a
-    re-read rather than a recomputation.
+    re-read rather than a recomputation. The application owns the folder: it
+    is deleted when the application ends.
     """
     spark = df.sparkSession
     path = work_path(spark, name)
     df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    _delete_at_exit(spark, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Have the file system delete a folder that this run made when the application ends."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
 
 
 def spread(df):
