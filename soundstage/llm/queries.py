@@ -4,7 +4,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from soundstage.llm import exact_dedup, ngram_join, packing, quality, sharding, source_mixing, token_counts, vector_dedup
+from soundstage.llm import (
+    exact_dedup, ngram_join, packing, page_text, quality, sharding, source_mixing, token_counts, vector_dedup,
+)
 
 CONTEXT_TOKENS = 2048
 SHARDS = 16
@@ -65,3 +67,10 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_documents(
         _read(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json"), end_id=1
     ).drop("ids")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page and its length."""
+    return page_text.page_texts(_read(spark, data_dir, "pages")).withColumn(
+        "n_chars", F.char_length("text").cast("bigint")
+    )
