@@ -157,30 +157,34 @@ def near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, id_
     first = materialize(sets.groupBy("set_id").agg(F.min("doc_id").alias("first_id")), "equal-sets")
     chosen = sets.join(first.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
 
-    blocks = chosen.select("doc_id", F.explode("keys").alias("key"))
+    # Dealt by key once, for the aggregation and for the join with its result.
+    blocks = chosen.select("doc_id", F.explode("keys").alias("key")).repartition("key")
     shared = blocks.groupBy("key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("other")).where("hub < other")
     met = materialize(blocks.join(shared.select("key", "hub"), "key"), "shared-blocks")
-    active = materialize(
-        met.join(chosen.select("doc_id", "n", "bits"), "doc_id"), "shared-block-sketches"
-    )
+    # Only documents that meet another are ever compared.
+    texts = materialize(docs.join(met.select("doc_id").distinct(), "doc_id", "left_semi"), "texts-to-compare")
 
     near_enough = _near_enough(percent)
-    hubs = chosen.select(F.col("doc_id").alias("hub"), F.col("n").alias("hub_n"), F.col("bits").alias("hub_bits"))
-    stars = met.where("doc_id != hub").select("doc_id", "hub").distinct().join(
-        chosen.select("doc_id", "n", "bits"), "doc_id"
-    ).join(hubs, "hub").where(
+    known = chosen.select("doc_id", "n", "bits")
+    hubs = known.select(F.col("doc_id").alias("hub"), F.col("n").alias("hub_n"), F.col("bits").alias("hub_bits"))
+    stars = met.where("doc_id != hub").select("doc_id", "hub").distinct().join(known, "doc_id").join(hubs, "hub").where(
         near_enough("n", "bits", "hub_n", "hub_bits")
     ).select(F.col("hub").alias("a"), F.col("doc_id").alias("b"))
-    links = materialize(_verified(stars, docs, words, percent), "links")
+    links = materialize(_verified(stars, texts, words, percent), "links")
 
+    # What is left are blocks shared by documents that no link has joined yet.
     group = connected_components(links).select(F.col("id").alias("doc_id"), F.col("component").alias("g"))
-    left = active.join(group, "doc_id", "left").withColumn("g", F.coalesce("g", "doc_id"))
+    grouped = materialize(met.join(group, "doc_id", "left").select(
+        "key", "doc_id", F.coalesce("g", "doc_id").alias("g")
+    ), "grouped-blocks")
+    mixed = grouped.groupBy("key").agg(F.min("g").alias("low"), F.max("g").alias("high")).where("low < high").select("key")
+    left = grouped.join(mixed, "key", "left_semi").join(known, "doc_id")
     right = left.select("key", *[F.col(c).alias(f"{c}_2") for c in ("doc_id", "n", "bits", "g")])
     rest = left.join(right, "key").where(
         (F.col("doc_id") < F.col("doc_id_2")) & (F.col("g") != F.col("g_2"))
         & near_enough("n", "bits", "n_2", "bits_2")
     ).select(F.col("doc_id").alias("a"), F.col("doc_id_2").alias("b")).distinct()
-    links = links.unionByName(materialize(_verified(rest, docs, words, percent), "links"))
+    links = links.unionByName(materialize(_verified(rest, texts, words, percent), "links"))
 
     reached = connected_components(links).select(F.col("id").alias("first_id"), "component")
     classes = first.join(reached, "first_id", "left").select(
