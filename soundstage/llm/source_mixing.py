@@ -10,7 +10,7 @@ needs no coordination, and a rerun, or a retried task, repeats it exactly.
 import math
 
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F, types as T
 
 from soundstage.session import materialize
 
@@ -18,7 +18,7 @@ from soundstage.session import materialize
 DAMPING = 0.7
 
 
-@F.pandas_udf("array<double>")
+@F.pandas_udf(T.ArrayType(T.DoubleType()))
 def poisson_steps(rates: pd.Series) -> pd.Series:
     """P(count <= k) for k = 0, 1, ... until it cannot be told from 1, for each rate."""
 
