@@ -1,33 +1 @@
-"""Column expressions for parsing and checking raw catalogue fields."""
-
-from soundstage.functions.parsing import (
-    danceability_band,
-    edge_trim,
-    empty_if_null,
-    fits_int32,
-    genre_tokens,
-    leading_float,
-    leading_int,
-    list_literal,
-    loader_list,
-    release_date_invalid,
-    release_part,
-    to_decimal10,
-    too_long,
-)
-
-__all__ = [
-    "danceability_band",
-    "edge_trim",
-    "empty_if_null",
-    "fits_int32",
-    "genre_tokens",
-    "leading_float",
-    "leading_int",
-    "list_literal",
-    "loader_list",
-    "release_date_invalid",
-    "release_part",
-    "to_decimal10",
-    "too_long",
-]
+"""Column expressions that parse raw catalogue text."""

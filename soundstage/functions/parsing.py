@@ -24,15 +24,16 @@ FLOAT_PREFIX = (
 EDGE_SPACE = r"^" + WS_CLASS + r"+|" + WS_CLASS + r"+$"
 
 # A whole optionally signed base-10 integer.
-WHOLE_INT = r"^[+-]?[0-9]+$"
+WHOLE_INT = r"^[+-]?[0-9]+\z"
 
 # The first '[' and the first ']' of a genre field.
 FIRST_OPEN = r"^([^\[]*)\["
 FIRST_CLOSE = r"^([^\]]*)\]"
 
-# A bracketed list literal of quoted strings: ['a', "b's"], [] or [ 'x' ].
-_QUOTED = r"""(?:'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*")"""
-LIST_LITERAL = r"^\s*\[\s*(?:" + _QUOTED + r"(?:\s*,\s*" + _QUOTED + r")*)?\s*\]\s*$"
+# A bracketed list literal of quoted strings: ['a', "b's"], [] or [ 'x' ]. Possessive
+# repetition keeps the matcher's stack flat for names and lists of any length.
+_QUOTED = r"""(?:'[^'\\]*+(?:\\.[^'\\]*+)*+'|"[^"\\]*+(?:\\.[^"\\]*+)*+")"""
+LIST_LITERAL = r"(?s)^\s*\[\s*(?:" + _QUOTED + r"(?:\s*,\s*" + _QUOTED + r")*+)?\s*\]\s*\z"
 
 INT32_MIN = -(2**31)
 INT32_MAX = 2**31 - 1
@@ -122,7 +123,8 @@ def list_literal(c) -> Column:
     col = _col(c)
     parsed = F.from_json(
         col, "array<string>",
-        {"allowSingleQuotes": "true", "allowBackslashEscapingAnyCharacter": "true"},
+        {"allowSingleQuotes": "true", "allowBackslashEscapingAnyCharacter": "true",
+         "allowUnquotedControlChars": "true"},
     )
     return F.when(col.rlike(LIST_LITERAL), F.transform(parsed, edge_trim))
 

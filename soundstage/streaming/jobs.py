@@ -32,6 +32,9 @@ from soundstage.schemas import RAW_ARTISTS_SCHEMA, RAW_TRACKS_SCHEMA
 # Relation ids of streamed bridge rows: the batch id in the high bits, a
 # per-batch unique id below, so ids are unique across batches but not dense.
 BATCH_ID_SHIFT = 42
+# monotonically_increasing_id() puts the partition number at bit 33, which leaves
+# room for this many partitions below the batch id.
+BATCH_PARTITIONS = 1 << (BATCH_ID_SHIFT - 33)
 
 
 def source_path(path: str) -> str:
@@ -77,7 +80,7 @@ def _track_batch_writer(out_dir: str):
         try:
             valid = checked.where(F.size("reasons") == 0)
             _write_batch(project_tracks(valid), out_dir, "Tracks", batch_id)
-            credits = valid.select(
+            credits = valid.coalesce(BATCH_PARTITIONS).select(
                 F.col("id").alias("TrackId"), F.explode("id_artists").alias("_a")
             ).select(
                 (F.lit(batch_id).cast("bigint") * F.lit(1 << BATCH_ID_SHIFT)
