@@ -13,7 +13,9 @@ Before two texts are compared, a second sketch of 1,024 parity bits must agree:
 its Hamming distance never exceeds the number of differing members.
 
 Sets that are equal are joined once, by their first document. Large groups of
-near-copies are first linked to one member per block, and then only documents
+near-copies are first linked through hubs: every block names one member, each
+document links to the nearest of the members named by its blocks, and this is
+repeated with other members between the groups that form. Then only documents
 that are still in different groups are paired.
 """
 
@@ -24,7 +26,7 @@ from hashlib import blake2b
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from soundstage.llm.components import connected_components
 from soundstage.session import materialize
@@ -33,6 +35,8 @@ WORDS = 5
 PERCENT = 80
 BAND_GROWTH = 1.5
 SKETCH_LONGS = 16
+# Times that documents are linked to one member of each of their blocks before the rest are paired.
+HUB_TURNS = 2
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -164,26 +168,15 @@ def near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, id_
     # Only documents that meet another are ever compared.
     texts = materialize(docs.join(met.select("doc_id").distinct(), "doc_id", "left_semi"), "texts-to-compare")
 
-    near_enough = _near_enough(percent)
     known = chosen.select("doc_id", "n", "bits")
-    hubs = known.select(F.col("doc_id").alias("hub"), F.col("n").alias("hub_n"), F.col("bits").alias("hub_bits"))
-    stars = met.where("doc_id != hub").select("doc_id", "hub").distinct().join(known, "doc_id").join(hubs, "hub").where(
-        near_enough("n", "bits", "hub_n", "hub_bits")
-    ).select(F.col("hub").alias("a"), F.col("doc_id").alias("b"))
-    links = materialize(_verified(stars, texts, words, percent), "links")
-
-    # What is left are blocks shared by documents that no link has joined yet.
-    group = connected_components(links).select(F.col("id").alias("doc_id"), F.col("component").alias("g"))
-    grouped = materialize(met.join(group, "doc_id", "left").select(
-        "key", "doc_id", F.coalesce("g", "doc_id").alias("g")
-    ), "grouped-blocks")
-    mixed = grouped.groupBy("key").agg(F.min("g").alias("low"), F.max("g").alias("high")).where("low < high").select("key")
-    left = grouped.join(mixed, "key", "left_semi").join(known, "doc_id")
-    right = left.select("key", *[F.col(c).alias(f"{c}_2") for c in ("doc_id", "n", "bits", "g")])
-    rest = left.join(right, "key").where(
-        (F.col("doc_id") < F.col("doc_id_2")) & (F.col("g") != F.col("g_2"))
-        & near_enough("n", "bits", "n_2", "bits_2")
-    ).select(F.col("doc_id").alias("a"), F.col("doc_id_2").alias("b")).distinct()
+    links = materialize(_verified(_nearest_hubs(met, known, percent), texts, words, percent), "links")
+    for turn in range(1, HUB_TURNS):
+        apart = _blocks_apart(met, links)
+        hubs = apart.groupBy("key").agg(F.min(F.struct(F.xxhash64("doc_id", F.lit(turn)), "doc_id", "g")).alias("h"))
+        to_hubs = apart.join(hubs, "key").where("g != h.g").select("doc_id", F.col("h.doc_id").alias("hub"))
+        found = _verified(_nearest_hubs(to_hubs, known, percent), texts, words, percent)
+        links = materialize(links.unionByName(found), "links")
+    rest = _pairs_apart(_blocks_apart(met, links), known, percent)
     links = links.unionByName(materialize(_verified(rest, texts, words, percent), "links"))
 
     reached = connected_components(links).select(F.col("id").alias("first_id"), "component")
@@ -196,19 +189,57 @@ def near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, id_
     )
 
 
-def _near_enough(percent: int):
-    """Condition that two sketches allow a similarity of ``percent``: it holds for every similar pair."""
+def _differing(bits: str, other_bits: str) -> Column:
+    """Bits in which two parity sketches differ: at most the number of members that only one set has."""
+    return reduce(
+        lambda a, b: a + b,
+        [F.bit_count(F.col(bits)[i].bitwiseXOR(F.col(other_bits)[i])) for i in range(SKETCH_LONGS)],
+    )
+
+
+def _near_enough(percent: int, n: str, bits: str, other_n: str, other_bits: str) -> Column:
+    """Whether two sketches allow a similarity of ``percent``; true for every similar pair."""
+    n, other_n = F.col(n), F.col(other_n)
+    sizes = F.least(n, other_n) * 100 >= F.greatest(n, other_n) * percent
+    return sizes & (_differing(bits, other_bits) * (100 + percent) <= (n + other_n) * (100 - percent))
+
+
+def _nearest_hubs(to_hubs: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+    """(a, b): each document with the one of its hubs whose sketch is nearest, if near enough."""
+    hubs = known.select(F.col("doc_id").alias("hub"), F.col("n").alias("hub_n"), F.col("bits").alias("hub_bits"))
+    share = _differing("bits", "hub_bits") / (F.col("n") + F.col("hub_n"))
+    return to_hubs.where("doc_id != hub").select("doc_id", "hub").distinct().join(known, "doc_id").join(
+        hubs, "hub"
+    ).where(_near_enough(percent, "n", "bits", "hub_n", "hub_bits")).groupBy("doc_id").agg(
+        F.min(F.struct(share.alias("share"), "hub")).alias("best")
+    ).select(F.col("best.hub").alias("a"), F.col("doc_id").alias("b"))
+
+
+def _blocks_apart(met: DataFrame, links: DataFrame) -> DataFrame:
+    """(key, doc_id, g) of the blocks shared by documents of different groups g, as ``links`` join them."""
+    group = connected_components(links).select(F.col("id").alias("doc_id"), F.col("component").alias("g"))
+    grouped = materialize(met.join(group, "doc_id", "left").select(
+        "key", "doc_id", F.coalesce("g", "doc_id").alias("g")
+    ), "grouped-blocks")
+    mixed = grouped.groupBy("key").agg(F.min("g").alias("low"), F.max("g").alias("high")).where("low < high")
+    return materialize(grouped.join(mixed.select("key"), "key", "left_semi"), "blocks-apart")
 
-    def condition(n: str, bits: str, other_n: str, other_bits: str):
-        n, other_n = F.col(n), F.col(other_n)
-        differing = reduce(
-            lambda a, b: a + b,
-            [F.bit_count(F.col(bits)[i].bitwiseXOR(F.col(other_bits)[i])) for i in range(SKETCH_LONGS)],
-        )
-        sizes = F.least(n, other_n) * 100 >= F.greatest(n, other_n) * percent
-        return sizes & (differing * (100 + percent) <= (n + other_n) * (100 - percent))
 
-    return condition
+def _pairs_apart(apart: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+    """(a, b): every two documents of different groups that share a block and are near enough.
+
+    One of such a pair is always outside the block's largest group, so only
+    those documents look for partners.
+    """
+    sizes = apart.groupBy("key", "g").agg(F.count(F.lit(1)).alias("size"))
+    largest = sizes.groupBy("key").agg(F.max(F.struct("size", "g")).alias("top")).select("key", F.col("top.g").alias("top"))
+    every = apart.join(known, "doc_id")
+    outside = apart.join(largest, "key").where("g != top").join(known, "doc_id")
+    partners = every.select("key", *[F.col(c).alias(f"{c}_2") for c in ("doc_id", "n", "bits", "g")])
+    return outside.join(partners, "key").where(
+        (F.col("g") != F.col("g_2")) & ((F.col("g_2") == F.col("top")) | (F.col("doc_id") < F.col("doc_id_2")))
+        & _near_enough(percent, "n", "bits", "n_2", "bits_2")
+    ).select(F.least("doc_id", "doc_id_2").alias("a"), F.greatest("doc_id", "doc_id_2").alias("b")).distinct()
 
 
 def drop_near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, id_col: str = "doc_id",
