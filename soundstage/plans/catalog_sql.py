@@ -228,29 +228,27 @@ UNION ALL SELECT 'Rejects', (SELECT count(*) FROM staged_t WHERE len(reasons) >
 """
 
 TRACK_FOLLOWER_TOTALS_SQL = CATALOG_CTES + """
-SELECT t.TrackId, t.TrackName, t.Popularity, t.Energy, t.Danceability,
-  CAST(SUM(coalesce(a.Followers, 0)) AS BIGINT) AS Followers
-FROM tracks t
-LEFT JOIN track_artists ta ON t.TrackId = ta.TrackId
-LEFT JOIN artists a ON ta.ArtistId = a.ArtistId
-GROUP BY t.TrackId, t.TrackName, t.Popularity, t.Energy, t.Danceability
+, reach AS (SELECT ArtistId, sum(Followers) AS total FROM artists GROUP BY ArtistId)
+, audience AS (SELECT TrackId, sum(total) AS total FROM track_artists JOIN reach USING (ArtistId) GROUP BY TrackId)
+SELECT TrackId, TrackName, Popularity, Energy, Danceability, CAST(coalesce(sum(total), 0) AS BIGINT) AS Followers
+FROM tracks LEFT JOIN audience USING (TrackId)
+GROUP BY ALL
 """
 
 FOLLOWED_TRACKS_SQL = CATALOG_CTES + """
-SELECT DISTINCT t.*
-FROM tracks t
-JOIN track_artists ta ON t.TrackId = ta.TrackId
-LEFT JOIN artists a ON ta.ArtistId = a.ArtistId
-WHERE coalesce(a.Followers, 0) > 0
+SELECT DISTINCT * FROM tracks
+WHERE TrackId IN (
+  SELECT TrackId FROM track_artists WHERE ArtistId IN (SELECT ArtistId FROM artists WHERE Followers > 0)
+)
 """
 
 ANNUAL_TOP_ENERGY_SQL = CATALOG_CTES + """
-SELECT TrackName, ReleaseYear, Energy FROM (
-  SELECT TrackName, ReleaseYear, Energy,
-    row_number() OVER (PARTITION BY ReleaseYear ORDER BY Energy DESC NULLS FIRST, TrackId, TrackName) AS PosId
-  FROM tracks
-) WHERE PosId = 1
-ORDER BY ReleaseYear DESC NULLS FIRST
+, best AS (
+  SELECT ReleaseYear, first({'name': TrackName, 'energy': Energy}
+    ORDER BY Energy DESC NULLS FIRST, TrackId, TrackName) AS track
+  FROM tracks GROUP BY ReleaseYear
+)
+SELECT track.name AS TrackName, ReleaseYear, track.energy AS Energy FROM best
 """
 
 RANK_TRACKS_BY_ENERGY_SQL = CATALOG_CTES + """

@@ -14,7 +14,7 @@ written to keep row counts and shuffles down at scale:
 from pyspark.sql import DataFrame, Window, functions as F
 
 from soundstage.operators.numbering import ordered_row_number
-from soundstage.operators.skew import salted_join
+from soundstage.operators.skew import hot_keys, salted_join
 from soundstage.schemas import TRACK_COLUMNS
 
 REPORT_KEY = ["TrackId", "TrackName", "Popularity", "Energy", "Danceability"]
@@ -24,10 +24,9 @@ def left_join_credits(tracks: DataFrame, track_artists: DataFrame, artists: Data
     """Every track joined to its credits and their artists, keeping tracks and credits without match."""
     credits = track_artists.select("TrackId", "ArtistId")
     followers = artists.select("ArtistId", "Followers")
+    credited = tracks.select(*REPORT_KEY).join(credits, "TrackId", "left")
     return (
-        tracks.select(*REPORT_KEY)
-        .join(credits, "TrackId", "left")
-        .join(followers, "ArtistId", "left")
+        salted_join(credited, followers, "ArtistId", spread_by="TrackId", how="left", hot=hot_keys(credits, "ArtistId"))
         .select(*REPORT_KEY, "ArtistId", "Followers")
     )
 
@@ -35,10 +34,10 @@ def left_join_credits(tracks: DataFrame, track_artists: DataFrame, artists: Data
 def inner_join_followed_credits(tracks: DataFrame, track_artists: DataFrame, artists: DataFrame) -> DataFrame:
     """Track, credit and artist combinations whose artist has more than zero followers."""
     followed = artists.where(F.col("Followers") > 0).select("ArtistId", "Followers")
+    credits = track_artists.select("TrackId", "ArtistId")
+    credited = tracks.select("TrackId", "TrackName").join(credits, "TrackId")
     return (
-        tracks.select("TrackId", "TrackName")
-        .join(track_artists.select("TrackId", "ArtistId"), "TrackId")
-        .join(followed, "ArtistId")
+        salted_join(credited, followed, "ArtistId", spread_by="TrackId", hot=hot_keys(credits, "ArtistId"))
         .select("TrackId", "TrackName", "ArtistId", "Followers")
     )
 

@@ -8,10 +8,31 @@ driver.
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from soundstage.plans import reports
 from soundstage.schemas import TABLE_NAMES
 
-VIEW_NAMES = ["vw_TakeTrack", "vw_FollowedTrack", "vw_AnnualEnergisingTrack"]
+# The reports as SQL over the stored tables, whose names stand in braces.
+VIEW_SQL = {
+    "vw_TakeTrack": """
+        WITH reach AS (SELECT ArtistId, sum(CAST(Followers AS BIGINT)) AS total FROM {Artists} GROUP BY ArtistId),
+        audience AS (
+          SELECT TrackId, sum(total) AS total FROM {TrackArtists} JOIN reach USING (ArtistId) GROUP BY TrackId
+        )
+        SELECT TrackId, TrackName, Popularity, Energy, Danceability, coalesce(sum(total), 0) AS Followers
+        FROM {Tracks} LEFT JOIN audience USING (TrackId)
+        GROUP BY TrackId, TrackName, Popularity, Energy, Danceability""",
+    "vw_FollowedTrack": """
+        WITH followed AS (SELECT ArtistId FROM {Artists} WHERE Followers > 0),
+        credited AS (SELECT TrackId FROM {TrackArtists} LEFT SEMI JOIN followed USING (ArtistId))
+        SELECT DISTINCT * FROM {Tracks} LEFT SEMI JOIN credited USING (TrackId)""",
+    "vw_AnnualEnergisingTrack": """
+        WITH best AS (
+          SELECT ReleaseYear, min(struct(-Energy AS below, TrackId, TrackName, Energy)) AS track
+          FROM {Tracks} GROUP BY ReleaseYear
+        )
+        SELECT track.TrackName, ReleaseYear, track.Energy FROM best
+        ORDER BY ReleaseYear DESC NULLS FIRST""",
+}
+VIEW_NAMES = list(VIEW_SQL)
 
 
 def table_location(target: str, name: str) -> str:
@@ -47,27 +68,19 @@ def refresh_tables(tables: dict, target: str) -> None:
         write_table(df, target, name)
 
 
-def report_views(tracks: DataFrame, track_artists: DataFrame, artists: DataFrame) -> dict:
-    """The three report views as DataFrames over the given tables."""
-    return {
-        "vw_TakeTrack": reports.track_follower_totals(tracks, track_artists, artists),
-        "vw_FollowedTrack": reports.followed_tracks(tracks, track_artists, artists),
-        "vw_AnnualEnergisingTrack": reports.annual_top_energy(tracks),
-    }
-
-
-def publish_views(spark: SparkSession, target: str) -> dict:
+def publish_views(spark: SparkSession, target: str, stored: bool = False) -> dict:
     """Create or replace the three report views over the tables stored at ``target``.
 
-    The views are session temporary views (SQL users query them by name in
-    the session that publishes them); creating them when none exist does not
-    fail, and publishing again replaces the earlier definitions.
+    A view holds SQL text, so it reads the tables as they are when it is
+    queried, also after a later refresh. By default the views belong to the
+    session; with ``stored`` they go to the session's catalog, where every user of
+    that catalog finds them.
     """
-    t = read_tables(spark, target, ["Tracks", "TrackArtists", "Artists"])
-    views = report_views(t["Tracks"], t["TrackArtists"], t["Artists"])
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    return views
+    tables = {n: "parquet.`" + table_location(target, n).replace("`", "``") + "`" for n in TABLE_NAMES}
+    kind = "VIEW" if stored else "TEMPORARY VIEW"
+    for name, query in VIEW_SQL.items():
+        spark.sql(f"CREATE OR REPLACE {kind} {name} AS {query.format(**tables)}")
+    return {name: spark.table(name) for name in VIEW_SQL}
 
 
 def view_counts(spark: SparkSession, names=VIEW_NAMES) -> DataFrame:

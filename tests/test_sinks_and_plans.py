@@ -5,11 +5,12 @@ import uuid
 import pytest
 
 from soundstage import jobs
+from soundstage.plans import reports
 from soundstage.plans.ingest import ingest_catalog
 from soundstage.operators.validation import InvalidRecordsError
 from soundstage.session import work_path
 from soundstage.sinks.jdbc import jdbc_counts, load_jdbc
-from soundstage.sinks.tables import read_tables, refresh_tables, view_counts
+from soundstage.sinks.tables import publish_views, read_tables, refresh_tables, view_counts
 from soundstage.sources.records import read_artist_rows, read_track_rows
 from tests.compare import assert_same_bag, rows_of
 from tests.conftest import data_dir
@@ -49,6 +50,46 @@ def test_jdbc_truncate_and_reload(spark):
     assert got == {n: df.count() for n, df in tables.items()}
 
 
+def test_jdbc_leaves_generated_ids_to_the_database(spark):
+    url = f"jdbc:derby:memory:test_{uuid.uuid4().hex[:8]}"
+    ddl = '''CREATE TABLE "TrackArtists" ("TrackArtistRelId" BIGINT GENERATED ALWAYS AS IDENTITY,
+             "TrackId" VARCHAR(255), "ArtistId" VARCHAR(255))'''
+    jvm = spark.sparkContext._jvm
+    jvm.java.lang.Class.forName(DERBY["driver"])
+    connection = jvm.org.apache.derby.jdbc.EmbeddedDriver().connect(f"{url};create=true", jvm.java.util.Properties())
+    connection.createStatement().execute(ddl)
+    credits = spark.createDataFrame([(7, "t1", "a1"), (8, "t1", "a2")], "TrackArtistRelId long, TrackId string, ArtistId string")
+    for _ in range(2):
+        load_jdbc({"TrackArtists": credits}, url, DERBY, generated={"TrackArtists": ["TrackArtistRelId"]})
+    rows = spark.read.jdbc(url, '"TrackArtists"', properties=DERBY).collect()
+    assert sorted((r.TrackId, r.ArtistId) for r in rows) == [("t1", "a1"), ("t1", "a2")]
+    assert len({r.TrackArtistRelId for r in rows}) == 2
+
+
+@pytest.mark.parametrize("stored", [False, True])
+def test_views_read_the_tables_as_last_refreshed(spark, stored):
+    target = work_path(spark, "test-views")
+    reports_of = {
+        "vw_TakeTrack": reports.track_follower_totals,
+        "vw_FollowedTrack": reports.followed_tracks,
+        "vw_AnnualEnergisingTrack": lambda tracks, *_: reports.annual_top_energy(tracks),
+    }
+    for name in reports_of:
+        spark.catalog.dropTempView(name)
+    for turn, folder in enumerate(["odd", "sf0.001"]):
+        refresh_tables(jobs.catalog_of(spark, data_dir(folder)).tables(), target)
+        if turn == 0:
+            publish_views(spark, target, stored)
+        t = read_tables(spark, target)
+        for name, report in reports_of.items():
+            expected = report(t["Tracks"], t["TrackArtists"], t["Artists"])
+            assert spark.table(name).columns == expected.columns
+            assert_same_bag(rows_of(spark.table(name)), rows_of(expected))
+    if stored:
+        for name in reports_of:
+            spark.sql(f"DROP VIEW {name}")
+
+
 def test_ingest_publishes_views_and_fail_mode_writes_nothing(spark, raw):
     tracks, artists = raw
     target = work_path(spark, "test-ingest")
