@@ -23,16 +23,13 @@ def connected_components(links: DataFrame, max_rounds: int = 60) -> DataFrame:
     stars = materialize(
         links.where(a != b).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct(), "stars"
     )
-    before = _fingerprint(stars)
     for _ in range(max_rounds):
-        stars = materialize(_small_star(_large_star(stars)).distinct(), "stars")
-        after = _fingerprint(stars)
-        if after == before:
+        if _settled(stars):
             roots = stars.select(F.col("v").alias("id")).distinct()
             return stars.select(F.col("u").alias("id"), F.col("v").alias("component")).unionByName(
                 roots.withColumn("component", F.col("id"))
             )
-        before = after
+        stars = materialize(_small_star(_large_star(stars)).distinct(), "stars")
     raise RuntimeError(f"components did not settle in {max_rounds} rounds")
 
 
@@ -50,5 +47,10 @@ def _small_star(links: DataFrame) -> DataFrame:
     return moved.unionByName(low.select("u", F.col("m").alias("v")))
 
 
-def _fingerprint(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first())
+def _settled(links: DataFrame) -> bool:
+    """Whether every vertex either has one smaller neighbour or is the centre of others."""
+    ends = links.select(F.col("u").alias("id"), F.lit(1).alias("below"), F.lit(0).alias("centre")).unionByName(
+        links.select(F.col("v").alias("id"), F.lit(0).alias("below"), F.lit(1).alias("centre"))
+    )
+    uses = ends.groupBy("id").agg(F.sum("below").alias("below"), F.max("centre").alias("centre"))
+    return uses.where("below + centre > 1").agg(F.count(F.lit(1))).first()[0] == 0
