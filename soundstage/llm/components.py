@@ -33,6 +33,40 @@ def connected_components(links: DataFrame, max_rounds: int = 60) -> DataFrame:
     raise RuntimeError(f"components did not settle in {max_rounds} rounds")
 
 
+def tree_roots(parents: DataFrame, max_rounds: int = 60) -> DataFrame:
+    """Columns (id, component) for a table of (id, parent), in which every id stands once.
+
+    The root of a tree is its own parent. Each round replaces an id's parent by
+    that one's parent, so the rounds grow with the logarithm of the depth.
+    """
+    at = materialize(parents.toDF("id", "component"), "trees")
+    for _ in range(max_rounds):
+        above = at.select(F.col("id").alias("component"), F.col("component").alias("next"))
+        at = materialize(at.join(above, "component").select(
+            "id", F.col("next").alias("component"), (F.col("next") != F.col("component")).alias("moved")
+        ), "trees")
+        if at.where("moved").isEmpty():
+            return at.select("id", "component")
+        at = at.select("id", "component")
+    raise RuntimeError(f"trees are deeper than {max_rounds} rounds can follow")
+
+
+def merge_components(known: DataFrame, links: DataFrame) -> DataFrame:
+    """(id, component) of ``known`` after joining the components that ``links`` connect.
+
+    Only links between different components take part in the search, one per
+    pair of components. Both ends of every link must stand in ``known``.
+    """
+    ends = links.toDF("a", "b")
+    for end in ("a", "b"):
+        ends = ends.join(known.select(F.col("id").alias(end), F.col("component").alias(f"{end}_in")), end)
+    reached = connected_components(ends.select("a_in", "b_in"))
+    moved = reached.where("id != component").select(F.col("id").alias("component"), F.col("component").alias("now"))
+    return materialize(
+        known.join(moved, "component", "left").select("id", F.coalesce("now", "component").alias("component")), "merged"
+    )
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Attach every larger neighbour of each vertex to the vertex's smallest neighbour or itself."""
     both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))

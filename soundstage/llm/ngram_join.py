@@ -28,7 +28,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
-from soundstage.llm.components import connected_components
+from soundstage.llm.components import merge_components, tree_roots
 from soundstage.session import materialize
 
 WORDS = 5
@@ -166,21 +166,25 @@ def near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, id_
     shared = blocks.groupBy("key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("other")).where("hub < other")
     met = materialize(blocks.join(shared.select("key", "hub"), "key"), "shared-blocks")
     # Only documents that meet another are ever compared.
-    texts = materialize(docs.join(met.select("doc_id").distinct(), "doc_id", "left_semi"), "texts-to-compare")
+    meeting = materialize(met.select("doc_id").distinct(), "meeting")
+    texts = materialize(docs.join(meeting, "doc_id", "left_semi"), "texts-to-compare")
 
     known = chosen.select("doc_id", "n", "bits")
-    links = materialize(_verified(_nearest_hubs(met, known, percent), texts, words, percent), "links")
+    # The first hub of a block is its smallest id, so these links form trees with the smallest id at the root.
+    nearest = _verified(_nearest_hubs(met, known, percent), texts, words, percent)
+    groups = tree_roots(meeting.join(nearest.withColumnRenamed("b", "doc_id"), "doc_id", "left").select(
+        "doc_id", F.coalesce("a", "doc_id")
+    ))
+    apart = met.select("key", "doc_id")
     for turn in range(1, HUB_TURNS):
-        apart = _blocks_apart(met, links)
+        apart = _blocks_apart(apart, groups)
         hubs = apart.groupBy("key").agg(F.min(F.struct(F.xxhash64("doc_id", F.lit(turn)), "doc_id", "g")).alias("h"))
         to_hubs = apart.join(hubs, "key").where("g != h.g").select("doc_id", F.col("h.doc_id").alias("hub"))
-        found = _verified(_nearest_hubs(to_hubs, known, percent), texts, words, percent)
-        links = materialize(links.unionByName(found), "links")
-    rest = _pairs_apart(_blocks_apart(met, links), known, percent)
-    links = links.unionByName(materialize(_verified(rest, texts, words, percent), "links"))
+        groups = merge_components(groups, _verified(_nearest_hubs(to_hubs, known, percent), texts, words, percent))
+    rest = _pairs_apart(_blocks_apart(apart, groups), known, percent)
+    groups = merge_components(groups, _verified(rest, texts, words, percent))
 
-    reached = connected_components(links).select(F.col("id").alias("first_id"), "component")
-    classes = first.join(reached, "first_id", "left").select(
+    classes = first.join(groups.withColumnRenamed("id", "first_id"), "first_id", "left").select(
         "set_id", F.coalesce("component", "first_id").alias("component")
     )
     own = F.when((F.col("n") > 0) & F.col("doc_id").isNotNull(), F.col("component")).otherwise(F.col("doc_id"))
@@ -215,11 +219,10 @@ def _nearest_hubs(to_hubs: DataFrame, known: DataFrame, percent: int) -> DataFra
     ).select(F.col("best.hub").alias("a"), F.col("doc_id").alias("b"))
 
 
-def _blocks_apart(met: DataFrame, links: DataFrame) -> DataFrame:
-    """(key, doc_id, g) of the blocks shared by documents of different groups g, as ``links`` join them."""
-    group = connected_components(links).select(F.col("id").alias("doc_id"), F.col("component").alias("g"))
-    grouped = materialize(met.join(group, "doc_id", "left").select(
-        "key", "doc_id", F.coalesce("g", "doc_id").alias("g")
+def _blocks_apart(blocks: DataFrame, groups: DataFrame) -> DataFrame:
+    """(key, doc_id, g) of the blocks that hold documents of different groups g."""
+    grouped = materialize(blocks.select("key", "doc_id").join(
+        groups.select(F.col("id").alias("doc_id"), F.col("component").alias("g")), "doc_id"
     ), "grouped-blocks")
     mixed = grouped.groupBy("key").agg(F.min("g").alias("low"), F.max("g").alias("high")).where("low < high")
     return materialize(grouped.join(mixed.select("key"), "key", "left_semi"), "blocks-apart")

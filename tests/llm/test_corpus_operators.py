@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from soundstage.llm import licence_scan, ngram_join, packing, page_text, quality, sharding, source_mixing, vector_dedup
-from soundstage.llm.components import connected_components
+from soundstage.llm.components import connected_components, merge_components, tree_roots
 from soundstage.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from soundstage.llm.token_counts import chars_within, prefix_token_counts, tokens_within
 
@@ -49,6 +49,14 @@ def test_components(spark):
     assert dict(connected_components(links).collect()) == {3: 3, 4: 3, 5: 3, 8: 8, 9: 8, 10: 8}
 
 
+def test_components_from_trees(spark):
+    parents = {1: 1, 2: 1, 3: 2, 4: 3, 5: 4, 6: 6, 8: 6, 9: 9}
+    roots = tree_roots(spark.createDataFrame(list(parents.items()), "child int, parent int"))
+    assert dict(roots.collect()) == {1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 6: 6, 8: 6, 9: 9}
+    merged = merge_components(roots, spark.createDataFrame([(8, 5), (5, 8), (2, 3)], "a int, b int"))
+    assert dict(merged.collect()) == {1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 6: 1, 8: 1, 9: 9}
+
+
 def test_exact_duplicates(docs, no_docs):
     groups = collections.defaultdict(list)
     for i, text, *_ in rows_with_oddities():
