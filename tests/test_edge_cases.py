@@ -239,6 +239,37 @@ def test_csv_check_flags_ragged_and_bad_header(spark, tmp_path):
         scan_tracks_csv(spark, [str(tmp_path)], root=str(tmp_path)).collect()
 
 
+def test_csv_lines_splits_and_paths(spark, tmp_path):
+    """Blank lines, mixed line ends, an odd path, an empty file, and records that cross read splits; made up for the test."""
+    folder = tmp_path / "my dir+1%20"
+    folder.mkdir()
+    names = ["plain", 'a "b"\n\n, c', "x\n" * 60, "last"]
+    lines, at = [",".join(TRACK_FIELDS) + "\n", "\n"], 3
+    expected = []
+    for i in range(40):
+        record = {**track_record(TRACKS[0]), "id": f"t{i}", "name": names[i % 4], "time_signature": "4"}
+        buf = io.StringIO()
+        csv.writer(buf, lineterminator="\r\n" if i % 3 else "\n").writerow([record[f] for f in TRACK_FIELDS])
+        lines.append(buf.getvalue() + ("\r\n" if i % 5 == 0 else ""))
+        expected.append((f"t{i}", names[i % 4], "4", "my dir+1%20/a.csv", at))
+        at += lines[-1].count("\n")
+    (folder / "a.csv").write_text("".join(lines), encoding="utf-8", newline="")
+    (folder / "empty.csv").write_text("")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in ("700b", before):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            got = scan_tracks_csv(spark, [str(tmp_path)], root=str(tmp_path))
+            got = got.select("id", "name", "time_signature", "file_name", "line_no").collect()
+            assert sorted(map(tuple, got)) == sorted(expected)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    checked = check_csv_files(spark, tracks=[str(tmp_path)], root=str(tmp_path)).collect()
+    assert sorted(map(tuple, checked)) == [
+        ("my dir+1%20/a.csv", "tracks", 40, "ok", None), ("my dir+1%20/empty.csv", "tracks", 0, "bad_header", None),
+    ]
+
+
 def test_landed_csv_files_match_python_reader(spark, tmp_path):
     from tests.conftest import data_dir
 
