@@ -265,6 +265,18 @@ def genre_track_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.genre_track_counts(cat.artist_genres, cat.track_credits)
 
 
+def artist_follower_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored artists and covered tracks per follower tier."""
+    cat = catalog_of(spark, data_dir)
+    return analytics.artist_follower_tiers(cat.tracks, cat.track_credits, cat.artists)
+
+
+def genre_energy_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and quartile energy of the tracks of each stored genre."""
+    cat = catalog_of(spark, data_dir)
+    return analytics.genre_energy_profile(cat.tracks, cat.track_credits, cat.artist_genres)
+
+
 def profile_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emptiness, unparseable values and distinct values of every raw column."""
     return analytics.profile_raw_columns(_raw_tracks(spark, data_dir), _raw_artists(spark, data_dir))

@@ -6,7 +6,7 @@ the counted value, then on the key), so a prolific artist's credits are never
 gathered into a single task.
 """
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from soundstage.functions.parsing import empty_if_null, leading_float, leading_int
 from soundstage.operators.skew import salted_join
@@ -25,12 +25,11 @@ PATH_DATE = r"([0-9]{4}-[0-9]{2}-[0-9]{2})"
 
 def orphan_credits(track_artists: DataFrame, artists: DataFrame) -> DataFrame:
     """Credited ids matching no stored artist, with their credit and distinct track counts."""
-    return (
-        track_artists.select("TrackId", "ArtistId")
-        .join(artists.select("ArtistId"), "ArtistId", "left_anti")
-        .groupBy("ArtistId")
-        .agg(F.count(F.lit(1)).alias("credits"), F.countDistinct("TrackId").alias("tracks"))
+    # Counted first, so that the join has one row per id however often an artist is credited.
+    counts = track_artists.groupBy("ArtistId").agg(
+        F.count(F.lit(1)).alias("credits"), F.countDistinct("TrackId").alias("tracks")
     )
+    return counts.join(artists.select("ArtistId"), "ArtistId", "left_anti")
 
 
 def artist_credit_counts(track_artists: DataFrame, artists: DataFrame) -> DataFrame:
@@ -86,6 +85,56 @@ def genre_track_counts(artist_genres: DataFrame, track_artists: DataFrame) -> Da
     )
 
 
+def artist_follower_tiers(tracks: DataFrame, track_artists: DataFrame, artists: DataFrame) -> DataFrame:
+    """Stored artists and their credited tracks per power of ten of followers, with the share of all tracks.
+
+    An artist counts once, with its greatest follower count; tier 0 holds those
+    without followers. A track counts once in each tier that it credits.
+    """
+    followers = F.coalesce(F.max("Followers"), F.lit(0)).cast("bigint")
+    tier = F.when(F.col("f") < 1, F.lit(0)).otherwise(F.rpad(F.lit("1"), F.length(F.col("f").cast("string")), "0"))
+    tiers = artists.groupBy("ArtistId").agg(followers.alias("f")).select("ArtistId", tier.cast("bigint").alias("tier_from"))
+    credits = track_artists.select("ArtistId", "TrackId").distinct()
+    covered = salted_join(credits, tiers, "ArtistId", spread_by="TrackId").select("tier_from", "TrackId").distinct()
+    every = tracks.agg(F.countDistinct("TrackId")).scalar()
+    return tiers.groupBy("tier_from").agg(F.count(F.lit(1)).alias("artists")).join(
+        covered.groupBy("tier_from").agg(F.count(F.lit(1)).alias("found")), "tier_from", "left"
+    ).select("tier_from", "artists", F.coalesce("found", F.lit(0)).alias("tracks")).withColumn(
+        "track_share", F.try_divide(F.col("tracks").cast("double"), every)
+    )
+
+
+def genre_energy_profile(tracks: DataFrame, track_artists: DataFrame, artist_genres: DataFrame) -> DataFrame:
+    """Mean and exact quartiles of the energy of the stored tracks crediting artists of each genre.
+
+    A stored row counts once per genre. A quartile is the value at place
+    ceil(p * n) of the sorted energies, found from counts per distinct value.
+    """
+    genres = artist_genres.select("GenreName", "ArtistId").distinct()
+    credits = track_artists.select("ArtistId", "TrackId").distinct()
+    members = salted_join(credits, genres, "ArtistId", spread_by="TrackId").select("GenreName", "TrackId").distinct()
+    values = members.join(tracks.select("TrackId", "Energy"), "TrackId").groupBy("GenreName", "Energy").agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    totals = values.groupBy("GenreName").agg(
+        F.sum("rows").alias("tracks"), F.sum(F.when(F.col("Energy").isNotNull(), F.col("rows"))).alias("n"),
+        # 18 digits leave the product room for all ten digits of an energy.
+        F.sum(F.col("Energy") * F.col("rows").cast("decimal(18,0)")).cast("double").alias("energy_sum"),
+    )
+    upto = Window.partitionBy("GenreName").orderBy("Energy").rowsBetween(Window.unboundedPreceding, 0)
+    placed = values.where("Energy IS NOT NULL").withColumn("place", F.sum("rows").over(upto)).join(totals, "GenreName")
+    quartiles = placed.groupBy("GenreName").agg(*[
+        F.min(F.when(F.col("place") * 4 >= F.col("n") * k, F.col("Energy"))).alias(name)
+        for k, name in ((1, "q1"), (2, "median"), (3, "q3"))
+    ])
+    return genres.select("GenreName").distinct().join(totals, "GenreName", "left").join(
+        quartiles, "GenreName", "left"
+    ).select(
+        "GenreName", F.coalesce("tracks", F.lit(0)).alias("tracks"), (F.col("energy_sum") / F.col("n")).alias("avg_energy"),
+        "q1", "median", "q3",
+    )
+
+
 def _profile(raw: DataFrame, table: str, fields, int_fields, float_fields) -> DataFrame:
     long = raw.select(*[empty_if_null(c).alias(c) for c in fields]).unpivot(
         ids=[], values=list(fields), variableColumnName="column_name", valueColumnName="value"

@@ -452,6 +452,32 @@ FROM artist_genres g LEFT JOIN track_artists ta ON g.ArtistId = ta.ArtistId
 GROUP BY g.GenreName
 """
 
+ARTIST_FOLLOWER_TIERS_SQL = CATALOG_CTES + """, tiers AS (
+  SELECT ArtistId, CASE WHEN coalesce(max(Followers), 0) < 1 THEN 0
+    ELSE CAST(10 ** (length(CAST(max(Followers) AS VARCHAR)) - 1) AS BIGINT) END AS tier_from
+  FROM artists GROUP BY ArtistId
+)
+SELECT t.tier_from, count(DISTINCT t.ArtistId) AS artists, count(DISTINCT ta.TrackId) AS tracks,
+  count(DISTINCT ta.TrackId) / nullif((SELECT count(DISTINCT TrackId) FROM tracks), 0) AS track_share
+FROM tiers t LEFT JOIN track_artists ta ON t.ArtistId = ta.ArtistId
+GROUP BY t.tier_from
+"""
+
+GENRE_ENERGY_PROFILE_SQL = CATALOG_CTES + """, members AS (
+  SELECT DISTINCT g.GenreName, ta.TrackId FROM artist_genres g JOIN track_artists ta ON g.ArtistId = ta.ArtistId
+), ranked AS (
+  SELECT m.GenreName, t.Energy, row_number() OVER (PARTITION BY m.GenreName ORDER BY t.Energy NULLS LAST) AS place,
+    count(t.Energy) OVER (PARTITION BY m.GenreName) AS n
+  FROM members m JOIN tracks t ON m.TrackId = t.TrackId
+)
+SELECT g.GenreName, count(r.place) AS tracks, avg(CAST(r.Energy AS DOUBLE)) AS avg_energy,
+  max(CASE WHEN r.place = (r.n + 3) // 4 THEN r.Energy END) AS q1,
+  max(CASE WHEN r.place = (2 * r.n + 3) // 4 THEN r.Energy END) AS median,
+  max(CASE WHEN r.place = (3 * r.n + 3) // 4 THEN r.Energy END) AS q3
+FROM (SELECT DISTINCT GenreName FROM artist_genres) g LEFT JOIN ranked r ON g.GenreName = r.GenreName
+GROUP BY g.GenreName
+"""
+
 GENRE_COOCCURRENCE_SQL = CATALOG_CTES + """
 SELECT a.GenreName AS genre_a, b.GenreName AS genre_b, count(DISTINCT a.ArtistId) AS artists
 FROM artist_genres a JOIN artist_genres b ON a.ArtistId = b.ArtistId AND a.GenreName < b.GenreName

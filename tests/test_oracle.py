@@ -47,6 +47,8 @@ CASES = {
     "duplicate_track_ids": (jobs.duplicate_track_ids, sql.DUPLICATE_TRACK_IDS_SQL),
     "danceability_band_by_year": (jobs.danceability_band_by_year, sql.DANCEABILITY_BAND_BY_YEAR_SQL),
     "genre_track_counts": (jobs.genre_track_counts, sql.GENRE_TRACK_COUNTS_SQL),
+    "artist_follower_tiers": (jobs.artist_follower_tiers, sql.ARTIST_FOLLOWER_TIERS_SQL),
+    "genre_energy_profile": (jobs.genre_energy_profile, sql.GENRE_ENERGY_PROFILE_SQL),
     "genre_cooccurrence": (jobs.genre_cooccurrence, sql.GENRE_COOCCURRENCE_SQL),
     "artist_collaboration_pairs": (jobs.artist_collaboration_pairs, sql.ARTIST_COLLABORATION_PAIRS_SQL),
     "track_version_history": (jobs.track_version_history, sql.TRACK_VERSION_HISTORY_SQL),
