@@ -1,34 +1,23 @@
-"""Main text of web pages, by wrapper induction from pages of the same host.
-
-The pages of a host share a template. A few of them are parsed to element trees
-and aligned by simple tree matching. Aligned places whose text stays the same
-belong to the template, places whose text varies are slots, and the slot that
-holds most of the varying text is where the host puts its articles. That place,
-with the tree around it, is the host's wrapper. Every page is aligned with the
-wrapper of its host, and the text of the matching place is its main text,
-without the parts that name themselves menus, adverts, comments and the like.
-
-Runs of like elements (paragraphs, list items, rows)
-count as one repeated element in alignment, so trees stay small whatever the
-length of a page.
+"""Main text of web pages, by telling the lines of a host's template from those that vary.
+
+Every page is read as lines, each with its place: the elements around it. A line
+that most different pages of a host have at the same place belongs to the
+template; all others vary. The main text is every varying line of the article or
+main element, or of the whole page where neither holds most of it, without the
+parts that name themselves menus, adverts, comments and the like.
 """
 
-import json
 import re
-from collections import Counter
-from functools import lru_cache
+from hashlib import blake2b
 from html import unescape
 
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from soundstage.session import materialize
 
-# Pages of a host from which its wrapper is made, and how many different ones
-# must all hold a line of the article's place for it to count as template.
-SAMPLE_PAGES = 8
-CONSTANT_IN = 5
+# Share of a host's different pages that have a line of its template at the same place.
+TEMPLATE_SHARE = 0.8
 
 DROPPED = "script|style|noscript|template|textarea|iframe|svg|object|select|button|head"
 TOKENS = re.compile(
@@ -43,25 +32,26 @@ INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span "
     "strike strong sub sup time tt u var wbr".split()
 )
-# Elements, and words in a class, id or role, that say a part is not the article.
-ASIDE_TAGS = frozenset("nav footer aside form menu dialog".split())
+# Elements that never hold the article, and words in a class, id or role that say a part is not the article.
+ASIDE_TAGS = frozenset("nav footer aside menu dialog".split())
 ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement sponsor sponsored promo banner cookie cookies consent gdpr notice popup modal "
     "newsletter subscribe sidebar menu nav navbar navigation breadcrumb breadcrumbs footer comment comments disqus "
     "share sharing social related".split()
 )
+ARTICLE_TAGS = frozenset(("article", "main"))
 # An element that an opening tag ends if it is still open, up to the given containers.
 ENDS = {"li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr td th", "table"),
         "td": ("td th", "tr table"), "th": ("td th", "tr table"), "option": ("option", "select")}
 
 
 class Element:
-    __slots__ = ("tag", "name", "kids", "aside")
+    __slots__ = ("tag", "kids", "aside")
 
     def __init__(self, tag: str, attributes: str = ""):
         names = " ".join("".join(m) for m in NAMES.findall(attributes)).lower() if "=" in attributes else ""
-        self.tag, self.name, self.kids = tag, f"{tag} {names}".strip(), []
-        self.aside = tag in ASIDE_TAGS or bool(names) and not ASIDE_WORDS.isdisjoint(WORDS.findall(names))
+        self.tag, self.kids = tag, []
+        self.aside = tag == "form" or bool(names) and not ASIDE_WORDS.isdisjoint(WORDS.findall(names))
 
 
 def parse_page(html: str) -> Element:
@@ -97,163 +87,139 @@ def parse_page(html: str) -> Element:
     return root
 
 
-def text_blocks(element: Element) -> list[str]:
-    """Texts of the blocks below an element in page order, white space joined, without parts set aside."""
-    blocks, line = [], []
+def holds_blocks(element: Element) -> bool:
+    return any(isinstance(k, Element) and (k.tag not in INLINE or holds_blocks(k)) for k in element.kids)
 
-    def walk(node):
-        for kid in node.kids:
-            if isinstance(kid, str):
-                line.append(kid)
-            elif not kid.aside:
-                inline = kid.tag in INLINE
-                if not inline:
-                    end()
-                elif kid.tag == "br":
-                    line.append(" ")
-                walk(kid)
-                if not inline:
-                    end()
 
-    def end():
+def page_lines(root: Element) -> tuple[list[str], list[str], list[list[int]]]:
+    """Lines of a page, their places, and its parts: [first line, line after the last, is aside, is article].
+
+    A line is the text of a block, white space joined. Parts stand in page order, outer ones first.
+    """
+    lines, places, parts, line = [], [], [], []
+
+    def end(place):
         text = " ".join(unescape("".join(line)).split())
         line.clear()
         if text:
-            blocks.append(text)
-
-    walk(element)
-    end()
-    return blocks
-
-
-def containers(element: Element) -> list:
-    """Elements directly below that hold other blocks."""
-    return [k for k in element.kids if isinstance(k, Element) and not k.aside and k.tag not in INLINE
-            and any(isinstance(x, Element) and x.tag not in INLINE for x in k.kids)]
-
-
-def outline(element: Element) -> list:
-    """[name, [outlines of the elements below]], a run of equal ones counting once."""
-    below = []
-    for kid in element.kids:
-        if isinstance(kid, Element) and kid.tag not in INLINE:
-            one = outline(kid)
-            if not below or below[-1] != one:
-                below.append(one)
-    return [element.name, below]
-
-
-def match_trees(a: list, b: list) -> tuple[int, list]:
-    """Simple tree matching of two outlines: the matched elements, and the pairs of places directly below."""
-    if a[0] != b[0]:
-        return 0, []
-    rows, cols = len(a[1]), len(b[1])
-    best = [[0] * (cols + 1) for _ in range(rows + 1)]
-    score = [[match_trees(x, y)[0] for y in b[1]] for x in a[1]]
-    for i in range(rows):
-        for j in range(cols):
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + score[i][j])
-    pairs, i, j = [], rows, cols
-    while i and j:
-        if score[i - 1][j - 1] and best[i][j] == best[i - 1][j - 1] + score[i - 1][j - 1]:
-            i, j = i - 1, j - 1
-            pairs.append((i, j))
-        elif best[i][j] == best[i - 1][j]:
-            i -= 1
-        else:
-            j -= 1
-    return 1 + best[rows][cols], pairs
-
-
-def article_place(element: Element, template: Counter, pages: int) -> list[Element]:
-    """Elements from the page down to the one that holds most of the text that is not template."""
-
-    def varying(node):
-        return sum(len(t) for t in text_blocks(node) if pages < 2 or template[t] < pages)
-
-    path = [element]
-    while below := containers(path[-1]):
-        marked = [k for k in below if k.tag in ("article", "main")]
-        fullest = max(marked or below, key=varying)
-        if 2 * varying(fullest) <= varying(path[-1]):
-            break
-        path.append(fullest)
-    return path
-
-
-def induce_wrapper(pages: list[str]) -> dict:
-    """Wrapper of the pages: outline of one of them, the article's place in it, and the lines all articles share."""
-    trees = [parse_page(p) for p in pages]
-    texts = Counter(t for tree in trees for t in set(text_blocks(tree)))
-    places = [article_place(tree, texts, len(trees)) for tree in trees]
-    shapes = [outline(tree) for tree in trees]
-    # The page that the others match best stands for the template.
-    fit = [sum(match_trees(a, b)[0] for b in shapes) / (1 + len(json.dumps(a))) for a in shapes]
-    chosen = max(range(len(trees)), key=fit.__getitem__)
-    articles = {tuple(text_blocks(p[-1])) for p in places}
-    shared = set.intersection(*map(set, articles)) if len(articles) >= CONSTANT_IN else set()
-    return {"outline": shapes[chosen], "place": [e.name for e in places[chosen]], "constant": sorted(shared)}
-
-
-def aligned_place(tree: Element, wrapper: dict) -> Element | None:
-    """Element of a page at the article's place of the wrapper, by alignment from the top down."""
-    ours, theirs, element = outline(tree), wrapper["outline"], tree
-    for name in wrapper["place"][1:]:
-        pairs = match_trees(ours, theirs)[1]
-        found = next(((i, j) for i, j in reversed(pairs) if theirs[1][j][0] == name and theirs[1][j][1]), None)
-        if found is None:
-            return None
-        ours, theirs = ours[1][found[0]], theirs[1][found[1]]
-        element = next(k for k in containers(element) if outline(k) == ours)
-    return element
-
-
-def main_text(html: str, wrapper: dict | None) -> str:
-    """Main text of a page; without a wrapper that fits, the page's own fullest place is taken."""
-    tree = parse_page(html)
-    place = aligned_place(tree, wrapper) if wrapper else None
-    if place is None:
-        place = article_place(tree, Counter(), 1)[-1]
-    constant = set(wrapper["constant"]) if wrapper else ()
-    return "\n".join(t for t in text_blocks(place) if t not in constant)
+            lines.append(text)
+            places.append(place)
+
+    def walk(node, place):
+        for kid in node.kids:
+            if isinstance(kid, str):
+                line.append(kid)
+            elif kid.tag in INLINE and not (kid.aside and holds_blocks(kid)):
+                if kid.tag == "br":
+                    line.append(" ")
+                if not kid.aside:
+                    walk(kid, place)
+            else:
+                end(place)
+                if kid.tag in ASIDE_TAGS:
+                    continue
+                below, part = f"{place}/{kid.tag}", [len(lines), 0, int(kid.aside), int(kid.tag in ARTICLE_TAGS)]
+                if part[2] or part[3]:
+                    parts.append(part)
+                walk(kid, below)
+                end(below)
+                part[1] = len(lines)
+
+    walk(root, "")
+    end("")
+    return lines, places, [p for p in parts if p[0] < p[1]]
+
+
+def line_key(place: str, line: str) -> int:
+    return int.from_bytes(blake2b(f"{place} {line}".encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
+def main_lines(lines: list[str], parts: list[list[int]], template: list[bool]) -> list[str]:
+    """Lines of the main text; ``template`` says which lines belong to the host's template."""
+    if all(template):
+        template = [False] * len(lines)
+    open_lines = [True] * len(lines)
+    for first, after, aside, _ in parts:
+        if aside:
+            open_lines[first:after] = [False] * (after - first)
+    article = [False] * len(lines)
+    for first, after, _, is_article in parts:
+        if is_article:
+            article[first:after] = [True] * (after - first)
+
+    def size(chosen):
+        return sum(len(t) for t, c in zip(lines, chosen) if c)
+
+    varying = [o and not t for o, t in zip(open_lines, template)]
+    inside = [v and a for v, a in zip(varying, article)]
+    if 2 * size(inside) <= size(varying):
+        return [t for t, v in zip(lines, varying) if v]
+    # Where most of an article is on the other pages too, they are versions of it and not a template.
+    whole = [o and a for o, a in zip(open_lines, article)]
+    return [t for t, c in zip(lines, inside if 2 * size(inside) > size(whole) else whole) if c]
 
 
 def page_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
-               sample_pages: int = SAMPLE_PAGES) -> DataFrame:
+               template_share: float = TEMPLATE_SHARE) -> DataFrame:
     """One row per page: page_id, url, text (blocks in page order, one per line).
 
     A null, empty or text-free page has an empty text. A page without a readable
     host, or whose host has no other page, is judged by itself. Repeated rows and
-    null ids each give a row. Other columns are not read. ``sample_pages`` pages
-    of each host, picked by a hash, make its wrapper; all pages are extracted.
+    null ids each give a row. Other columns are not read. A line is template if
+    at least ``template_share`` of the host's different pages have it at one place.
     """
     source = pages.select(
         F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.coalesce(F.col(html_col), F.lit("")).alias("html"),
         F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"^[A-Za-z][\w+.-]*://([^/?#]+)", 1)).alias("host"),
     )
-    # The rank filter keeps a few pages per host in each task before anything is shuffled.
-    turn = F.row_number().over(Window.partitionBy("host").orderBy(F.xxhash64("url", "html")))
-    sample = source.where("host != '' AND html != ''").withColumn("turn", turn).where(F.col("turn") <= sample_pages)
+    id_type = source.schema["page_id"].dataType.simpleString()
+    read = materialize(source.mapInArrow(
+        _read_pages, f"page_id {id_type}, url string, host string, lines array<string>, keys array<bigint>, parts array<array<int>>"
+    ), "page-lines")
+    joined = read.join(_templates(read, template_share), F.col("host") == F.col("of_host"), "left")
+    return joined.select("page_id", "url", "lines", "keys", "parts", "template").mapInArrow(
+        _extract, f"page_id {id_type}, url string, text string"
+    )
 
-    def induce(frame: pd.DataFrame) -> pd.DataFrame:
-        wrapper = json.dumps(induce_wrapper(sorted(frame["html"])))
-        return pd.DataFrame({"of_host": frame["host"].iloc[:1], "wrapper": [wrapper]})
 
-    wrappers = materialize(
-        sample.select("host", "html").groupBy("host").applyInPandas(induce, "of_host string, wrapper string"), "wrappers"
+def _read_pages(batches):
+    for batch in batches:
+        lines, keys, parts = [], [], []
+        for html in batch.column("html"):
+            found, places, spans = page_lines(parse_page(html.as_py()))
+            lines.append(found)
+            keys.append([line_key(p, t) for p, t in zip(places, found)])
+            parts.append(spans)
+        yield pa.RecordBatch.from_arrays([
+            batch.column("page_id"), batch.column("url"), batch.column("host"), pa.array(lines, pa.list_(pa.string())),
+            pa.array(keys, pa.list_(pa.int64())), pa.array(parts, pa.list_(pa.list_(pa.int32()))),
+        ], names=["page_id", "url", "host", "lines", "keys", "parts"])
+
+
+def _templates(read: DataFrame, share: float) -> DataFrame:
+    """(of_host, template): keys of the lines that so many of a host's different pages have."""
+    different = materialize(
+        read.where("host != '' AND size(keys) > 0").select("host", F.array_distinct("keys").alias("keys")).distinct(), "page-keys"
     )
-    id_type = source.schema["page_id"].dataType.simpleString()
+    pages = materialize(
+        different.groupBy(F.col("host").alias("of_host")).agg(F.count(F.lit(1)).alias("pages")).where("pages > 1"), "host-pages"
+    )
+    uses = different.select("host", F.explode("keys").alias("key")).groupBy("host", "key").agg(F.count(F.lit(1)).alias("uses"))
+    return materialize(
+        uses.where("uses > 1").join(pages, F.col("host") == F.col("of_host")).where(F.col("uses") >= share * F.col("pages"))
+        .groupBy("of_host").agg(F.collect_list("key").alias("template")), "page-templates"
+    )
+
 
-    def extract(batches):
-        wrapper_of = lru_cache(256)(json.loads)
-        for batch in batches:
-            texts = [
-                main_text(h.as_py(), wrapper_of(w.as_py()) if w.is_valid else None)
-                for h, w in zip(batch.column("html"), batch.column("wrapper"))
-            ]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], names=["page_id", "url", "text"]
-            )
-
-    joined = source.join(wrappers, F.col("host") == F.col("of_host"), "left").select("page_id", "url", "html", "wrapper")
-    return joined.mapInArrow(extract, f"page_id {id_type}, url string, text string")
+def _extract(batches):
+    for batch in batches:
+        texts = []
+        known, template = None, frozenset()
+        for lines, keys, parts, shared in zip(*(batch.column(c) for c in ("lines", "keys", "parts", "template"))):
+            shared = shared.as_py()
+            if shared != known:
+                known, template = shared, frozenset(shared or ())
+            texts.append("\n".join(main_lines(lines.as_py(), parts.as_py(), [k in template for k in keys.as_py()])))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], names=["page_id", "url", "text"]
+        )

@@ -213,6 +213,21 @@ def test_page_texts(spark):
     assert (got[51], got[52], got[53]) == ("", "just text", "")
 
 
+def texts_of(spark, pages):
+    """Main texts of made-up pages of one host, in their order."""
+    rows = [(i, f"http://host.test/{i}", html) for i, html in enumerate(pages)]
+    found = page_text.page_texts(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    return [r.text for r in sorted(found)]
+
+
+def test_page_text_beside_a_long_block_stays(spark):
+    for block in ("<ul>{}</ul>", "<section>{}</section>", "<blockquote>{}</blockquote>"):
+        pages = [f"<nav>Menu</nav><article><h1>Title {i}</h1><p>Intro {i}</p>"
+                 + block.format("".join(f"<li>Item {i} {k} with more words</li>" for k in range(9))) + "</article>" for i in range(6)]
+        for i, text in enumerate(texts_of(spark, pages)):
+            assert text.split("\n") == [f"Title {i}", f"Intro {i}", *(f"Item {i} {k} with more words" for k in range(9))]
+
+
 def test_licences(spark):
     rows = [
         (1, "a/LICENSE", "Released under the MIT License."), (2, "a/b/c.py", "code"), (3, "a/b/d.py", None),
