@@ -228,6 +228,17 @@ def test_page_text_beside_a_long_block_stays(spark):
             assert text.split("\n") == [f"Title {i}", f"Intro {i}", *(f"Item {i} {k} with more words" for k in range(9))]
 
 
+def test_page_text_of_repeated_and_bare_articles(spark):
+    section = "<section><p>Part {1} of {0}</p><p>More on {1} in {0}</p></section>"
+    parts = [1, 1, 1, 1, 1, 3]
+    texts = texts_of(spark, ["".join(section.format(i, k) for k in range(n)) for i, n in enumerate(parts)])
+    for i, n in enumerate(parts):
+        assert texts[i].split("\n") == [line for k in range(n) for line in (f"Part {k} of {i}", f"More on {k} in {i}")]
+    pages = [f"<article><h1>Title {i}</h1><p>Text {i}</p></article>" for i in range(6)]
+    texts = texts_of(spark, [*pages, "<article></article>", "<article>Bare text</article>"])
+    assert texts == [*(f"Title {i}\nText {i}" for i in range(6)), "", "Bare text"]
+
+
 def test_licences(spark):
     rows = [
         (1, "a/LICENSE", "Released under the MIT License."), (2, "a/b/c.py", "code"), (3, "a/b/d.py", None),
