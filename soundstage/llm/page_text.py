@@ -10,6 +10,7 @@ parts that name themselves menus, adverts, comments and the like.
 import re
 from hashlib import blake2b
 from html import unescape
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
@@ -51,7 +52,7 @@ class Element:
     def __init__(self, tag: str, attributes: str = ""):
         names = " ".join("".join(m) for m in NAMES.findall(attributes)).lower() if "=" in attributes else ""
         self.tag, self.kids = tag, []
-        self.aside = tag == "form" or bool(names) and not ASIDE_WORDS.isdisjoint(WORDS.findall(names))
+        self.aside = tag == "form" or tag != "main" and bool(names) and not ASIDE_WORDS.isdisjoint(WORDS.findall(names))
 
 
 def parse_page(html: str) -> Element:
@@ -134,14 +135,46 @@ def line_key(place: str, line: str) -> int:
     return int.from_bytes(blake2b(f"{place} {line}".encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
 
 
+def parts_aside(lines: list[str], parts: list[list[int]], template: list[bool]) -> list[tuple[int, int]]:
+    """First line and line after the last of the parts that are not the main text.
+
+    A part named like an aside is still the page's frame, and not set aside, if it
+    holds the article, or most of the varying text and no article lies elsewhere.
+    """
+    upto = [0, *accumulate(0 if t else len(line) for line, t in zip(lines, template))]
+    articles, plain, aside_until = [], [], 0
+    for i, (first, after, aside, is_article) in enumerate(parts):
+        if aside:
+            aside_until = max(aside_until, after)
+        if is_article:
+            articles.append(i)
+            if first >= aside_until:
+                plain.append(i)
+    # Comments can be article elements too; they come after the article.
+    chosen = set(plain or articles[:1])
+    found, article_until = [], 0
+    for i, (first, after, aside, _) in enumerate(parts):
+        within = first < article_until
+        if i in chosen:
+            article_until = max(article_until, after)
+        if not aside or i in chosen:
+            continue
+        frames_article = not plain and any(i < k and parts[k][0] < after for k in chosen)
+        holds_most = not within and 2 * (upto[after] - upto[first]) > upto[-1] and (
+            not plain or any(i < k and first <= parts[k][0] < after for k in articles)
+        )
+        if not frames_article and not holds_most:
+            found.append((first, after))
+    return found
+
+
 def main_lines(lines: list[str], parts: list[list[int]], template: list[bool]) -> list[str]:
     """Lines of the main text; ``template`` says which lines belong to the host's template."""
     if all(template):
         template = [False] * len(lines)
     open_lines = [True] * len(lines)
-    for first, after, aside, _ in parts:
-        if aside:
-            open_lines[first:after] = [False] * (after - first)
+    for first, after in parts_aside(lines, parts, template):
+        open_lines[first:after] = [False] * (after - first)
     article = [False] * len(lines)
     for first, after, _, is_article in parts:
         if is_article:

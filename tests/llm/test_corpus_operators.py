@@ -239,6 +239,20 @@ def test_page_text_of_repeated_and_bare_articles(spark):
     assert texts == [*(f"Title {i}\nText {i}" for i in range(6)), "", "Bare text"]
 
 
+def test_page_text_in_frames_named_after_their_sidebar(spark):
+    side = '<div class="sidebar"><p>Top ten of {0}</p></div>'
+    remarks = '<div class="comments"><article class="comment"><p>Nice {0}</p></article></div>'
+    body = "<h1>Title {0}</h1><p>The story of number {0} goes on for a while</p>"
+    for page in (
+        f'<div class="content-sidebar-wrap"><article>{body}</article>{side}</div>{remarks}',
+        f'<main class="main has-sidebar">{body}{side}</main>{remarks}',
+        f'<article class="post with-comments">{body}{remarks}</article>{side}',
+        f'<div class="has-sidebar"><div>{body}</div>{side}</div>',
+    ):
+        texts = texts_of(spark, [page.format(i) for i in range(3)])
+        assert texts == [f"Title {i}\nThe story of number {i} goes on for a while" for i in range(3)]
+
+
 def test_licences(spark):
     rows = [
         (1, "a/LICENSE", "Released under the MIT License."), (2, "a/b/c.py", "code"), (3, "a/b/d.py", None),
