@@ -1,8 +1,8 @@
 """Main text of web pages, by telling the lines of a host's template from those that vary.
 
 Every page is read as lines, each with its place: the elements around it. A line
-that most different pages of a host have at the same place belongs to the
-template; all others vary. The main text is every varying line of the article or
+that most different pages of a host, or of one layout of it, have at the same
+place belongs to the template; all others vary. The main text is every varying line of the article or
 main element, or of the whole page where neither holds most of it, without the
 parts that name themselves menus, adverts, comments and the like.
 """
@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame, functions as F
 
 from soundstage.session import materialize
 
-# Share of a host's different pages that have a line of its template at the same place.
+# Share of the different pages of a host or layout that have a line of its template at the same place.
 TEMPLATE_SHARE = 0.8
+# Pages have one layout if the elements around their texts agree so many levels deep.
+LAYOUT_DEPTH = 3
 
 DROPPED = "script|style|noscript|template|textarea|iframe|svg|object|select|button|head"
 TOKENS = re.compile(
@@ -40,6 +42,7 @@ ASIDE_WORDS = frozenset(
     "newsletter subscribe sidebar menu nav navbar navigation breadcrumb breadcrumbs footer comment comments disqus "
     "share sharing social related".split()
 )
+LAYOUT_TAGS = ASIDE_TAGS | frozenset("div section header main article form table".split())
 ARTICLE_TAGS = frozenset(("article", "main"))
 # An element that an opening tag ends if it is still open, up to the given containers.
 ENDS = {"li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr td th", "table"),
@@ -92,6 +95,16 @@ def holds_blocks(element: Element) -> bool:
     return any(isinstance(k, Element) and (k.tag not in INLINE or holds_blocks(k)) for k in element.kids)
 
 
+def layout_key(root: Element) -> int:
+    """Key of the elements that frame a page, the insides of articles left out and like ones counting once."""
+    found, level = set(), [("", root)]
+    for _ in range(LAYOUT_DEPTH):
+        level = [(f"{place}/{k.tag}", k) for place, node in level if node.tag not in ARTICLE_TAGS
+                 for k in node.kids if isinstance(k, Element) and k.tag in LAYOUT_TAGS]
+        found.update(place for place, _ in level)
+    return line_key("", " ".join(sorted(found)))
+
+
 def page_lines(root: Element) -> tuple[list[str], list[str], list[list[int]]]:
     """Lines of a page, their places, and its parts: [first line, line after the last, is aside, is article].
 
@@ -199,7 +212,8 @@ def page_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     A null, empty or text-free page has an empty text. A page without a readable
     host, or whose host has no other page, is judged by itself. Repeated rows and
     null ids each give a row. Other columns are not read. A line is template if
-    at least ``template_share`` of the host's different pages have it at one place.
+    at least ``template_share`` of the different pages of the host, or of those
+    with the page's layout, have it at one place.
     """
     source = pages.select(
         F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.coalesce(F.col(html_col), F.lit("")).alias("html"),
@@ -207,40 +221,57 @@ def page_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     )
     id_type = source.schema["page_id"].dataType.simpleString()
     read = materialize(source.mapInArrow(
-        _read_pages, f"page_id {id_type}, url string, host string, lines array<string>, keys array<bigint>, parts array<array<int>>"
+        _read_pages, f"page_id {id_type}, url string, host string, layout bigint, lines array<string>, keys array<bigint>, parts array<array<int>>"
     ), "page-lines")
-    joined = read.join(_templates(read, template_share), F.col("host") == F.col("of_host"), "left")
-    return joined.select("page_id", "url", "lines", "keys", "parts", "template").mapInArrow(
+    templates = _templates(read, template_share)
+    of_host = templates.where("layout IS NULL").select(F.col("host").alias("of_host"), F.col("template").alias("host_template"))
+    of_layout = templates.where("layout IS NOT NULL").select(
+        F.col("host").alias("in_host"), F.col("layout").alias("of_layout"), F.col("template").alias("layout_template")
+    )
+    joined = read.join(of_host, F.col("host") == F.col("of_host"), "left").join(
+        of_layout, (F.col("host") == F.col("in_host")) & (F.col("layout") == F.col("of_layout")), "left"
+    )
+    none = F.array().cast("array<bigint>")
+    template = F.concat(F.coalesce("host_template", none), F.coalesce("layout_template", none)).alias("template")
+    return joined.select("page_id", "url", "lines", "keys", "parts", template).mapInArrow(
         _extract, f"page_id {id_type}, url string, text string"
     )
 
 
 def _read_pages(batches):
     for batch in batches:
-        lines, keys, parts = [], [], []
+        layouts, lines, keys, parts = [], [], [], []
         for html in batch.column("html"):
-            found, places, spans = page_lines(parse_page(html.as_py()))
+            root = parse_page(html.as_py())
+            found, places, spans = page_lines(root)
+            layouts.append(layout_key(root))
             lines.append(found)
             keys.append([line_key(p, t) for p, t in zip(places, found)])
             parts.append(spans)
         yield pa.RecordBatch.from_arrays([
-            batch.column("page_id"), batch.column("url"), batch.column("host"), pa.array(lines, pa.list_(pa.string())),
-            pa.array(keys, pa.list_(pa.int64())), pa.array(parts, pa.list_(pa.list_(pa.int32()))),
-        ], names=["page_id", "url", "host", "lines", "keys", "parts"])
+            batch.column("page_id"), batch.column("url"), batch.column("host"), pa.array(layouts, pa.int64()),
+            pa.array(lines, pa.list_(pa.string())), pa.array(keys, pa.list_(pa.int64())), pa.array(parts, pa.list_(pa.list_(pa.int32()))),
+        ], names=["page_id", "url", "host", "layout", "lines", "keys", "parts"])
 
 
 def _templates(read: DataFrame, share: float) -> DataFrame:
-    """(of_host, template): keys of the lines that so many of a host's different pages have."""
+    """(host, layout, template): keys of the lines that so many of its different pages have; layout is null for a whole host."""
     different = materialize(
-        read.where("host != '' AND size(keys) > 0").select("host", F.array_distinct("keys").alias("keys")).distinct(), "page-keys"
+        read.where("host != '' AND size(keys) > 0").select("host", "layout", F.array_distinct("keys").alias("keys")).distinct(),
+        "page-keys",
     )
+    whole_host = F.lit(None).cast("bigint")
+    grouped = different.select("host", F.explode(F.array("layout", whole_host)).alias("layout"), "keys")
+    count = F.count(F.lit(1))
     pages = materialize(
-        different.groupBy(F.col("host").alias("of_host")).agg(F.count(F.lit(1)).alias("pages")).where("pages > 1"), "host-pages"
+        grouped.groupBy(F.col("host").alias("of_host"), F.col("layout").alias("of_layout")).agg(count.alias("pages"))
+        .where("pages > 1"), "layout-pages"
     )
-    uses = different.select("host", F.explode("keys").alias("key")).groupBy("host", "key").agg(F.count(F.lit(1)).alias("uses"))
+    uses = grouped.select("host", "layout", F.explode("keys").alias("key")).groupBy("host", "layout", "key").agg(count.alias("uses"))
+    same = (F.col("host") == F.col("of_host")) & F.col("layout").eqNullSafe(F.col("of_layout"))
     return materialize(
-        uses.where("uses > 1").join(pages, F.col("host") == F.col("of_host")).where(F.col("uses") >= share * F.col("pages"))
-        .groupBy("of_host").agg(F.collect_list("key").alias("template")), "page-templates"
+        uses.where("uses > 1").join(pages, same).where(F.col("uses") >= share * F.col("pages"))
+        .groupBy("host", "layout").agg(F.collect_list("key").alias("template")), "page-templates"
     )
 
 

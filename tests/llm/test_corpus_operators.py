@@ -253,6 +253,20 @@ def test_page_text_in_frames_named_after_their_sidebar(spark):
         assert texts == [f"Title {i}\nThe story of number {i} goes on for a while" for i in range(3)]
 
 
+def test_template_lines_are_counted_over_all_pages(spark):
+    first = "<div><p>Welcome to the site</p><p>{1}</p><p>Text {0} of the first kind</p></div>"
+    second = "<section><p>Members only area</p><p>Text {0} of the second kind</p></section>"
+    pages = [first.format(i, "In short" if i % 2 else f"Lead {i}") for i in range(30)] + [second.format(i) for i in range(4)]
+    pages[7] = "<div><p>One odd page</p></div>"
+    texts = texts_of(spark, pages)
+    for i in range(30):
+        if i != 7:
+            assert texts[i] == f"{'In short' if i % 2 else f'Lead {i}'}\nText {i} of the first kind"
+    assert texts[7] == "One odd page" and texts[30:] == [f"Text {i} of the second kind" for i in range(4)]
+    few = texts_of(spark, [first.format(i, f"Lead {i}") for i in range(3)])
+    assert few == [f"Lead {i}\nText {i} of the first kind" for i in range(3)]
+
+
 def test_licences(spark):
     rows = [
         (1, "a/LICENSE", "Released under the MIT License."), (2, "a/b/c.py", "code"), (3, "a/b/d.py", None),
