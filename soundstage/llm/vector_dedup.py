@@ -4,9 +4,11 @@ In each pass every vector is named by the signs of its projections on random
 directions, joined to one number. Sorted by label and that number, vectors at a
 small angle tend to lie near each other, and each is compared with the ones
 close behind it. The passes together find a pair with the wanted probability;
-their number follows from the number of vectors. The groups they join are then
-compared within themselves, in blocks, so that every vector of a group gets all
-its links however many lie in one window.
+their number follows, for each label, from how many vectors there are and how
+often the signs of unlinked ones agree, so that crowded labels get more. Passes
+are added until they join no more groups. A label that fits in one window is
+compared as a whole. The groups are then compared within themselves, in blocks,
+so that every vector of a group gets all its links however many lie in one window.
 """
 
 import math
@@ -19,17 +21,30 @@ from soundstage.llm.components import connected_components
 from soundstage.session import materialize
 
 COSINE = 0.93
-WINDOW = 32
+WINDOW = 1000
 RECALL = 0.999
 SIGNS = 62
 # Vectors of a group that one task compares with each other.
 BLOCK = 1000
+# Vectors of a label, about, on which the agreement of signs is measured.
+MEASURED = 1000
 
 
-def passes_needed(vectors: int, cosine: float = COSINE, window: int = WINDOW, recall: float = RECALL) -> int:
-    """Passes that find a pair at just ``cosine`` with probability ``recall`` among so many vectors."""
-    same_sign = 1 - math.acos(cosine) / math.pi
-    together = same_sign ** max(0.0, math.log2(max(vectors, 1) / window) + 1)
+def passes_needed(rows: np.ndarray, vectors: int, cosine: float = COSINE, window: int = WINDOW, recall: float = RECALL) -> int:
+    """Passes that find a pair at just ``cosine`` with probability ``recall`` among so many vectors, of which ``rows`` are some.
+
+    A pair is found if its first signs agree, as many as it takes until few
+    enough other vectors share them; the most crowded of ``rows`` decides.
+    """
+    if vectors <= window or not len(rows):
+        return 1
+    near = np.clip(rows @ rows.T, -1, 1)
+    agree = np.where(near >= cosine, 0, 1 - np.arccos(near) / math.pi)
+    shared, signs = np.ones_like(agree), 0
+    while signs < SIGNS and shared.mean(axis=1).max() * vectors > window / 2:
+        shared *= agree
+        signs += 1
+    together = (1 - math.acos(cosine) / math.pi) ** signs
     return max(4, math.ceil(math.log(1 - recall) / math.log(1 - together))) if together < 1 else 4
 
 
@@ -41,18 +56,15 @@ def _unit(vectors: pd.Series) -> np.ndarray:
 def _links_in_windows(frame: pd.DataFrame, cosine: float, window: int) -> pd.DataFrame:
     """(a, b): every linked vector with the smallest-placed one that links reach in this sorted run."""
     rows, place = _unit(frame["vector"]), np.arange(len(frame))
-    pairs = []
-    for step in range(1, min(window, len(frame) - 1) + 1):
-        near = np.flatnonzero(np.einsum("ij,ij->i", rows[step:], rows[:-step]) >= cosine)
-        pairs.append(np.stack([near, near + step]))
-    a, b = np.hstack(pairs) if pairs else np.zeros((2, 0), np.int64)
-    while True:
-        low = np.minimum(place[a], place[b])
-        if (place[a] == low).all() and (place[b] == low).all():
-            break
-        np.minimum.at(place, a, low)
-        np.minimum.at(place, b, low)
-        place = place[place]
+    for start in range(0, len(rows), window):
+        a, b = np.nonzero(rows[start:start + window] @ rows[start:start + 2 * window].T >= cosine)
+        a, b = a[a < b] + start, b[a < b] + start
+        # Every place points to the first one of its group; groups that a link joins take the earlier one.
+        while (place[a] != place[b]).any():
+            first, second = place[a], place[b]
+            np.minimum.at(place, np.maximum(first, second), np.minimum(first, second))
+            while (place != place[place]).any():
+                place = place[place]
     moved = place != np.arange(len(frame))
     ids = frame["vec_id"].to_numpy()
     return pd.DataFrame({"a": ids[moved], "b": ids[place[moved]]})
@@ -83,23 +95,79 @@ def similar_vectors(vectors: DataFrame, cosine: float = COSINE, window: int = WI
         F.min("vec_id").alias("vec_id"), F.countDistinct("vec_id").alias("copies")
     ).select("vec_id", "copies", "kind.label", "kind.vector"), "distinct-vectors")
     distinct = same.count()
-    passes = passes_needed(distinct, cosine, window, recall)
+    id_type = every.schema["vec_id"].dataType.simpleString()
+    needed = _passes_of_labels(same, cosine, window, recall)
+    found = _links_in_passes(same, needed.withColumn("first", F.lit(0)), cosine, window, seed, id_type)
+    groups = materialize(connected_components(found), "vector-groups")
+    more = needed.where(F.col("vectors") > window)
+    while not more.isEmpty():
+        more = more.withColumn("first", F.col("after")).withColumn("after", F.col("after") + F.ceil(F.col("after") / 4).cast("int"))
+        joining = _links_in_passes(same, more, cosine, window, seed, id_type)
+        for end in ("a", "b"):
+            of_end = groups.select(F.col("id").alias(end), F.col("component").alias(f"{end}_in"))
+            joining = joining.join(of_end, end, "left").withColumn(f"{end}_in", F.coalesce(f"{end}_in", end))
+        joining = materialize(joining.where("a_in != b_in").select("a", "b"), "joining-links")
+        if joining.isEmpty():
+            break
+        found = found.unionByName(joining)
+        groups = materialize(connected_components(found), "vector-groups")
+    counts = _links_in_groups(same, groups, cosine, id_type, distinct // BLOCK + 1)
+    classes = same.join(groups.withColumnRenamed("id", "vec_id"), "vec_id", "left").join(counts, "vec_id", "left").select(
+        F.struct("label", "vector").alias("kind"), F.coalesce("component", "vec_id").alias("component"),
+        (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+    )
+    linked = usable.select("vec_id", kind.alias("kind")).join(classes, "kind").drop("kind").distinct()
+    component = F.coalesce("component", "vec_id")
+    return every.select("vec_id").join(linked, "vec_id", "left").select(
+        "vec_id", F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"), component.alias("component_id"),
+        F.coalesce(component == F.col("vec_id"), F.lit(True)).alias("kept"),
+    )
+
+
+def _passes_of_labels(same: DataFrame, cosine: float, window: int, recall: float) -> DataFrame:
+    """(of_label, length, vectors, after): the passes that each label and length of vectors needs."""
+    length = F.size("vector").alias("length")
+    sizes = materialize(same.groupBy(F.col("label").alias("of_label"), length).agg(F.count(F.lit(1)).alias("vectors")), "label-sizes")
+    large = sizes.where(F.col("vectors") > window)
+    some = same.join(large, (F.col("label") == F.col("of_label")) & (F.size("vector") == F.col("length"))).where(
+        F.pmod(F.xxhash64("vec_id"), F.col("vectors")) < MEASURED
+    )
+
+    def measure(frame: pd.DataFrame) -> pd.DataFrame:
+        out = frame[["of_label", "length"]].head(1)
+        return out.assign(after=passes_needed(_unit(frame["vector"]), int(frame["vectors"].iat[0]), cosine, window, recall))
+
+    label_type = same.schema["label"].dataType.simpleString()
+    measured = some.select("of_label", "length", "vectors", "vector").groupBy("of_label", "length").applyInPandas(
+        measure, f"of_label {label_type}, length int, after int"
+    )
+    return materialize(
+        sizes.join(measured, ["of_label", "length"], "left").withColumn("after", F.coalesce("after", F.lit(1))), "label-passes"
+    )
+
+
+def _links_in_passes(same: DataFrame, passes: DataFrame, cosine: float, window: int, seed: int, id_type: str) -> DataFrame:
+    """(a, b): links that join the vectors found near each other in the passes ``first`` to before ``after`` of their label."""
 
     @F.pandas_udf("array<bigint>")
-    def signs(column: pd.Series) -> pd.Series:
+    def signs(column: pd.Series, first: pd.Series, after: pd.Series) -> pd.Series:
         places = 1 << np.arange(SIGNS, dtype=np.int64)[::-1]
         keys = pd.Series(index=column.index, dtype=object)
-        for length, rows in column.groupby(column.map(len)):
-            directions = np.random.default_rng([seed, length]).normal(size=(length, passes * SIGNS))
-            for start in range(0, len(rows), BLOCK):
-                part = rows.iloc[start:start + BLOCK]
-                above = (np.stack(part) @ directions > 0).reshape(len(part), passes, SIGNS)
-                keys[part.index] = pd.Series(list(above @ places), index=part.index)
+        for (length, start, end), rows in column.groupby([column.map(len), first, after]):
+            turns = [np.random.default_rng([seed, length, turn]).normal(size=(length, SIGNS)) for turn in range(start, end)]
+            for at in range(0, len(rows), BLOCK):
+                part = rows.iloc[at:at + BLOCK]
+                vectors = np.stack(part)
+                found = np.stack([(vectors @ directions > 0) @ places for directions in turns], axis=1)
+                keys[part.index] = pd.Series(list(found), index=part.index)
         return keys
 
-    keyed = same.select("vec_id", "label", "vector", F.posexplode(signs("vector")).alias("turn", "key"))
+    # Vectors with equal keys stay in one task, so a label that fits in the window is compared as a whole.
+    key = F.when(F.col("vectors") <= window, F.array(F.lit(0).cast("bigint"))).otherwise(signs("vector", "first", "after"))
+    keyed = same.join(passes, (F.col("label") == F.col("of_label")) & (F.size("vector") == F.col("length"))).select(
+        "vec_id", "label", "vector", "first", F.posexplode(key).alias("turn", "key")
+    ).withColumn("turn", F.col("first") + F.col("turn")).drop("first")
     order = ["turn", "label", F.size("vector"), "key"]
-    id_type = every.schema["vec_id"].dataType.simpleString()
 
     def compare(frames):
         carried = None
@@ -110,22 +178,10 @@ def similar_vectors(vectors: DataFrame, cosine: float = COSINE, window: int = WI
                 yield _links_in_windows(run, cosine, window)
             carried = run.tail(window) if len(frame) else None
 
-    found = materialize(
+    return materialize(
         keyed.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(compare, f"a {id_type}, b {id_type}")
         .distinct(), "vector-links"
     )
-    groups = materialize(connected_components(found), "vector-groups")
-    counts = _links_in_groups(same, groups, cosine, id_type, distinct // BLOCK + 1)
-    classes = same.join(groups.withColumnRenamed("id", "vec_id"), "vec_id", "left").join(counts, "vec_id", "left").select(
-        F.struct("label", "vector").alias("kind"), F.coalesce("component", "vec_id").alias("component"),
-        (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-    )
-    linked = usable.select("vec_id", kind.alias("kind")).join(classes, "kind").drop("kind").distinct()
-    component = F.coalesce("component", "vec_id")
-    return every.select("vec_id").join(linked, "vec_id", "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"), component.alias("component_id"),
-        F.coalesce(component == F.col("vec_id"), F.lit(True)).alias("kept"),
-    )
 
 
 def _links_in_groups(same: DataFrame, groups: DataFrame, cosine: float, id_type: str, tasks: int) -> DataFrame:

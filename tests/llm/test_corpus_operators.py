@@ -166,6 +166,19 @@ def test_similar_vectors(spark):
     assert got == {i: (len(near), group[i], group[i] == i) for i, near in links.items()}
 
 
+def test_similar_vectors_in_a_crowd(spark):
+    """Pairs just above the cosine are found among vectors that all point much the same way."""
+    rng = np.random.default_rng(5)
+    own = rng.normal(size=(3000, 64)) / 8
+    own[100:200] = 0.7 * own[:100] + 0.51 ** 0.5 * own[100:200]
+    rows = 2 * np.eye(64)[0] + own
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    near = rows @ rows.T >= 0.93
+    table = spark.createDataFrame([(i, 1, v.tolist()) for i, v in enumerate(rows)], "vec_id int, label int, embedding array<double>")
+    got = {r.vec_id: r.n_links for r in vector_dedup.similar_vectors(table, window=100).collect()}
+    assert near.sum() > 3100 and got == {i: int(n) - 1 for i, n in enumerate(near.sum(axis=1))}
+
+
 def test_quality_is_learnt(spark, no_docs):
     rng = np.random.default_rng(2)
     rows = [(i, " ".join(w + "###" * (i % 2) for w in rng.choice(WORDS, rng.integers(20, 90))), i % 2) for i in range(600)]
