@@ -1,9 +1,10 @@
 """Licences of files: notices found by TF-IDF cosine with templates, and inheritance from directories.
 
-A passage is a line of a header that speaks of licensing, or the whole of a
-licence file. Passages and templates become sparse vectors of words weighted by
-how rare a word is among all passages of the corpus, each counted as often as
-it occurs. A passage states the licence whose template it is most like, if the
+A passage is a comment block, a paragraph or a line that speaks of licensing, or
+the whole of a licence file. The longest kind that is like a template decides, as
+single lines of a header can be alike in several licences. Passages and templates become sparse vectors of words weighted by
+how rare a word is among all passages of the corpus, and by
+the logarithm of how often it occurs. A passage states the licence whose template it is most like, if the
 cosine is high enough. A file without a notice of its own takes the licence of
 the nearest directory above it that has a licence file.
 
@@ -11,6 +12,8 @@ Everything is DataFrame operations. Each different passage is compared once,
 however many files repeat it.
 """
 
+from importlib.resources import files as package_files
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from soundstage.session import materialize
@@ -19,6 +22,10 @@ COSINE = 0.6
 #: A line speaks of licensing if it has one of these.
 SPEAKS = r"(?i)licen[cs]|creative commons|permission is hereby|redistribut|free software|public domain"
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)[^/]*$"
+#: Comment blocks: lines that begin with a comment mark, and texts between marks.
+COMMENTS = r"(?m)(?:^[ \t]*+(?:#|//|--|;|%|\*|dnl ).*+\n?+)++|(?s:/\*.*?\*/)|(?s:<!--.*?-->)|(?s:\"\"\".*?\"\"\")"
+#: Between paragraphs: lines that are blank or hold a comment mark only.
+BETWEEN = r"\n[ \t#/*;%-]*+(?=\n)"
 WORD = r"[a-z0-9]+(?:[.+-][a-z0-9]+)*"
 
 #: Standard notices by SPDX identifier.
@@ -45,16 +52,35 @@ TEMPLATES = [
     ("CC0-1.0", "Released into the public domain under CC0 1.0"),
 ]
 
+#: The header that the GNU licences give for source files, by licence: name of the work, licence and version.
+GNU_HEADER = (
+    "This {0} is free software; you can redistribute it and/or modify it under the terms of the GNU {1} as published by "
+    "the Free Software Foundation; either version {2} of the License, or (at your option) any later version.",
+    "This {0} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied "
+    "warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {1} for more details. You should have "
+    "received a copy of the GNU {1} along with this {0}",
+)
+GNU_LICENCES = [
+    ("GPL-1.0", "program", "General Public License", "1"), ("GPL-2.0", "program", "General Public License", "2"),
+    ("GPL-3.0", "program", "General Public License", "3"), ("LGPL-2.0", "library", "Library General Public License", "2"),
+    ("LGPL-2.1", "library", "Lesser General Public License", "2.1"), ("LGPL-3.0", "library", "Lesser General Public License", "3"),
+    ("AGPL-3.0", "program", "Affero General Public License", "3"),
+]
+
 
 def standard_templates(spark: SparkSession) -> DataFrame:
-    """(licence, notice) of the built-in notices."""
-    return spark.createDataFrame(TEMPLATES, "licence string, notice string")
+    """(licence, notice) of the built-in notices, headers and full licence texts."""
+    first, second = GNU_HEADER
+    headers = [(licence, text.format(*names)) for licence, *names in GNU_LICENCES for text in (first, f"{first} {second}")]
+    texts = [(file.name.removesuffix(".txt"), file.read_text("utf-8"))
+             for file in package_files("soundstage.llm").joinpath("licence_texts").iterdir() if file.name.endswith(".txt")]
+    return spark.createDataFrame(TEMPLATES + headers + sorted(texts), "licence string, notice string")
 
 
 def _term_counts(texts: DataFrame, key: str, text: str) -> DataFrame:
-    """(key, term, tf) of the words of each text."""
+    """(key, term, tf) of the words of each text; tf grows with the logarithm, so common words don't make long texts alike."""
     words = F.explode(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0)))
-    return texts.select(key, words.alias("term")).groupBy(key, "term").agg(F.count(F.lit(1)).alias("tf"))
+    return texts.select(key, words.alias("term")).groupBy(key, "term").agg((F.log(F.count(F.lit(1))) + 1).alias("tf"))
 
 
 def match_passages(passages: DataFrame, templates: DataFrame, cosine: float = COSINE) -> DataFrame:
@@ -97,7 +123,8 @@ def file_licences(files: DataFrame, templates: DataFrame = None, cosine: float =
 
     ``origin`` is 'notice' for a licence stated in the file, 'directory' for one
     taken from ``licence_dir``, and null, with a null licence, for none. Of several
-    notices the one most like its template counts; ties go to the later licence
+    notices a whole file counts before a comment block, that before a paragraph and
+    that before a line, then the one most like its template; ties go to the later licence
     name. Null and empty texts state nothing; a null path is a file in the
     topmost directory. Rows that repeat an id share their result. ``templates``
     (licence, notice) is a short list, by default the standard notices. Other
@@ -105,21 +132,29 @@ def file_licences(files: DataFrame, templates: DataFrame = None, cosine: float =
     """
     templates = standard_templates(files.sparkSession) if templates is None else templates
     path = F.coalesce(F.col(path_col), F.lit(""))
-    lines = F.filter(F.split(text_col, "\n"), lambda line: line.rlike(SPEAKS))
+
+    def speaking(texts, extent):
+        return F.transform(F.filter(texts, lambda t: t.rlike(SPEAKS)), lambda t: F.struct(F.lit(extent).alias("extent"), t.alias("passage")))
+
+    parts = F.concat(
+        speaking(F.split(text_col, "\n"), 0), speaking(F.split(text_col, BETWEEN), 1),
+        speaking(F.regexp_extract_all(text_col, F.lit(COMMENTS), F.lit(0)), 2),
+    )
+    whole = F.array(F.struct(F.lit(3).alias("extent"), F.col(text_col).alias("passage")))
     found = files.select(
         F.col(id_col).alias("doc_id"), path.alias("path"),
-        F.when(path.rlike(LICENCE_FILE), F.array_union(F.array(text_col), lines)).when(F.col(text_col).rlike(SPEAKS), lines)
+        F.when(path.rlike(LICENCE_FILE), F.concat(whole, parts)).when(F.col(text_col).rlike(SPEAKS), parts)
         .alias("passages"),
     )
     found = materialize(found.withColumn("dir", _parent(F.col("path"))), "licence-passages")
-    stated = found.select("doc_id", "path", "dir", F.explode("passages").alias("passage")).withColumn(
+    stated = found.select("doc_id", "path", "dir", F.inline("passages")).withColumn(
         "passage_id", F.xxhash64("passage")
     )
     different = materialize(
         stated.groupBy("passage_id").agg(F.first("passage").alias("passage"), F.count(F.lit(1)).alias("times")), "passages"
     )
     known = materialize(match_passages(different, templates, cosine), "known-passages")
-    best = F.max(F.struct("cosine", "licence")).alias("own")
+    best = F.max(F.struct("extent", "cosine", "licence")).alias("own")
     own = materialize(stated.join(known, "passage_id").groupBy("doc_id", "path", "dir").agg(best), "stated-licences")
 
     # Every directory looks for licence files in itself and in each directory above it.

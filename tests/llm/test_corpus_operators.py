@@ -295,3 +295,26 @@ def test_licences(spark):
         8: ("MIT", "directory", "a"),
     }
     assert licence_scan.file_licences(files.limit(0)).count() == 0
+
+
+def test_licences_of_whole_headers(spark):
+    """Headers that share lines with those of other licences, wrapped as in source files."""
+    gnu = """ * This {0} is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU {1}
+ * as published by the Free Software Foundation; either version {2}
+ * of the License, or (at your option) any later version.
+ *
+ * This {0} is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+ * GNU {1} for more details.
+"""
+    full = dict(licence_scan.standard_templates(spark).where("length(notice) > 1000").collect())
+    headers = {name: "/*\n" + gnu.format(*words) + " */\nint x;\n" for name, *words in licence_scan.GNU_LICENCES}
+    headers["BSD-2-Clause"] = "\n".join(f"# {line}".rstrip() for line in full["BSD-2-Clause"].split("\n")) + "\nx = 1\n"
+    rows = [(name, f"src/{name}.c", text) for name, text in headers.items()]
+    rows += [(name, f"{name}/COPYING", text) for name, text in full.items()]
+    files = spark.createDataFrame(rows, "doc_id string, path string, text string")
+    for r in licence_scan.file_licences(files).collect():
+        assert (r.licence, r.origin) == (r.doc_id, "notice")
+    assert len(full) == 16
