@@ -90,6 +90,7 @@ def collaboration_rank(track_artists: DataFrame, damping: float = DAMPING, tol:
     Iterates score(v) = (1 - d)/N + d * sum_u score(u) * w(u, v) / W(u) until
     the largest change of a score relative to itself falls below ``tol``; the
     remaining error is then at most about tol * d / (1 - d) relative.
+    Raises if ``max_rounds`` do not suffice.
     """
     edges = _both_directions(collaboration_pairs(track_artists), weight=True)
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("_out_total"))
@@ -125,6 +126,8 @@ def collaboration_rank(track_artists: DataFrame, damping: float = DAMPING, tol:
         scores = new_scores
         if change is not None and change < tol:
             break
+    else:
+        raise RuntimeError(f"scores did not converge in {max_rounds} rounds")
     total = scores.agg(F.sum("score")).collect()[0][0]
     normalised = scores.select(F.col("v").alias("ArtistId"), (F.col("score") / F.lit(total)).alias("score"))
     # rank: 1 + the number of higher scores; equal scores share the smallest position.

@@ -135,6 +135,11 @@ def test_rank_matches_linear_solve(spark):
     assert sum(got.values()) == pytest.approx(1.0)
 
 
+def test_rank_that_does_not_converge_is_an_error(spark):
+    with pytest.raises(RuntimeError, match="did not converge"):
+        graph.collaboration_rank(_credits(spark), tol=1e-12, max_rounds=5)
+
+
 # --- approximate summaries ---------------------------------------------------------------
 
 @pytest.mark.parametrize("n", [1, 37, 999, 20000])
