@@ -5,7 +5,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from soundstage.llm import (
-    exact_dedup, ngram_join, packing, page_text, quality, sharding, source_mixing, token_counts, vector_dedup,
+    byte_pairs, exact_dedup, ngram_join, packing, page_text, quality, sharding, source_mixing, token_counts, vector_dedup,
+    whitening,
 )
 
 CONTEXT_TOKENS = 2048
@@ -74,3 +75,22 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_text.page_texts(_read(spark, data_dir, "pages")).withColumn(
         "n_chars", F.char_length("text").cast("bigint")
     )
+
+
+def encoded_and_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token ids of every whole document and the text that they give back, as digests."""
+    vocabulary = _tokenizer("byte_bpe_50k.json")
+    encoded = byte_pairs.encode_texts(_read(spark, data_dir, "documents"), vocabulary)
+    return byte_pairs.decode_ids(encoded, vocabulary).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
+    )
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the four leading components, one row per component."""
+    whitened = whitening.whiten(_read(spark, data_dir, "embeddings"))
+    return whitened.select("*", F.posexplode("whitened").alias("place", "along")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n",
+        F.col("deviation").try_cast("bigint").alias("deviation"),  # null beyond 64 bits
+        F.col("along").alias("whitened"), F.get("explained", "place").alias("explained"), "identity_error",
+    )
