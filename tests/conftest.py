@@ -23,11 +23,10 @@ def data_dir(name: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     conf = {"spark.driver.memory": "6g"}
-    scratch = tempfile.mkdtemp(prefix="soundstage-tests-")
     session = build_session("local[4]", app_name="soundstage-tests", shuffle_partitions=4, conf=conf)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="soundstage-tests-"))
     yield session
     session.stop()
 
