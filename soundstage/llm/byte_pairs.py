@@ -15,7 +15,6 @@ that a later one makes; ``Vocabulary`` checks that.
 
 import json
 from functools import lru_cache
-from heapq import heapify, heappop, heappush
 from itertools import islice
 
 import numpy as np
@@ -31,10 +30,8 @@ from soundstage.llm.token_counts import byte_letters
 CHARS_AT_ONCE = 4_000_000
 # Words taken from a long text at a time.
 WORDS_AT_ONCE = 500_000
-# Bytes of words whose ids a task remembers before it starts afresh.
-REMEMBERED_BYTES = 32_000_000
-
-_SHIFT = 32
+# Bytes of words whose ids stay known; ids of words met later are forgotten after use.
+REMEMBERED_BYTES = 8_000_000
 
 
 class Vocabulary:
@@ -59,7 +56,8 @@ class Vocabulary:
         # By rank: the pair and what it becomes.
         self.merges = [(ids[a], ids[b], ids[a + b]) for a, b in pairs]
         self.splitter = Splitter(Tokenizer.from_file(path).pre_tokenizer)
-        self.rank = {a << _SHIFT | b: rank for rank, (a, b, _) in enumerate(self.merges)}
+        self.width = len(self.token).bit_length()
+        self.rank = {a << self.width | b: rank for rank, (a, b, _) in enumerate(self.merges)}
         made = {new: rank for rank, (_, _, new) in enumerate(self.merges)}
         if len(made) < len(self.merges) or any(
             max(made.get(a, -1), made.get(b, -1)) >= rank for rank, (a, b, _) in enumerate(self.merges)
@@ -75,42 +73,42 @@ class Vocabulary:
         places = self._pair_index(start)
         symbol, after = start.tolist(), list(range(1, len(start) + 1))
         before = list(range(-1, len(start) - 1))
-        active = list(places)
-        heapify(active)
-        rank_of = self.rank.get
-        while active:
-            rank = heappop(active)
-            a, b, new = self.merges[rank]
-            found = places.pop(rank)
+        rank_of, width = self.rank.get, self.width
+        for rank, (a, b, new) in enumerate(self.merges):
+            found = places[rank]
+            if not found:
+                continue
+            places[rank] = None
             for i in sorted(found) if a == b else found:
                 j = after[i]
                 if symbol[i] != a or symbol[j] != b:
                     continue  # an earlier merge took one of them
-                symbol[i], symbol[j] = new, -2
+                symbol[i], symbol[j] = new, -1
                 k = after[i] = after[j]
                 before[k] = i
                 left = before[i]
-                for at, pair in ((left, symbol[left] << _SHIFT | new), (i, new << _SHIFT | symbol[k])):
-                    next_rank = rank_of(pair)
-                    if next_rank is not None:
-                        if next_rank in places:
-                            places[next_rank].append(at)
-                        else:
-                            places[next_rank] = [at]
-                            heappush(active, next_rank)
+                pair = rank_of(symbol[left] << width | new)
+                if pair is not None:
+                    places[pair].append(left)
+                pair = rank_of(new << width | symbol[k])
+                if pair is not None:
+                    places[pair].append(i)
         merged = np.array(symbol, np.int64)
         sizes = np.diff(np.cumsum(merged >= 0)[ends], prepend=0)
         raw, cuts = merged[merged >= 0].astype("<u4").tobytes(), np.concatenate([[0], np.cumsum(sizes) * 4]).tolist()
         return [raw[x:y] for x, y in zip(cuts, cuts[1:])]
 
-    def _pair_index(self, symbols: np.ndarray) -> dict[int, list[int]]:
-        """Rank of each pair of neighbours that can merge -> its places, ascending."""
-        pairs = symbols[:-1] << _SHIFT | symbols[1:]
+    def _pair_index(self, symbols: np.ndarray) -> list[list[int]]:
+        """By rank: the places of each pair of neighbours that can merge, ascending."""
+        pairs = symbols[:-1] << self.width | symbols[1:]
         pairs[(symbols[:-1] < 0) | (symbols[1:] < 0)] = -1
         order = np.argsort(pairs, kind="stable")
         kinds, starts = np.unique(pairs[order], return_index=True)
-        groups = zip(kinds.tolist(), np.split(order, starts[1:]))
-        return {self.rank[pair]: at.tolist() for pair, at in groups if pair in self.rank}
+        places = [[] for _ in self.merges]
+        for pair, at in zip(kinds.tolist(), np.split(order, starts[1:])):
+            if pair in self.rank:
+                places[self.rank[pair]] = at.tolist()
+        return places
 
 
 class Splitter:
@@ -152,8 +150,14 @@ class Encoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers; special tokens written in a text count as such."""
         split = [list(self._parts(text)) for text in texts]
-        self._learn(words for parts in split for part in parts for words in _blocks(part))
-        return [b"".join(map(self._ids, parts)) for parts in split]
+        new = self._learn(words for parts in split for part in parts for words in _blocks(part))
+        encoded = [b"".join(map(self._ids, parts)) for parts in split]
+        if self.size > REMEMBERED_BYTES:
+            for word in new:
+                del self.known[word]
+        else:
+            self.size += sum(map(len, new))
+        return encoded
 
     def _parts(self, text: str):
         """The words of a text, in lists, and the ids of special tokens between them."""
@@ -165,17 +169,15 @@ class Encoder:
                 pattern = self.vocabulary.splitter.pattern(part)
                 yield pattern.findall(part) if len(part) < CHARS_AT_ONCE else _Long(pattern, part)
 
-    def _learn(self, blocks) -> None:
-        if self.size > REMEMBERED_BYTES:
-            self.known, self.size = {}, 0
+    def _learn(self, blocks) -> list[str]:
+        """Make the ids of all words known; returns the new words."""
         new: set[str] = set()
         for words in blocks:
             new.update(w for w in set(words) if w not in self.known)
-        if new:
-            order = list(new)
-            raw = [w.encode("utf-8", "replace") for w in order]
-            self.known.update(zip(order, self.vocabulary.encode_words(raw)))
-            self.size += sum(map(len, raw))
+        order = list(new)
+        if order:
+            self.known.update(zip(order, self.vocabulary.encode_words([w.encode("utf-8", "replace") for w in order])))
+        return order
 
     def _ids(self, part) -> bytes:
         if isinstance(part, bytes):
@@ -200,9 +202,10 @@ def _blocks(part):
     return [] if isinstance(part, bytes) else [part] if isinstance(part, list) else part.blocks()
 
 
-@lru_cache(2)
-def _vocabulary(path: str) -> Vocabulary:
-    return Vocabulary(path)
+@lru_cache(1)
+def _encoder(path: str) -> Encoder:
+    """One encoder for all tasks that a Python worker runs."""
+    return Encoder(Vocabulary(path))
 
 
 def _in_parts(column, most: int = CHARS_AT_ONCE):
@@ -229,7 +232,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
     source = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
     def encode(batches):
-        encoder = Encoder(_vocabulary(tokenizer_path))
+        encoder = _encoder(tokenizer_path)
         for batch in batches:
             done = 0
             for texts in _in_parts(batch.column("text")):
@@ -254,7 +257,7 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     source = encoded.select("doc_id", "n_tokens", F.coalesce("ids", F.lit(b"")).alias("ids"))
 
     def decode(batches):
-        token = _vocabulary(tokenizer_path).token
+        token = _encoder(tokenizer_path).vocabulary.token
         for batch in batches:
             done = 0
             for part in _in_parts(batch.column("ids")):
