@@ -1,6 +1,7 @@
 """Spark session settings and the shared folder for lineage cuts and job output."""
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -65,11 +66,27 @@ def materialize(df, name: str):
     """
     spark = df.sparkSession
     path = work_path(spark, name)
-    df.write.mode("overwrite").parquet(path)
+    with shuffles_dropped(spark):
+        df.write.mode("overwrite").parquet(path)
     _delete_at_exit(spark, path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def shuffles_dropped(spark: SparkSession):
+    """Delete the shuffle files of each query that ends within the block, instead of when their plan is forgotten.
+
+    A job of many written steps then needs disk for one step's shuffles at a time.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _delete_at_exit(spark: SparkSession, path: str) -> None:
     """Have the file system delete a folder that this run made when the application ends."""
     jvm = spark.sparkContext._jvm
