@@ -27,11 +27,11 @@ from soundstage.llm.packing import SPLIT
 from soundstage.llm.token_counts import byte_letters
 
 # Characters whose words a task encodes together, beyond one whole text.
-CHARS_AT_ONCE = 4_000_000
+CHARS_AT_ONCE = 2_000_000
 # Words taken from a long text at a time.
 WORDS_AT_ONCE = 500_000
 # Bytes of words whose ids stay known; ids of words met later are forgotten after use.
-REMEMBERED_BYTES = 8_000_000
+REMEMBERED_BYTES = 5_000_000
 
 
 class Vocabulary:

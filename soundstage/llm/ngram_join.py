@@ -14,7 +14,7 @@ its Hamming distance never exceeds the number of differing members.
 
 Sets that are equal are joined once, by their first document. Large groups of
 near-copies are first linked through hubs: every block names one member, each
-document links to the nearest of the members named by its blocks, and this is
+document links to the member that most of its blocks name, and this is
 repeated with other members between the groups that form. Then only documents
 that are still in different groups are paired.
 """
@@ -37,6 +37,8 @@ BAND_GROWTH = 1.5
 SKETCH_LONGS = 16
 # Times that documents are linked to one member of each of their blocks before the rest are paired.
 HUB_TURNS = 2
+# Passes in which the remaining blocks are paired: the disk holds one pass's documents with their sketches at a time.
+PASSES = 4
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -181,8 +183,12 @@ def near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, id_
         hubs = apart.groupBy("key").agg(F.min(F.struct(F.xxhash64("doc_id", F.lit(turn)), "doc_id", "g")).alias("h"))
         to_hubs = apart.join(hubs, "key").where("g != h.g").select("doc_id", F.col("h.doc_id").alias("hub"))
         groups = merge_components(groups, _verified(_nearest_hubs(to_hubs, known, percent), texts, words, percent))
-    rest = _pairs_apart(_blocks_apart(apart, groups), known, percent)
-    groups = merge_components(groups, _verified(rest, texts, words, percent))
+    apart = _blocks_apart(apart, groups)
+    rest = [
+        materialize(_pairs_apart(apart.where(F.pmod("key", F.lit(PASSES)) == i), known, percent), "pairs-apart")
+        for i in range(PASSES)
+    ]
+    groups = merge_components(groups, _verified(reduce(DataFrame.union, rest).distinct(), texts, words, percent))
 
     classes = first.join(groups.withColumnRenamed("id", "first_id"), "first_id", "left").select(
         "set_id", F.coalesce("component", "first_id").alias("component")
@@ -209,14 +215,14 @@ def _near_enough(percent: int, n: str, bits: str, other_n: str, other_bits: str)
 
 
 def _nearest_hubs(to_hubs: DataFrame, known: DataFrame, percent: int) -> DataFrame:
-    """(a, b): each document with the one of its hubs whose sketch is nearest, if near enough."""
+    """(a, b): each document with the hub that it shares most blocks with, if their sketches are near enough."""
     hubs = known.select(F.col("doc_id").alias("hub"), F.col("n").alias("hub_n"), F.col("bits").alias("hub_bits"))
-    share = _differing("bits", "hub_bits") / (F.col("n") + F.col("hub_n"))
-    return to_hubs.where("doc_id != hub").select("doc_id", "hub").distinct().join(known, "doc_id").join(
-        hubs, "hub"
-    ).where(_near_enough(percent, "n", "bits", "hub_n", "hub_bits")).groupBy("doc_id").agg(
-        F.min(F.struct(share.alias("share"), "hub")).alias("best")
-    ).select(F.col("best.hub").alias("a"), F.col("doc_id").alias("b"))
+    most = to_hubs.where("doc_id != hub").groupBy("doc_id", "hub").agg(F.count(F.lit(1)).alias("blocks")).groupBy(
+        "doc_id"
+    ).agg(F.max_by("hub", F.struct("blocks", "hub")).alias("hub"))
+    return most.join(known, "doc_id").join(hubs, "hub").where(
+        _near_enough(percent, "n", "bits", "hub_n", "hub_bits")
+    ).select(F.col("hub").alias("a"), F.col("doc_id").alias("b"))
 
 
 def _blocks_apart(blocks: DataFrame, groups: DataFrame) -> DataFrame:
