@@ -37,7 +37,8 @@ BAND_GROWTH = 1.5
 SKETCH_LONGS = 16
 # Times that documents are linked to one member of each of their blocks before the rest are paired.
 HUB_TURNS = 2
-# Passes in which the remaining blocks are paired: the disk holds one pass's documents with their sketches at a time.
+# Passes in which the remaining documents are paired, and in which the pairs' texts are compared: the disk holds one
+# pass's sketches or texts at a time.
 PASSES = 4
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -188,7 +189,12 @@ def near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, id_
         materialize(_pairs_apart(apart.where(F.pmod("key", F.lit(PASSES)) == i), known, percent), "pairs-apart")
         for i in range(PASSES)
     ]
-    groups = merge_components(groups, _verified(reduce(DataFrame.union, rest).distinct(), texts, words, percent))
+    rest = materialize(reduce(DataFrame.union, rest).distinct(), "pairs-apart")
+    linked = [
+        materialize(_verified(rest.where(F.pmod(F.xxhash64("a"), F.lit(PASSES)) == i), texts, words, percent), "linked")
+        for i in range(PASSES)
+    ]
+    groups = merge_components(groups, reduce(DataFrame.union, linked))
 
     classes = first.join(groups.withColumnRenamed("id", "first_id"), "first_id", "left").select(
         "set_id", F.coalesce("component", "first_id").alias("component")
