@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
 from soundstage.llm.components import merge_components, tree_roots
-from soundstage.session import materialize
+from soundstage.session import materialize, scratch_tables
 
 WORDS = 5
 PERCENT = 80
@@ -39,7 +39,7 @@ SKETCH_LONGS = 16
 HUB_TURNS = 2
 # Passes in which the remaining documents are paired, and in which the pairs' texts are compared: the disk holds one
 # pass's sketches or texts at a time.
-PASSES = 4
+PASSES, TEXT_PASSES = 4, 2
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -127,11 +127,11 @@ def _sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.mapInArrow(sketch, f"doc_id {kind}, n bigint, set_id binary, keys array<bigint>, bits array<bigint>")
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The (a, b) of ``pairs`` whose whole texts are similar enough."""
+def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int, part: str = "true") -> DataFrame:
+    """The (a, b) of ``pairs`` whose whole texts are similar enough; ``part`` may choose some by ``a``."""
     kind = docs.schema["doc_id"].dataType.simpleString()
-    texts = pairs.join(docs.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b").join(
-        docs.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a"
+    texts = pairs.where(part).join(docs.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b").join(
+        docs.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")).where(part), "a"
     ).select("a", "b", "text_a", "text_b")
 
     def compare(batches):
@@ -159,6 +159,11 @@ def near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, id_
     Other columns are not read.
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    with scratch_tables():
+        return materialize(_near_copies(docs, words, percent), "near-copies", keep=True)
+
+
+def _near_copies(docs: DataFrame, words: int, percent: int) -> DataFrame:
     sketches = materialize(_sketches(docs, words, percent), "sketches")
     sets = sketches.where((F.col("n") > 0) & F.col("doc_id").isNotNull())
     first = materialize(sets.groupBy("set_id").agg(F.min("doc_id").alias("first_id")), "equal-sets")
@@ -191,8 +196,8 @@ def near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, id_
     ]
     rest = materialize(reduce(DataFrame.union, rest).distinct(), "pairs-apart")
     linked = [
-        materialize(_verified(rest.where(F.pmod(F.xxhash64("a"), F.lit(PASSES)) == i), texts, words, percent), "linked")
-        for i in range(PASSES)
+        materialize(_verified(rest, texts, words, percent, f"pmod(xxhash64(a), {TEXT_PASSES}) = {i}"), "linked")
+        for i in range(TEXT_PASSES)
     ]
     groups = merge_components(groups, reduce(DataFrame.union, linked))
 
