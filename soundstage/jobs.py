@@ -9,16 +9,19 @@ reads them instead of re-parsing), and jobs whose purpose is to write
 read back from what they wrote. Everything else is a lazy DataFrame.
 """
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from soundstage.operators import credits, staging, validation
 from soundstage.operators.projection import project_artists, project_tracks
-from soundstage.plans import analytics, approx, graph, merge, model, reports
-from soundstage.plans.catalog import build_catalog
+from soundstage.plans import analytics, approx, changes, graph, merge, merged_catalog, model, recordings, reports, similar
+from soundstage.plans.catalog import build_catalog, load_counts as counts_of_load
 from soundstage.plans.ingest import ingest_catalog as run_ingest
 from soundstage.session import materialize, spread, work_path
 from soundstage.sinks.tables import TABLE_NAMES, publish_views as publish
 from soundstage.sinks.tables import refresh_tables as write_tables, table_counts, view_counts
+from soundstage.sinks.versions import VersionedTables, version_counts
 from soundstage.sources.records import read_artist_rows, read_csv_files, read_track_rows, table_path
 from soundstage.streaming import jobs as streams
 
@@ -175,8 +178,10 @@ def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loader's three counts."""
-    return catalog_of(spark, data_dir).load_counts()
+    """The loader's three counts, from the few columns that decide them."""
+    staged = stage_tracks(spark, data_dir)
+    credited = credits.distinct_track_artists(staged)
+    return counts_of_load(staged, credited, credits.semi_join_artists(stage_artists(spark, data_dir), credited))
 
 
 # --- reports -----------------------------------------------------------------
@@ -349,6 +354,63 @@ def upsert_artists_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.upsert(spark, None, read_artist_rows(spark, data_dir), "artists", work_path(spark, "current-artists"))
 
 
+# Deliveries up to here form the first of two loads, where a job shows what the later ones change.
+CUTOFF = datetime.datetime(2026, 7, 1)
+
+
+def _merged_catalog(spark: SparkSession, data_dir: str, cutoff: datetime.datetime = CUTOFF) -> dict:
+    """The catalogue tables after merging what landed before ``cutoff`` and then the rest."""
+    root = work_path(spark, "merged-catalog")
+    early = F.col("landed_at") < F.lit(cutoff).cast("timestamp_ntz")
+    tracks, artists = _raw_tracks(spark, data_dir), _raw_artists(spark, data_dir)
+    for batch in (early, ~early):
+        merged_catalog.merge_batch(spark, root, tracks.where(batch), artists.where(batch))
+    store = VersionedTables(spark, root)
+    current = store.tables()
+    return {name: store.read(name, tables=current) for name in TABLE_NAMES}
+
+
+def merge_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the landed records into the catalogue in two batches; follower totals of the result."""
+    tables = _merged_catalog(spark, data_dir)
+    return reports.track_follower_totals(tables["Tracks"], tables["TrackArtists"], tables["Artists"])
+
+
+def repeated_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current tracks listed under several ids with one title and the same artists."""
+    latest = staging.stage_tracks_checked(merge.merge_state(None, _raw_tracks(spark, data_dir), "id")).where("size(reasons) = 0")
+    return recordings.repeated_recordings(project_tracks(latest), credits.bridge_track_artists(latest))
+
+
+def similar_tracks(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k current tracks that sound most like each current track."""
+    return similar.similar_tracks(merge.current_tracks(merge.track_candidates(_raw_tracks(spark, data_dir))), k)
+
+
+def publish_catalog_versions(spark: SparkSession, data_dir: str, cutoff: datetime.datetime = CUTOFF) -> DataFrame:
+    """Load the catalogue twice into one target, each load a whole new version; rows per version and table."""
+    store = VersionedTables(spark, work_path(spark, "catalog-versions"))
+    tracks, artists = _raw_tracks(spark, data_dir), _raw_artists(spark, data_dir)
+    early = F.col("landed_at") < F.lit(cutoff).cast("timestamp_ntz")
+    for batch in (early, F.lit(True)):
+        store.publish(build_catalog(tracks.where(batch), artists.where(batch), cut=materialize).tables())
+    return version_counts(store, TABLE_NAMES)
+
+
+def follower_total_changes(spark: SparkSession, data_dir: str, cutoff: datetime.datetime = CUTOFF) -> DataFrame:
+    """Follower totals that appeared or changed through what landed from ``cutoff`` on."""
+    return changes.follower_total_changes(
+        spark, read_track_rows(spark, data_dir), read_artist_rows(spark, data_dir), work_path(spark, "reloaded"), cutoff
+    )
+
+
+def followers_at_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid track record with its artists' followers as known when it landed."""
+    tracks = _raw_tracks(spark, data_dir).dropDuplicates(["file_name", "line_no"])
+    staged = staging.keep_staged(staging.parse_tracks(tracks, keep=["landed_at"])).where("size(reasons) = 0")
+    return reports.followers_at_landing(staged, staging.artist_versions(_raw_artists(spark, data_dir)))
+
+
 # --- streams ----------------------------------------------------------------------
 
 def _run_track_stream(spark: SparkSession, data_dir: str) -> str:

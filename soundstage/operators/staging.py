@@ -210,6 +210,15 @@ def with_artist_reasons(staged: DataFrame) -> DataFrame:
     )
 
 
+def artist_versions(raw: DataFrame) -> DataFrame:
+    """Every landed artist record with the Followers that it would be stored with, null if it is invalid."""
+    checked = with_artist_reasons(stage_artists_checked(raw, keep=["landed_at"]))
+    return checked.select(
+        F.col("id").alias("ArtistId"), "landed_at", "file_name", "line_no",
+        F.when(F.size("reasons") == 0, F.col("followers")).alias("Followers"),
+    )
+
+
 # --- single-concern operators over raw records -------------------------------
 
 def coerce_integers(raw_tracks: DataFrame, raw_artists: DataFrame) -> DataFrame:

@@ -583,8 +583,8 @@ _LATEST = """latest_{t} AS (
 ), """
 
 
-def _over_latest(table: str, tag: str) -> str:
-    ctes = CATALOG_CTES.replace("WITH parsed_t0 AS (", "WITH " + _LATEST.format(t=tag, table=table) + "parsed_t0 AS (", 1)
+def _over_latest(table: str, tag: str, ctes: str = CATALOG_CTES) -> str:
+    ctes = ctes.replace("WITH parsed_t0 AS (", "WITH " + _LATEST.format(t=tag, table=table) + "parsed_t0 AS (", 1)
     return ctes.replace(f"FROM {table} r", f"FROM latest_{tag} r")
 
 
@@ -615,8 +615,15 @@ _VIEW_BODY = {
         "ORDER BY ReleaseYear DESC NULLS FIRST", ""),
 }
 
+
+def _alone(body: str) -> str:
+    """A query body as a statement of its own: its first table expression needs WITH instead of a comma."""
+    body = body.strip()
+    return "WITH" + body[1:] if body.startswith(",") else body
+
+
 VIEW_COUNTS_SQL = CATALOG_CTES + "\nUNION ALL\n".join(
-    f"SELECT '{name}' AS view_name, (SELECT count(*) FROM ({body})) AS row_count"
+    f"SELECT '{name}' AS view_name, (SELECT count(*) FROM ({_alone(body)})) AS row_count"
     for name, body in _VIEW_BODY.items()
 )
 
@@ -644,3 +651,48 @@ TOP_CREDITED_ARTISTS_SQL = CATALOG_CTES + """
 SELECT ArtistId, count(*) AS credits FROM track_artists WHERE ArtistId <> ''
 GROUP BY ArtistId ORDER BY credits DESC, ArtistId LIMIT 20
 """
+
+# The catalogue of the latest record of every id, as merging all landed records leaves it.
+MERGED_CTES = _over_latest("track_rows", "t").replace(
+    "WITH latest_t AS", "WITH " + _LATEST.format(t="a", table="artist_rows") + "latest_t AS", 1
+).replace("FROM artist_rows r", "FROM latest_a r")
+
+MERGED_FOLLOWER_TOTALS_SQL = MERGED_CTES + TRACK_FOLLOWER_TOTALS_SQL[len(CATALOG_CTES):]
+
+REPEATED_RECORDINGS_SQL = MERGED_CTES + r"""
+, artist_sets AS (
+  SELECT TrackId, list_sort(list_distinct(list(ArtistId))) AS ids FROM track_artists WHERE ArtistId <> '' GROUP BY TrackId
+),
+titled AS (
+  SELECT TrackId, ids,
+    trim(regexp_replace(lower(TrackName), '[\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+', ' ', 'g')) AS title
+  FROM tracks JOIN artist_sets USING (TrackId)
+)
+SELECT TrackId, min(TrackId) OVER same AS group_id, count(*) OVER same AS tracks FROM titled WHERE title <> ''
+WINDOW same AS (PARTITION BY title, ids) QUALIFY count(*) OVER same > 1
+"""
+
+FOLLOWERS_AT_LANDING_SQL = CATALOG_CTES + f"""
+, landings AS (SELECT DISTINCT file_name, line_no, landed_at FROM track_rows),
+credits AS (
+  SELECT file_name, line_no, id, landed_at, pos, {_trim('v')} AS ArtistId FROM (
+    SELECT file_name, line_no, id, landed_at, unnest(id_artists) AS v, generate_subscripts(id_artists, 1) AS pos
+    FROM (SELECT DISTINCT file_name, line_no, id, id_artists FROM staged_t WHERE len(reasons) = 0)
+    JOIN landings USING (file_name, line_no)
+  )
+),
+versions AS (
+  SELECT DISTINCT id AS ArtistId, l.landed_at, file_name, line_no,
+    CASE WHEN len(reasons) = 0 THEN CAST(followers AS BIGINT) END AS Followers
+  FROM (SELECT *, {_reasons(_ARTIST_RULES)} AS reasons FROM staged_a)
+  JOIN (SELECT DISTINCT file_name, line_no, landed_at FROM artist_rows) l USING (file_name, line_no)
+),
+known AS (
+  SELECT c.*, v.Followers FROM credits c LEFT JOIN versions v ON c.ArtistId = v.ArtistId AND v.landed_at <= c.landed_at
+  QUALIFY row_number() OVER (
+    PARTITION BY c.file_name, c.line_no, c.pos ORDER BY v.landed_at DESC NULLS LAST, v.file_name DESC, v.line_no DESC
+  ) = 1
+)
+SELECT file_name, line_no, id AS TrackId, landed_at, CAST(coalesce(sum(Followers), 0) AS BIGINT) AS Followers
+FROM known GROUP BY ALL
+"""

@@ -13,6 +13,8 @@ written to keep row counts and shuffles down at scale:
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from soundstage.functions.parsing import edge_trim
+from soundstage.operators.asof import asof_join
 from soundstage.operators.numbering import ordered_row_number
 from soundstage.operators.skew import hot_keys, salted_join
 from soundstage.schemas import TRACK_COLUMNS
@@ -77,6 +79,21 @@ def track_follower_totals(tracks: DataFrame, track_artists: DataFrame, artists:
     )
 
 
+def followers_at_landing(staged_tracks: DataFrame, artist_versions: DataFrame) -> DataFrame:
+    """Every staged track record with the followers that its artists had when it landed.
+
+    ``artist_versions`` holds each artist record's Followers, null for an invalid
+    one, which counts 0 until the next record. Repeated credits count repeatedly.
+    """
+    record = ["file_name", "line_no", "id", "landed_at"]
+    credits = staged_tracks.select(*record, F.explode_outer("id_artists").alias("_id")).select(
+        *record, edge_trim("_id").alias("ArtistId")
+    )
+    return asof_join(credits, artist_versions, "ArtistId", "landed_at", ["file_name", "line_no"], "Followers").groupBy(
+        *record
+    ).agg(F.coalesce(F.sum("Followers"), F.lit(0)).cast("bigint").alias("Followers")).withColumnRenamed("id", "TrackId")
+
+
 def followed_tracks(tracks: DataFrame, track_artists: DataFrame, artists: DataFrame) -> DataFrame:
     """Distinct track rows crediting at least one artist with more than zero followers."""
     followed_artists = artists.where(F.col("Followers") > 0).select("ArtistId").distinct()

@@ -55,20 +55,27 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/soundstage/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df, name: str):
+# Folders written within open ``scratch_tables`` blocks, innermost last.
+_scratch: list = []
+
+
+def materialize(df, name: str, keep: bool = False):
     """Write ``df`` as Parquet below the shared folder and return it read back.
 
     Used to cut lineage where one parsed input feeds several branches of a
     plan: the branches read the written columns (pruned per branch) instead
     of each re-running the scan and the parsing, and a lost executor costs a
     re-read rather than a recomputation. The application owns the folder: it
-    is deleted when the application ends.
+    is deleted when the application ends, or at the end of a ``scratch_tables``
+    block unless ``keep`` is set.
     """
     spark = df.sparkSession
     path = work_path(spark, name)
     with shuffles_dropped(spark):
         df.write.mode("overwrite").parquet(path)
     _delete_at_exit(spark, path)
+    if _scratch and not keep:
+        _scratch[-1].append((spark, path))
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -87,11 +94,29 @@ def shuffles_dropped(spark: SparkSession):
         spark.conf.set(name, before)
 
 
+@contextmanager
+def scratch_tables():
+    """Delete what ``materialize`` writes within the block at its end; a result to return is written with ``keep``."""
+    made: list = []
+    _scratch.append(made)
+    try:
+        yield
+    finally:
+        _scratch.remove(made)
+        for spark, path in made:
+            system, folder = _file_system(spark, path)
+            system.delete(folder, True)
+
+
+def _file_system(spark: SparkSession, path: str):
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
+
+
 def _delete_at_exit(spark: SparkSession, path: str) -> None:
     """Have the file system delete a folder that this run made when the application ends."""
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    system, folder = _file_system(spark, path)
+    system.deleteOnExit(folder)
 
 
 def spread(df):

@@ -66,6 +66,9 @@ CASES = {
     "stream_daily_landed_counts": (jobs.stream_daily_landed_counts, sql.DAILY_LANDED_COUNTS_SQL),
     "upsert_tracks_latest": (jobs.upsert_tracks_latest, sql.UPSERT_TRACKS_LATEST_SQL),
     "upsert_artists_latest": (jobs.upsert_artists_latest, sql.UPSERT_ARTISTS_LATEST_SQL),
+    "merge_catalog": (jobs.merge_catalog, sql.MERGED_FOLLOWER_TOTALS_SQL),
+    "repeated_recordings": (jobs.repeated_recordings, sql.REPEATED_RECORDINGS_SQL),
+    "followers_at_landing": (jobs.followers_at_landing, sql.FOLLOWERS_AT_LANDING_SQL),
     "refresh_tables": (jobs.refresh_tables, sql.STORED_TABLE_COUNTS_SQL),
     "publish_views": (jobs.publish_views, sql.VIEW_COUNTS_SQL),
     "artist_collaboration_components": (jobs.artist_collaboration_components, sql.COLLABORATION_COMPONENTS_SQL),
