@@ -18,6 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from soundstage.session import materialize
 
+# Reported for a licence file with terms of its own.
+UNKNOWN = "unknown"
+
 COSINE = 0.6
 #: A line speaks of licensing if it has one of these.
 SPEAKS = r"(?i)licen[cs]|creative commons|permission is hereby|redistribut|free software|public domain"
@@ -125,7 +128,8 @@ def file_licences(files: DataFrame, templates: DataFrame = None, cosine: float =
     taken from ``licence_dir``, and null, with a null licence, for none. Of several
     notices a whole file counts before a comment block, that before a paragraph and
     that before a line, then the one most like its template; ties go to the later licence
-    name. Null and empty texts state nothing; a null path is a file in the
+    name. The licence of a licence file that is like no template is 'unknown', also for
+    the files below it. Null and empty texts state nothing; a null path is a file in the
     topmost directory. Rows that repeat an id share their result. ``templates``
     (licence, notice) is a short list, by default the standard notices. Other
     columns are not read.
@@ -154,8 +158,15 @@ def file_licences(files: DataFrame, templates: DataFrame = None, cosine: float =
         stated.groupBy("passage_id").agg(F.first("passage").alias("passage"), F.count(F.lit(1)).alias("times")), "passages"
     )
     known = materialize(match_passages(different, templates, cosine), "known-passages")
-    best = F.max(F.struct("extent", "cosine", "licence")).alias("own")
-    own = materialize(stated.join(known, "passage_id").groupBy("doc_id", "path", "dir").agg(best), "stated-licences")
+    # A licence file that no template is like states an unknown licence; any known one in the file goes before it.
+    unknown = F.when(F.col("path").rlike(LICENCE_FILE) & F.col("passage").rlike(r"\S"), F.struct(
+        F.lit(-1).alias("extent"), F.lit(None).cast("double").alias("cosine"), F.lit(UNKNOWN).alias("licence")
+    ))
+    best = F.max(F.when(F.col("licence").isNotNull(), F.struct("extent", "cosine", "licence")).otherwise(unknown))
+    own = materialize(
+        stated.join(known, "passage_id", "left").groupBy("doc_id", "path", "dir").agg(best.alias("own")).where("own IS NOT NULL"),
+        "stated-licences",
+    )
 
     # Every directory looks for licence files in itself and in each directory above it.
     licence_dirs = own.where(F.col("path").rlike(LICENCE_FILE)).groupBy(F.col("dir").alias("above")).agg(

@@ -297,6 +297,18 @@ def test_licences(spark):
     assert licence_scan.file_licences(files.limit(0)).count() == 0
 
 
+def test_the_nearest_licence_file_counts_also_if_unknown(spark):
+    mit = dict(licence_scan.standard_templates(spark).collect())["MIT"]
+    files = spark.createDataFrame([
+        (1, "a/LICENSE", mit), (2, "a/vendor/LICENSE", "All rights reserved. Ask the owner before any use of these files."),
+        (3, "a/vendor/x/f.py", "x = 1"), (4, "a/f.py", None), (5, "a/vendor/g.py", "# " + mit.replace("\n", " ")),
+        (6, "a/empty/LICENSE", " "), (7, "a/empty/f.py", ""),
+    ], "doc_id int, path string, text string")
+    found = {r.doc_id: (r.licence, r.licence_dir) for r in licence_scan.file_licences(files).collect()}
+    assert found == {1: ("MIT", None), 2: ("unknown", None), 3: ("unknown", "a/vendor"), 4: ("MIT", "a"), 5: ("MIT", None),
+                     6: ("MIT", "a"), 7: ("MIT", "a")}
+
+
 def test_licences_of_whole_headers(spark):
     """Headers that share lines with those of other licences, wrapped as in source files."""
     gnu = """ * This {0} is free software; you can redistribute it and/or
