@@ -282,6 +282,12 @@ def genre_energy_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.genre_energy_profile(cat.tracks, cat.track_credits, cat.artist_genres)
 
 
+def catalog_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored tracks by release year, danceability band and genre, with all subtotals."""
+    cat = catalog_of(spark, data_dir)
+    return analytics.catalog_cube(cat.tracks, cat.track_credits, cat.artist_genres)
+
+
 def profile_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emptiness, unparseable values and distinct values of every raw column."""
     return analytics.profile_raw_columns(_raw_tracks(spark, data_dir), _raw_artists(spark, data_dir))

@@ -23,6 +23,10 @@ from soundstage.schemas import (
 PATH_DATE = r"([0-9]{4}-[0-9]{2}-[0-9]{2})"
 
 
+# Size of a sketch of distinct ids, as a power of two: exact to some 1,500 ids, then within about 1 %.
+SKETCH_BITS = 14
+
+
 def orphan_credits(track_artists: DataFrame, artists: DataFrame) -> DataFrame:
     """Credited ids matching no stored artist, with their credit and distinct track counts."""
     # Counted first, so that the join has one row per id however often an artist is credited.
@@ -104,6 +108,41 @@ def artist_follower_tiers(tracks: DataFrame, track_artists: DataFrame, artists:
     )
 
 
+def track_genres(track_artists: DataFrame, artist_genres: DataFrame) -> DataFrame:
+    """Distinct (GenreName, TrackId): the genres of the artists that each track credits."""
+    genres = artist_genres.select("GenreName", "ArtistId").distinct()
+    credits = track_artists.select("ArtistId", "TrackId").distinct()
+    return salted_join(credits, genres, "ArtistId", spread_by="TrackId").select("GenreName", "TrackId").distinct()
+
+
+def catalog_cube(tracks: DataFrame, track_artists: DataFrame, artist_genres: DataFrame) -> DataFrame:
+    """Tracks by release year, danceability band and genre, with all subtotals.
+
+    ``by_year``, ``by_band`` and ``by_genre`` tell what a row is broken down by.
+    ``tracks`` counts stored rows; ``distinct_tracks`` estimates distinct ids from
+    sketches, which are exact for small numbers and within a few per cent for large
+    ones. Each row is read once for the finest cells; subtotals merge their sketches,
+    so they cost no more for a larger table. A track counts once in each of its genres.
+    """
+    columns = ["ReleaseYear", "Danceability", "GenreName"]
+    rows = tracks.select("TrackId", "ReleaseYear", "Danceability")
+    with_genres = rows.join(track_genres(track_artists, artist_genres), "TrackId", "left")
+    parts = []
+    # A track with several genres would count repeatedly if totals over genres were made from cells by genre.
+    for source, genre in ((with_genres, ["GenreName"]), (rows, [])):
+        cells = source.groupBy("ReleaseYear", "Danceability", *genre).agg(
+            F.count(F.lit(1)).alias("n"), F.hll_sketch_agg("TrackId", SKETCH_BITS).alias("ids")
+        )
+        choices = [[F.col(c) for c in [*kept, *genre]] for kept in ([], columns[:1], columns[1:2], columns[:2])]
+        parts.append(cells.groupingSets(choices, "ReleaseYear", "Danceability", *genre).agg(
+            (F.grouping("ReleaseYear") == 0).alias("by_year"), (F.grouping("Danceability") == 0).alias("by_band"),
+            F.sum("n").alias("tracks"), F.hll_sketch_estimate(F.hll_union_agg("ids")).alias("distinct_tracks"),
+        ).withColumns({"by_genre": F.lit(bool(genre))} | ({} if genre else {"GenreName": F.lit(None).cast("string")})))
+    return parts[0].unionByName(parts[1]).where("tracks > 0").select(
+        "by_year", "by_band", "by_genre", *columns, "tracks", "distinct_tracks"
+    )
+
+
 def genre_energy_profile(tracks: DataFrame, track_artists: DataFrame, artist_genres: DataFrame) -> DataFrame:
     """Mean and exact quartiles of the energy of the stored tracks crediting artists of each genre.
 
@@ -111,8 +150,7 @@ def genre_energy_profile(tracks: DataFrame, track_artists: DataFrame, artist_gen
     ceil(p * n) of the sorted energies, found from counts per distinct value.
     """
     genres = artist_genres.select("GenreName", "ArtistId").distinct()
-    credits = track_artists.select("ArtistId", "TrackId").distinct()
-    members = salted_join(credits, genres, "ArtistId", spread_by="TrackId").select("GenreName", "TrackId").distinct()
+    members = track_genres(track_artists, artist_genres)
     values = members.join(tracks.select("TrackId", "Energy"), "TrackId").groupBy("GenreName", "Energy").agg(
         F.count(F.lit(1)).alias("rows")
     )

@@ -696,3 +696,17 @@ known AS (
 SELECT file_name, line_no, id AS TrackId, landed_at, CAST(coalesce(sum(Followers), 0) AS BIGINT) AS Followers
 FROM known GROUP BY ALL
 """
+
+CATALOG_CUBE_SQL = CATALOG_CTES + """
+, members AS (
+  SELECT DISTINCT g.GenreName, ta.TrackId FROM artist_genres g JOIN track_artists ta ON g.ArtistId = ta.ArtistId
+)
+SELECT grouping(ReleaseYear) = 0 AS by_year, grouping(Danceability) = 0 AS by_band, true AS by_genre, ReleaseYear,
+  Danceability, GenreName, count(*) AS tracks, count(DISTINCT TrackId) AS distinct_tracks
+FROM tracks LEFT JOIN members USING (TrackId)
+GROUP BY GROUPING SETS ((ReleaseYear, Danceability, GenreName), (ReleaseYear, GenreName), (Danceability, GenreName), (GenreName))
+UNION ALL
+SELECT grouping(ReleaseYear) = 0, grouping(Danceability) = 0, false, ReleaseYear, Danceability, NULL, count(*),
+  count(DISTINCT TrackId)
+FROM tracks GROUP BY CUBE (ReleaseYear, Danceability) HAVING count(*) > 0
+"""

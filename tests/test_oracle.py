@@ -85,6 +85,15 @@ def test_matches_oracle_sql(spark, oracle_factory, name, folder):
     assert_same_bag(actual, expected)
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_catalog_cube(spark, oracle_factory, folder):
+    """All counts are exact but those of distinct ids beyond 1,000, which are estimates."""
+    found = {r[:7]: r[7] for r in rows_of(jobs.catalog_cube(spark, data_dir(folder)))}
+    expected = {r[:7]: r[7] for r in sql_rows(oracle_factory(folder), sql.CATALOG_CUBE_SQL)}
+    assert found.keys() == expected.keys()
+    assert all(abs(found[k] - n) <= (0.05 * n if n >= 1000 else 0) for k, n in expected.items())
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_annual_top_energy_in_order(spark, oracle_factory, folder):
     actual = rows_of(jobs.annual_top_energy(spark, data_dir(folder)))
