@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from soundstage.operators import credits, staging, validation
 from soundstage.operators.projection import project_artists, project_tracks
 from soundstage.plans import analytics, approx, changes, graph, merge, merged_catalog, model, recordings, reports, similar
+from soundstage.plans import sound_groups as groups
 from soundstage.plans.catalog import build_catalog, load_counts as counts_of_load
 from soundstage.plans.ingest import ingest_catalog as run_ingest
 from soundstage.session import materialize, spread, work_path
@@ -393,6 +394,11 @@ def similar_tracks(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
     return similar.similar_tracks(merge.current_tracks(merge.track_candidates(_raw_tracks(spark, data_dir))), k)
 
 
+def sound_groups(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
+    """Current tracks divided into k groups of similar sound."""
+    return groups.sound_groups(merge.current_tracks(merge.track_candidates(_raw_tracks(spark, data_dir))), k)
+
+
 def publish_catalog_versions(spark: SparkSession, data_dir: str, cutoff: datetime.datetime = CUTOFF) -> DataFrame:
     """Load the catalogue twice into one target, each load a whole new version; rows per version and table."""
     store = VersionedTables(spark, work_path(spark, "catalog-versions"))

@@ -12,6 +12,7 @@ from soundstage.plans.changes import changed_totals, follower_total_changes
 from soundstage.plans.merged_catalog import merge_batch
 from soundstage.plans.recordings import repeated_recordings
 from soundstage.plans.reports import track_follower_totals
+from soundstage.plans.sound_groups import sound_groups
 from soundstage.plans.similar import MEASURES, similar_tracks
 from soundstage.schemas import TABLE_NAMES
 from soundstage.session import work_path
@@ -150,3 +151,37 @@ def test_similar_tracks_recall(spark, n, copies):
         limit = np.sort(np.delete(distances, i))[size - 1]
         near += sum(x[2] <= limit + 1e-9 for x in listed)
     assert near >= 0.9 * len(found)
+
+
+def k_means(points, k, rng):
+    """Plain k-means from random tracks until nothing changes; the sum of squared distances."""
+    centres = points[rng.choice(len(points), k, replace=False)]
+    while True:
+        group = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+        new = np.array([points[group == g].mean(axis=0) if (group == g).any() else centres[g] for g in range(k)])
+        if np.array_equal(new, centres):
+            return ((points - centres[group]) ** 2).sum()
+        centres = new
+
+
+@pytest.mark.parametrize(("n", "different"), [(600, 600), (40, 5), (0, 0)])
+def test_sound_groups_are_settled_and_tight(spark, n, different):
+    k, rng = 8, np.random.default_rng(7)
+    values = rng.standard_normal((different, len(MEASURES))) + 4 * rng.integers(0, 2, (different, 1))
+    values = values[np.arange(n) % different] if n else np.zeros((0, len(MEASURES)))
+    rows = [(f"t{i:04d}", *map(float, v)) for i, v in enumerate(values)]
+    tracks = spark.createDataFrame(rows, "TrackId string, " + ", ".join(f"{m} double" for m in MEASURES))
+    found = sorted(tuple(r) for r in sound_groups(tracks, k).collect())
+    assert [r[0] for r in found] == [r[0] for r in rows]
+    group = np.array([r[1] for r in found], int)
+    assert len(set(group)) == min(k, different) and all(1 <= g <= k for g in group)
+    if different <= k:
+        assert all(r[2] < 1e-9 for r in found)
+        return
+    points = (values - values.mean(axis=0)) / values.std(axis=0)
+    centres = np.array([points[group == g].mean(axis=0) for g in range(1, k + 1)])
+    distances = np.sqrt(((points[:, None] - centres) ** 2).sum(axis=2))
+    own = distances[np.arange(n), group - 1]
+    assert np.allclose(own, [r[2] for r in found])
+    assert (own <= distances.min(axis=1) + 1e-9).mean() >= 0.99
+    assert (own ** 2).sum() <= 1.1 * min(k_means(points, k, rng) for _ in range(10))
