@@ -1,208 +1,31 @@
-"""Main text of web pages, by telling the lines of a host's template from those that vary.
+"""Main text of web pages, by a wrapper induced from the pages of each host.
 
-Every page is read as lines, each with its place: the elements around it. A line
-that most different pages of a host, or of one layout of it, have at the same
-place belongs to the template; all others vary. The main text is every varying line of the article or
-main element, or of the whole page where neither holds most of it, without the
-parts that name themselves menus, adverts, comments and the like.
-"""
+The trees of a host's pages are aligned by simple tree matching and merged into
+one wrapper. Counted over all pages, a text that nearly every page with a node of
+the wrapper has there is constant and belongs to the template; all other texts
+vary and are content. Pages of one outline are aligned once.
 
-import re
-from hashlib import blake2b
-from html import unescape
-from itertools import accumulate
+The main text is what the article or main element holds, or else the page's
+varying texts, without the parts that are or call themselves menus, headers,
+footers, adverts, comments and the like.
+"""
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from soundstage.llm import page_tree
 from soundstage.session import materialize
 
-# Share of the different pages of a host or layout that have a line of its template at the same place.
+# Share of the different pages with a node that have a constant text there.
 TEMPLATE_SHARE = 0.8
-# Pages have one layout if the elements around their texts agree so many levels deep.
-LAYOUT_DEPTH = 3
-
-DROPPED = "script|style|noscript|template|textarea|iframe|svg|object|select|button|head"
-TOKENS = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({DROPPED})\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<(/?)([a-z][a-z0-9:-]*)([^>]*)>|<[!?/][^>]*>",
-    re.S | re.I,
-)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-WORDS = re.compile(r"[a-z]+")
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-INLINE = frozenset(
-    "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span "
-    "strike strong sub sup time tt u var wbr".split()
-)
-# Elements that never hold the article, and words in a class, id or role that say a part is not the article.
-ASIDE_TAGS = frozenset("nav footer aside menu dialog".split())
-ASIDE_WORDS = frozenset(
-    "ad ads advert adverts advertisement sponsor sponsored promo banner cookie cookies consent gdpr notice popup modal "
-    "newsletter subscribe sidebar menu nav navbar navigation breadcrumb breadcrumbs footer comment comments disqus "
-    "share sharing social related".split()
-)
-LAYOUT_TAGS = ASIDE_TAGS | frozenset("div section header main article form table".split())
-ARTICLE_TAGS = frozenset(("article", "main"))
-# An element that an opening tag ends if it is still open, up to the given containers.
-ENDS = {"li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr td th", "table"),
-        "td": ("td th", "tr table"), "th": ("td th", "tr table"), "option": ("option", "select")}
-
-
-class Element:
-    __slots__ = ("tag", "kids", "aside")
-
-    def __init__(self, tag: str, attributes: str = ""):
-        names = " ".join("".join(m) for m in NAMES.findall(attributes)).lower() if "=" in attributes else ""
-        self.tag, self.kids = tag, []
-        self.aside = tag == "form" or tag != "main" and bool(names) and not ASIDE_WORDS.isdisjoint(WORDS.findall(names))
-
-
-def parse_page(html: str) -> Element:
-    """Element tree of a page; markup without an end or a start is mended as browsers do."""
-    root = Element("html")
-    path, at = [root], 0
-    for token in TOKENS.finditer(html):
-        if token.start() > at:
-            path[-1].kids.append(html[at:token.start()])
-        at = token.end()
-        tag = (token[3] or token[6] or "").lower()
-        if not tag or tag in ("html", "body"):
-            continue
-        if token[2] or token[5]:
-            depth = next((i for i in range(len(path) - 1, 0, -1) if path[i].tag == tag), 0)
-            if depth:
-                del path[depth:]
-            continue
-        if tag not in INLINE:
-            ended, within = ENDS.get(tag, ("p", "article section div main td th li blockquote"))
-            for i in range(len(path) - 1, 0, -1):
-                if path[i].tag in ended.split():
-                    del path[i:]
-                    break
-                if path[i].tag in within.split():
-                    break
-        element = Element(tag, token[4] or token[7] or "")
-        path[-1].kids.append(element)
-        if tag not in VOID and len(path) < 200:
-            path.append(element)
-    if at < len(html):
-        path[-1].kids.append(html[at:])
-    return root
-
-
-def holds_blocks(element: Element) -> bool:
-    return any(isinstance(k, Element) and (k.tag not in INLINE or holds_blocks(k)) for k in element.kids)
-
-
-def layout_key(root: Element) -> int:
-    """Key of the elements that frame a page, the insides of articles left out and like ones counting once."""
-    found, level = set(), [("", root)]
-    for _ in range(LAYOUT_DEPTH):
-        level = [(f"{place}/{k.tag}", k) for place, node in level if node.tag not in ARTICLE_TAGS
-                 for k in node.kids if isinstance(k, Element) and k.tag in LAYOUT_TAGS]
-        found.update(place for place, _ in level)
-    return line_key("", " ".join(sorted(found)))
-
-
-def page_lines(root: Element) -> tuple[list[str], list[str], list[list[int]]]:
-    """Lines of a page, their places, and its parts: [first line, line after the last, is aside, is article].
-
-    A line is the text of a block, white space joined. Parts stand in page order, outer ones first.
-    """
-    lines, places, parts, line = [], [], [], []
-
-    def end(place):
-        text = " ".join(unescape("".join(line)).split())
-        line.clear()
-        if text:
-            lines.append(text)
-            places.append(place)
-
-    def walk(node, place):
-        for kid in node.kids:
-            if isinstance(kid, str):
-                line.append(kid)
-            elif kid.tag in INLINE and not (kid.aside and holds_blocks(kid)):
-                if kid.tag == "br":
-                    line.append(" ")
-                if not kid.aside:
-                    walk(kid, place)
-            else:
-                end(place)
-                if kid.tag in ASIDE_TAGS:
-                    continue
-                below, part = f"{place}/{kid.tag}", [len(lines), 0, int(kid.aside), int(kid.tag in ARTICLE_TAGS)]
-                if part[2] or part[3]:
-                    parts.append(part)
-                walk(kid, below)
-                end(below)
-                part[1] = len(lines)
-
-    walk(root, "")
-    end("")
-    return lines, places, [p for p in parts if p[0] < p[1]]
-
-
-def line_key(place: str, line: str) -> int:
-    return int.from_bytes(blake2b(f"{place} {line}".encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+# A wrapper leaves out nodes that a smaller share of a host's pages has; their texts count as varying.
+NODE_SHARE = 0.005
 
-
-def parts_aside(lines: list[str], parts: list[list[int]], template: list[bool]) -> list[tuple[int, int]]:
-    """First line and line after the last of the parts that are not the main text.
-
-    A part named like an aside is still the page's frame, and not set aside, if it
-    holds the article, or most of the varying text and no article lies elsewhere.
-    """
-    upto = [0, *accumulate(0 if t else len(line) for line, t in zip(lines, template))]
-    articles, plain, aside_until = [], [], 0
-    for i, (first, after, aside, is_article) in enumerate(parts):
-        if aside:
-            aside_until = max(aside_until, after)
-        if is_article:
-            articles.append(i)
-            if first >= aside_until:
-                plain.append(i)
-    # Comments can be article elements too; they come after the article.
-    chosen = set(plain or articles[:1])
-    found, article_until = [], 0
-    for i, (first, after, aside, _) in enumerate(parts):
-        within = first < article_until
-        if i in chosen:
-            article_until = max(article_until, after)
-        if not aside or i in chosen:
-            continue
-        frames_article = not plain and any(i < k and parts[k][0] < after for k in chosen)
-        holds_most = not within and 2 * (upto[after] - upto[first]) > upto[-1] and (
-            not plain or any(i < k and first <= parts[k][0] < after for k in articles)
-        )
-        if not frames_article and not holds_most:
-            found.append((first, after))
-    return found
-
-
-def main_lines(lines: list[str], parts: list[list[int]], template: list[bool]) -> list[str]:
-    """Lines of the main text; ``template`` says which lines belong to the host's template."""
-    if all(template):
-        template = [False] * len(lines)
-    open_lines = [True] * len(lines)
-    for first, after in parts_aside(lines, parts, template):
-        open_lines[first:after] = [False] * (after - first)
-    article = [False] * len(lines)
-    for first, after, _, is_article in parts:
-        if is_article:
-            article[first:after] = [True] * (after - first)
-
-    def size(chosen):
-        return sum(len(t) for t, c in zip(lines, chosen) if c)
-
-    varying = [o and not t for o, t in zip(open_lines, template)]
-    inside = [v and a for v, a in zip(varying, article)]
-    if 2 * size(inside) <= size(varying):
-        return [t for t, v in zip(lines, varying) if v]
-    # Where most of an article is on the other pages too, they are versions of it and not a template.
-    whole = [o and a for o, a in zip(open_lines, article)]
-    return [t for t, c in zip(lines, inside if 2 * size(inside) > size(whole) else whole) if c]
+INTS = pa.list_(pa.int32())
+LINES = {
+    "outline": pa.string(), "layout": pa.int64(), "content": pa.int64(), "lines": pa.list_(pa.string()), "nodes": INTS,
+    "keys": pa.list_(pa.int64()), "starts": INTS, "ends": INTS, "parts": pa.list_(INTS),
+}
 
 
 def page_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
@@ -211,9 +34,9 @@ def page_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
 
     A null, empty or text-free page has an empty text. A page without a readable
     host, or whose host has no other page, is judged by itself. Repeated rows and
-    null ids each give a row. Other columns are not read. A line is template if
-    at least ``template_share`` of the different pages of the host, or of those
-    with the page's layout, have it at one place.
+    null ids each give a row. Other columns are not read. Inside an article or
+    main element every text stays, constant or not; elsewhere a constant text
+    stays only between varying ones of the element that holds it.
     """
     source = pages.select(
         F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.coalesce(F.col(html_col), F.lit("")).alias("html"),
@@ -221,69 +44,168 @@ def page_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     )
     id_type = source.schema["page_id"].dataType.simpleString()
     read = materialize(source.mapInArrow(
-        _read_pages, f"page_id {id_type}, url string, host string, layout bigint, lines array<string>, keys array<bigint>, parts array<array<int>>"
+        _read_pages,
+        f"page_id {id_type}, url string, host string, outline string, layout bigint, content bigint, lines array<string>, "
+        "nodes array<int>, keys array<bigint>, starts array<int>, ends array<int>, parts array<array<int>>",
     ), "page-lines")
-    templates = _templates(read, template_share)
-    of_host = templates.where("layout IS NULL").select(F.col("host").alias("of_host"), F.col("template").alias("host_template"))
-    of_layout = templates.where("layout IS NOT NULL").select(
-        F.col("host").alias("in_host"), F.col("layout").alias("of_layout"), F.col("template").alias("layout_template")
-    )
-    joined = read.join(of_host, F.col("host") == F.col("of_host"), "left").join(
-        of_layout, (F.col("host") == F.col("in_host")) & (F.col("layout") == F.col("of_layout")), "left"
-    )
-    none = F.array().cast("array<bigint>")
-    template = F.concat(F.coalesce("host_template", none), F.coalesce("layout_template", none)).alias("template")
-    return joined.select("page_id", "url", "lines", "keys", "parts", template).mapInArrow(
-        _extract, f"page_id {id_type}, url string, text string"
-    )
+    constant = _constant_texts(read, template_share)
+    return read.join(constant, ["host", "layout"], "left").select(
+        "page_id", "url", "lines", "nodes", "keys", "starts", "ends", "parts", "constant_nodes", "constant_keys"
+    ).mapInArrow(_extract, f"page_id {id_type}, url string, text string")
 
 
 def _read_pages(batches):
     for batch in batches:
-        layouts, lines, keys, parts = [], [], [], []
+        found = {name: [] for name in LINES}
         for html in batch.column("html"):
-            root = parse_page(html.as_py())
-            found, places, spans = page_lines(root)
-            layouts.append(layout_key(root))
-            lines.append(found)
-            keys.append([line_key(p, t) for p, t in zip(places, found)])
-            parts.append(spans)
-        yield pa.RecordBatch.from_arrays([
-            batch.column("page_id"), batch.column("url"), batch.column("host"), pa.array(layouts, pa.int64()),
-            pa.array(lines, pa.list_(pa.string())), pa.array(keys, pa.list_(pa.int64())), pa.array(parts, pa.list_(pa.list_(pa.int32()))),
-        ], names=["page_id", "url", "host", "layout", "lines", "keys", "parts"])
+            page = page_tree.Page(html.as_py())
+            outline = page.outline()
+            found["outline"].append(outline)
+            found["layout"].append(page_tree.text_key(outline))
+            found["content"].append(page_tree.text_key("\n".join(page.lines)))
+            found["lines"].append(page.lines)
+            found["nodes"].append([None if n is None else n.number for n in page.nodes])
+            found["keys"].append([None if n is None else page_tree.text_key(t) for n, t in zip(page.nodes, page.lines)])
+            found["starts"].append([s[0] for s in page.spans])
+            found["ends"].append([s[1] for s in page.spans])
+            found["parts"].append([p for p in page.parts if p[0] < p[1]])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(c) for c in ("page_id", "url", "host")] + [pa.array(found[c], t) for c, t in LINES.items()],
+            names=["page_id", "url", "host", *LINES],
+        )
 
 
-def _templates(read: DataFrame, share: float) -> DataFrame:
-    """(host, layout, template): keys of the lines that so many of its different pages have; layout is null for a whole host."""
+def _constant_texts(read: DataFrame, share: float) -> DataFrame:
+    """(host, layout, constant_nodes, constant_keys): the template's texts on pages of each outline, and their nodes."""
+    count = F.count(F.lit(1))
     different = materialize(
-        read.where("host != '' AND size(keys) > 0").select("host", "layout", F.array_distinct("keys").alias("keys")).distinct(),
-        "page-keys",
+        read.where("host != ''").groupBy("host", "content", "layout").agg(
+            F.first("outline").alias("outline"),
+            F.first(F.array_distinct(F.filter(F.arrays_zip("nodes", "keys"), lambda t: t["nodes"].isNotNull()))).alias("texts"),
+        ), "page-frames",
     )
-    whole_host = F.lit(None).cast("bigint")
-    grouped = different.select("host", F.explode(F.array("layout", whole_host)).alias("layout"), "keys")
-    count = F.count(F.lit(1))
-    pages = materialize(
-        grouped.groupBy(F.col("host").alias("of_host"), F.col("layout").alias("of_layout")).agg(count.alias("pages"))
-        .where("pages > 1"), "layout-pages"
+    layouts = materialize(
+        different.groupBy("host", "layout").agg(F.first("outline").alias("outline"), count.alias("pages")), "page-outlines"
     )
-    uses = grouped.select("host", "layout", F.explode("keys").alias("key")).groupBy("host", "layout", "key").agg(count.alias("uses"))
-    same = (F.col("host") == F.col("of_host")) & F.col("layout").eqNullSafe(F.col("of_layout"))
+    slots = materialize(_slots(layouts), "page-slots")
+    texts = different.select("host", "layout", F.explode("texts").alias("t")).groupBy(
+        "host", "layout", F.col("t.nodes").alias("node"), F.col("t.keys").alias("key")
+    ).agg(count.alias("uses"))
+    placed = materialize(texts.join(slots.drop("pages"), ["host", "layout", "node"]), "page-texts-placed")
+    with_slot = slots.select("host", "layout", "slot", "pages").distinct().groupBy("host", "slot").agg(F.sum("pages").alias("pages"))
+    constant = placed.groupBy("host", "slot", "key").agg(F.sum("uses").alias("uses")).where("uses > 1").join(
+        with_slot, ["host", "slot"]
+    ).where(F.col("uses") >= share * F.col("pages"))
     return materialize(
-        uses.where("uses > 1").join(pages, same).where(F.col("uses") >= share * F.col("pages"))
-        .groupBy("host", "layout").agg(F.collect_list("key").alias("template")), "page-templates"
+        placed.join(constant.select("host", "slot", "key"), ["host", "slot", "key"], "left_semi")
+        .groupBy("host", "layout").agg(F.collect_list(F.struct("node", "key")).alias("t"))
+        .select("host", "layout", F.col("t.node").alias("constant_nodes"), F.col("t.key").alias("constant_keys")),
+        "page-templates",
     )
 
 
+def _slots(layouts: DataFrame) -> DataFrame:
+    """(host, layout, pages, node, slot): the wrapper's node that each node of an outline matches.
+
+    Partitions first merge their share of a host's outlines, then the hosts' partial wrappers are merged.
+    """
+    spark = layouts.sparkSession
+    wrappers = layouts.select("host", "outline", "pages")
+    for keys in (["host", "outline"], ["host"]):
+        wrappers = wrappers.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys).sortWithinPartitions(
+            "host", F.desc("pages"), "outline"
+        ).mapInArrow(_merge_outlines, "host string, outline string, pages bigint")
+    aligned = layouts.join(wrappers.select("host", F.col("outline").alias("wrapper")), "host").select(
+        "host", "layout", "pages", "outline", "wrapper"
+    ).mapInArrow(_align, "host string, layout bigint, pages bigint, slots array<int>")
+    return aligned.select("host", "layout", "pages", F.posexplode("slots").alias("node", "slot")).where("slot IS NOT NULL")
+
+
+def _merge_outlines(batches):
+    """One wrapper for each host in rows sorted by host; only the current one is held."""
+    host, wrapper, pruned_at = None, None, 0
+
+    def row():
+        page_tree.prune(wrapper, NODE_SHARE * wrapper.pages)
+        return pa.RecordBatch.from_pydict({"host": [host], "outline": [page_tree.write_outline(wrapper)], "pages": [wrapper.pages]})
+
+    for batch in batches:
+        for next_host, outline, pages in zip(*(batch.column(c).to_pylist() for c in ("host", "outline", "pages"))):
+            # Outlines of pages come without counts, partial wrappers with them.
+            tree = page_tree.read_outline(outline, pages if outline.startswith("0:0:") else 0)
+            if next_host != host:
+                if wrapper:
+                    yield row()
+                host, wrapper, pruned_at = next_host, tree, 2 * pages
+                continue
+            page_tree.merge_trees(wrapper, tree)
+            if wrapper.pages >= pruned_at:
+                page_tree.prune(wrapper, NODE_SHARE * wrapper.pages)
+                pruned_at = 2 * wrapper.pages
+    if wrapper:
+        yield row()
+
+
+def _align(batches):
+    known, wrapper = None, None
+    for batch in batches:
+        slots = []
+        for outline, text in zip(batch.column("outline").to_pylist(), batch.column("wrapper").to_pylist()):
+            if text != known:
+                known, wrapper = text, page_tree.read_outline(text)
+            slots.append(page_tree.slots_of(wrapper, page_tree.read_outline(outline)))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(c) for c in ("host", "layout", "pages")] + [pa.array(slots, INTS)], names=["host", "layout", "pages", "slots"]
+        )
+
+
+def main_lines(lines: list[str], constant: list[bool], spans: list[tuple[int, int]], parts: list[list[int]]) -> list[str]:
+    """Lines of the main text; ``constant`` says which belong to the template, ``spans`` and ``parts`` are those of a page."""
+    article, shown = [False] * len(lines), [True] * len(lines)
+    aside_until, plain, framed = 0, [], []
+    for first, after, kind, is_article in parts:
+        if is_article and not kind:
+            (plain if first >= aside_until else framed).append((first, after))
+        if kind:
+            aside_until = max(aside_until, after)
+    # An article stands in a part named like an aside only if that part frames the page.
+    articles = plain or framed[:1]
+    for first, after in articles:
+        article[first:after] = [True] * (after - first)
+    for first, after, kind, _ in parts:
+        frames = not plain and any(first <= a and b <= after for a, b in articles)
+        if kind == page_tree.FORM and not frames:
+            frames = 2 * sum(map(len, lines[first:after])) > sum(map(len, lines))
+        if kind and not frames:
+            shown[first:after] = [False] * (after - first)
+    varying = [s and not c and not a for s, c, a in zip(shown, constant, article)]
+    inside = [s and a for s, a in zip(shown, article)]
+
+    def size(chosen):
+        return sum(len(t) for t, c in zip(lines, chosen) if c)
+
+    if articles and size(inside) >= size(varying):
+        return [t for t, c in zip(lines, inside) if c]
+    if not any(varying) and not any(inside):
+        return [t for t, s in zip(lines, shown) if s]
+    before = [0]
+    for v, i in zip(varying, inside):
+        before.append(before[-1] + (v or i))
+    return [
+        t for i, (t, (first, after)) in enumerate(zip(lines, spans))
+        if varying[i] or inside[i] or shown[i] and before[first] < before[i] < before[after]
+    ]
+
+
 def _extract(batches):
+    names = ("lines", "nodes", "keys", "starts", "ends", "parts", "constant_nodes", "constant_keys")
     for batch in batches:
         texts = []
-        known, template = None, frozenset()
-        for lines, keys, parts, shared in zip(*(batch.column(c) for c in ("lines", "keys", "parts", "template"))):
-            shared = shared.as_py()
-            if shared != known:
-                known, template = shared, frozenset(shared or ())
-            texts.append("\n".join(main_lines(lines.as_py(), parts.as_py(), [k in template for k in keys.as_py()])))
+        for row in zip(*(batch.column(c) for c in names)):
+            lines, nodes, keys, starts, ends, parts, constant_nodes, constant_keys = (v.as_py() for v in row)
+            template = set(zip(constant_nodes or (), constant_keys or ()))
+            constant = [t in template for t in zip(nodes, keys)]
+            texts.append("\n".join(main_lines(lines, constant, list(zip(starts, ends)), parts)))
         yield pa.RecordBatch.from_arrays(
             [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], names=["page_id", "url", "text"]
         )

@@ -220,9 +220,8 @@ def test_page_texts(spark):
     rows += [(50, None, PAGE.format(50)), (51, "nonsense", None), (52, "http://alone.test", "just text"), (53, "http://alone.test/b", "<p>")]
     got = {r.page_id: r.text for r in page_text.page_texts(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
     for i in [*range(12), 50]:
-        # The last line is the same on every page of the host, so it is template there.
-        lines = [f"Story {i} & more", f"First line {i}", "Second <line> goes on"]
-        assert got[i] == "\n".join(lines[:2] if i < 12 else lines)
+        # The last line is the same on every page, but stands inside the article.
+        assert got[i] == "\n".join([f"Story {i} & more", f"First line {i}", "Second <line> goes on"])
     assert (got[51], got[52], got[53]) == ("", "just text", "")
 
 
