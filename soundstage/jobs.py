@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from soundstage.operators import credits, staging, validation
 from soundstage.operators.projection import project_artists, project_tracks
-from soundstage.plans import analytics, approx, changes, graph, merge, merged_catalog, model, recordings, reports, similar
+from soundstage.plans import analytics, approx, changes, graph, history, merge, merged_catalog, model, recordings, reports, similar
 from soundstage.plans import sound_groups as groups
 from soundstage.plans.catalog import build_catalog, load_counts as counts_of_load
 from soundstage.plans.ingest import ingest_catalog as run_ingest
@@ -383,6 +383,34 @@ def merge_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.track_follower_totals(tables["Tracks"], tables["TrackArtists"], tables["Artists"])
 
 
+def withdraw_deliveries(spark: SparkSession, data_dir: str, file_names: list[str] | None = None) -> DataFrame:
+    """Take files back out of the merged catalogue, by default all with records of April 2026; the rows that changed."""
+    tracks, artists = _raw_tracks(spark, data_dir), _raw_artists(spark, data_dir)
+    root = work_path(spark, "withdrawn")
+    before = merged_catalog.merge_batch(spark, root, tracks, artists)
+    if file_names is None:
+        month = F.expr("landed_at >= TIMESTAMP_NTZ'2026-04-01' AND landed_at < TIMESTAMP_NTZ'2026-05-01'")
+        files = tracks.where(month).select("file_name").unionAll(artists.where(month).select("file_name")).distinct()
+    else:
+        files = spark.createDataFrame([(f,) for f in file_names], "file_name string")
+    after = merged_catalog.withdraw_files(spark, root, tracks, artists, files)
+    return merged_catalog.changed_rows(spark, root, before, after)
+
+
+def catalog_history(spark: SparkSession, data_dir: str, cutoff: datetime.datetime = CUTOFF) -> DataFrame:
+    """Every track's rows with the periods in which they stood, from a history written in two batches."""
+    tracks, artists, root = _raw_tracks(spark, data_dir), _raw_artists(spark, data_dir), work_path(spark, "history")
+    early = F.col("landed_at") < F.lit(cutoff).cast("timestamp_ntz")
+    for batch in (early, ~early):
+        history.merge_history(spark, root, tracks.where(batch), artists.where(batch))
+    return VersionedTables(spark, root).read("TrackHistory")
+
+
+def artist_lead_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every artist the most popular current track, and from when until when it was."""
+    return history.artist_lead_tracks(_raw_tracks(spark, data_dir))
+
+
 def repeated_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current tracks listed under several ids with one title and the same artists."""
     latest = staging.stage_tracks_checked(merge.merge_state(None, _raw_tracks(spark, data_dir), "id")).where("size(reasons) = 0")

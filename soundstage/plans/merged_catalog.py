@@ -26,6 +26,7 @@ PARTS = 64
 IDS_PER_PART = 2 ** 40
 
 TRACK_STATE, ARTIST_STATE, CREDITED = "TrackRecords", "ArtistRecords", "CreditedArtists"
+WITHDRAWN = "WithdrawnFiles"
 
 
 def merge_batch(spark: SparkSession, root: str, raw_tracks: DataFrame, raw_artists: DataFrame, parts: int = PARTS) -> int:
@@ -40,26 +41,81 @@ def merge_batch(spark: SparkSession, root: str, raw_tracks: DataFrame, raw_artis
         return store.publish(tables, touched)
 
 
-def _merged(store: VersionedTables, raw_tracks: DataFrame, raw_artists: DataFrame, parts: int) -> tuple[dict, dict]:
-    """The changed parts of every table, and which parts of it they replace."""
+def withdraw_files(spark: SparkSession, root: str, raw_tracks: DataFrame, raw_artists: DataFrame, file_names: DataFrame,
+                   parts: int = PARTS) -> int:
+    """Bring the catalogue to the state it would have if some files had never landed; returns the new version's number.
+
+    ``raw_tracks`` and ``raw_artists`` are all landed records, from which the latest
+    remaining one of each affected id comes back. ``file_names`` has one column.
+    Files withdrawn earlier stay withdrawn; unknown ones change nothing.
+    """
+    store = VersionedTables(spark, root)
+    with scratch_tables():
+        files, earlier = file_names.toDF("file_name"), store.read(WITHDRAWN)
+        files = materialize((files if earlier is None else files.unionAll(earlier)).distinct(), "withdrawn-files")
+        remaining, ids = [], []
+        for raw in (raw_tracks, raw_artists):
+            ids.append(materialize(raw.join(files, "file_name", "left_semi").select("id").distinct(), "withdrawn-ids"))
+            remaining.append(raw.join(ids[-1], "id", "left_semi").join(files, "file_name", "left_anti"))
+        tables, touched = _merged(store, *remaining, parts, forget=ids)
+        return store.publish(tables | {WITHDRAWN: files}, touched)
+
+
+def changed_rows(spark: SparkSession, root: str, before: int, after: int) -> DataFrame:
+    """(entity, id, change) for each track and artist whose stored row differs between two versions.
+
+    ``change`` is removed, restored or reverted (in both versions, but different).
+    Parts that the versions share are not read.
+    """
+    store, found = VersionedTables(spark, root), None
+    old, new = store.tables(before), store.tables(after)
+    for entity, name, id_col in (("track", "Tracks", "TrackId"), ("artist", "Artists", "ArtistId")):
+        folders = old[name]["parts"], new[name]["parts"]
+        parts = {int(p) for p in folders[0] | folders[1] if folders[0].get(p) != folders[1].get(p)}
+        rows = [
+            store.read(name, parts, tables=t).select(F.col(id_col).alias("id"), F.struct("*").alias(c))
+            for t, c in ((old, "was"), (new, "is"))
+        ]
+        changes = rows[0].join(rows[1], "id", "full").where(~F.col("was").eqNullSafe(F.col("is"))).select(
+            F.lit(entity).alias("entity"), "id",
+            F.when(F.col("is").isNull(), "removed").when(F.col("was").isNull(), "restored").otherwise("reverted").alias("change"),
+        )
+        found = changes if found is None else found.unionAll(changes)
+    return found
+
+
+def _merged(store: VersionedTables, raw_tracks: DataFrame, raw_artists: DataFrame, parts: int, forget=None) -> tuple[dict, dict]:
+    """The changed parts of every table, and which parts of it they replace.
+
+    ``forget`` holds the ids of tracks and of artists whose stored records don't count any more.
+    """
     current = store.tables()
 
     def part(id_col):
-        return F.pmod(F.xxhash64(id_col), F.lit(parts)).cast("int").alias(PART)
+        return part_of(id_col, parts)
 
     def stored(name, touched):
         return store.read(name, touched, tables=current)
 
-    tracks = materialize(_track_records(raw_tracks), "batch-tracks")
-    track_parts = _values(tracks.select(part("TrackId")))
+    def parts_of(id_col, records, gone):
+        found = records.select(part(id_col))
+        return found if gone is None else found.unionAll(gone.toDF(id_col).select(part(id_col)))
+
+    def remembered(state, id_col, gone):
+        return state if state is None or gone is None else state.join(gone.toDF(id_col), id_col, "left_anti")
+
+    gone_tracks, gone_artists = forget or (None, None)
+    tracks = materialize(track_records(raw_tracks), "batch-tracks")
+    track_parts = part_numbers(parts_of("TrackId", tracks, gone_tracks))
     before = stored(TRACK_STATE, track_parts)
-    tracks = materialize(merge_state(before, tracks, "TrackId"), "merged-tracks")
+    tracks = materialize(merge_state(remembered(before, "TrackId", gone_tracks), tracks, "TrackId"), "merged-tracks")
     change = _credited(tracks, 1) if before is None else _credited(tracks, 1).unionAll(_credited(before, -1))
     change = materialize(_summed(change).where("tracks != 0"), "credit-changes")
 
-    artists = materialize(_artist_records(raw_artists), "batch-artists")
-    artist_parts = _values(artists.select(part("ArtistId")).unionAll(change.select(part("ArtistId"))))
-    artists = materialize(merge_state(stored(ARTIST_STATE, artist_parts), artists, "ArtistId"), "merged-artists")
+    artists = materialize(artist_records(raw_artists), "batch-artists")
+    artist_parts = part_numbers(parts_of("ArtistId", artists, gone_artists).unionAll(change.select(part("ArtistId"))))
+    known = remembered(stored(ARTIST_STATE, artist_parts), "ArtistId", gone_artists)
+    artists = materialize(merge_state(known, artists, "ArtistId"), "merged-artists")
     counted = stored(CREDITED, artist_parts)
     credited = materialize(
         _summed(change if counted is None else change.unionAll(counted)).where("tracks > 0"), "credited-artists"
@@ -81,10 +137,15 @@ def _merged(store: VersionedTables, raw_tracks: DataFrame, raw_artists: DataFram
     return by_track | by_artist, dict.fromkeys(by_track, track_parts) | dict.fromkeys(by_artist, artist_parts)
 
 
-def _track_records(raw: DataFrame) -> DataFrame:
-    """Per track id its latest record: whether it is kept and valid, its columns and its credits."""
+def part_of(id_col: str, parts: int):
+    """The part that an id's rows belong to."""
+    return F.pmod(F.xxhash64(id_col), F.lit(parts)).cast("int").alias(PART)
+
+
+def track_records(raw: DataFrame, key="id") -> DataFrame:
+    """Per track id (or other ``key``) its latest record: whether it is kept and valid, its columns and its credits."""
     duration = F.col("duration_ms")
-    parsed = parse_tracks(merge_state(None, raw, "id"), keep=["landed_at"]).withColumn(
+    parsed = parse_tracks(merge_state(None, raw, key), keep=["landed_at"]).withColumn(
         "_kept", (F.col("name") != "") & (duration.isNull() | (duration >= MIN_DURATION_MS))
     )
     return parsed.select(
@@ -93,9 +154,9 @@ def _track_records(raw: DataFrame) -> DataFrame:
     )
 
 
-def _artist_records(raw: DataFrame) -> DataFrame:
-    """Per artist id its latest record: whether it is valid, its columns and its genres."""
-    checked = with_artist_reasons(stage_artists_checked(merge_state(None, raw, "id"), keep=["landed_at"]))
+def artist_records(raw: DataFrame, key="id") -> DataFrame:
+    """Per artist id (or other ``key``) its latest record: whether it is valid, its columns and its genres."""
+    checked = with_artist_reasons(stage_artists_checked(merge_state(None, raw, key), keep=["landed_at"]))
     return checked.select(
         F.col("id").alias("ArtistId"), *ORDER_KEY, (F.size("reasons") == 0).alias("_valid"),
         F.struct(*artist_projection()).alias("_values"), "genres",
@@ -113,7 +174,7 @@ def _summed(counts: DataFrame) -> DataFrame:
     return counts.groupBy("ArtistId").agg(F.sum("tracks").alias("tracks"))
 
 
-def _values(numbers: DataFrame) -> set[int]:
+def part_numbers(numbers: DataFrame) -> set[int]:
     """The distinct part numbers in a column; there are no more than parts."""
     return {r[0] for r in numbers.distinct().collect()}
 
