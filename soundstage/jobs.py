@@ -24,7 +24,7 @@ from soundstage.sinks.tables import TABLE_NAMES, publish_views as publish
 from soundstage.sinks.tables import refresh_tables as write_tables, table_counts, view_counts
 from soundstage.sinks.versions import VersionedTables, version_counts
 from soundstage.sources.records import read_artist_rows, read_csv_files, read_track_rows, table_path
-from soundstage.streaming import jobs as streams
+from soundstage.streaming import deliveries, jobs as streams
 
 
 def _raw_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -509,16 +509,23 @@ def stream_annual_top_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out + "/result").orderBy(F.desc_nulls_first("ReleaseYear"))
 
 
+def _landings(spark: SparkSession, data_dir: str, gap: str | None = None) -> DataFrame:
+    out = work_path(spark, "stream-landings")
+    deliveries.start_landings(
+        streams.raw_track_stream(spark, table_path(data_dir, "track_rows")),
+        streams.raw_artist_stream(spark, table_path(data_dir, "artist_rows")), out, out + "/_checkpoint", gap,
+    ).awaitTermination()
+    return deliveries.read_landings(spark, out)
+
+
 def stream_daily_landed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both record tables; records and files per table and path date."""
-    out = work_path(spark, "stream-daily")
-    q = streams.start_daily_landed_counts(
-        streams.raw_track_stream(spark, table_path(data_dir, "track_rows")),
-        streams.raw_artist_stream(spark, table_path(data_dir, "artist_rows")),
-        out + "/result", out + "/_checkpoint",
-    )
-    q.awaitTermination()
-    return spark.read.parquet(out + "/result")
+    return deliveries.daily_counts(_landings(spark, data_dir))
+
+
+def stream_delivery_sessions(spark: SparkSession, data_dir: str, gap: str = deliveries.GAP) -> DataFrame:
+    """Stream both record tables; landed files grouped into sessions separated by quiet time."""
+    return deliveries.delivery_sessions(_landings(spark, data_dir, gap), gap)
 
 
 # --- approximate summaries -----------------------------------------------------------

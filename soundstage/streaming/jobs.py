@@ -13,9 +13,9 @@ Two kinds of sinks keep restarts exactly-once:
   its own earlier output instead of adding to it;
 * aggregations kept in Spark's state store (complete output mode) rewrite
   their small result table after every micro-batch;
-* the per-id credit state behind the load counts lives in the state store
-  (``applyInPandasWithState``); ids updated in a batch are written to that
-  batch's folder, and the latest row per id is the current state.
+* the per-id credit state behind the load counts lives in the state store;
+  ids updated in a batch are written to that batch's folder, and the latest
+  row per id is the current state.
 """
 
 import os
@@ -26,7 +26,6 @@ from soundstage.functions.parsing import edge_trim
 from soundstage.operators.projection import project_artists, project_tracks
 from soundstage.operators.staging import stage_artists_checked, stage_tracks_checked, with_artist_reasons
 from soundstage.plans import reports
-from soundstage.plans.analytics import PATH_DATE
 from soundstage.schemas import RAW_ARTISTS_SCHEMA, RAW_TRACKS_SCHEMA
 
 # Relation ids of streamed bridge rows: the batch id in the high bits, a
@@ -203,32 +202,6 @@ def start_annual_top_energy(stream: DataFrame, result_path: str, checkpoint_dir:
     ).start()
 
 
-def daily_landed_counts(tracks_stream: DataFrame, artists_stream: DataFrame) -> DataFrame:
-    """Streaming records and distinct files per table and path date (state per day)."""
-    def tag(df, name):
-        return df.select(
-            F.lit(name).alias("table_name"),
-            F.try_to_date(F.regexp_extract("file_name", PATH_DATE, 1), "yyyy-MM-dd").alias("path_date"),
-            "file_name",
-        )
-
-    both = tag(tracks_stream, "track_rows").unionByName(tag(artists_stream, "artist_rows"))
-    return both.groupBy("table_name", "path_date").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.size(F.collect_set("file_name")).cast("bigint").alias("files"),
-    )
-
-
-def start_daily_landed_counts(tracks_stream: DataFrame, artists_stream: DataFrame, result_path: str,
-                              checkpoint_dir: str, trigger: dict = None):
-    """Keep landed records and files per table and path date, revising days as late files land."""
-    result = daily_landed_counts(tracks_stream, artists_stream)
-    writer = result.writeStream.outputMode("complete").foreachBatch(_overwrite_result(result_path))
-    return writer.option("checkpointLocation", checkpoint_dir).trigger(
-        **(trigger or {"availableNow": True})
-    ).start()
-
-
 def raw_track_stream(spark: SparkSession, path: str, max_files_per_trigger: int = None) -> DataFrame:
     return landed_stream(spark, path, RAW_TRACKS_SCHEMA, max_files_per_trigger)
 
@@ -239,22 +212,6 @@ def raw_artist_stream(spark: SparkSession, path: str, max_files_per_trigger: int
 
 # --- load counts kept in the state store -----------------------------------------
 
-CREDIT_STATE_SCHEMA = "credited boolean, artist_rows long"
-CREDIT_OUTPUT_SCHEMA = "ArtistId string, credited boolean, artist_rows long"
-
-
-def _update_credit_state(key, batches, state):
-    """Per artist id: whether any streamed track credits it and how many artist rows arrived."""
-    import pandas as pd
-
-    credited, rows = state.get if state.exists else (False, 0)
-    for pdf in batches:
-        credited = bool(credited or (pdf["kind"] == 1).any())
-        rows = int(rows + pdf["n"].sum())
-    state.update((credited, rows))
-    yield pd.DataFrame({"ArtistId": [key[0]], "credited": [credited], "artist_rows": [rows]})
-
-
 def credit_state_updates(tracks_stream: DataFrame, artists_stream: DataFrame) -> DataFrame:
     """Updated per-id credit state after each micro-batch, from both record streams.
 
@@ -263,16 +220,14 @@ def credit_state_updates(tracks_stream: DataFrame, artists_stream: DataFrame) ->
     keeps its credited flag and artist row count, so an artist row counts as
     soon as some track credits it, whichever arrived first.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
     credits = stage_tracks_checked(tracks_stream).select(F.explode("id_artists").alias("_a")).select(
         edge_trim("_a").alias("ArtistId"), F.lit(1).alias("kind"), F.lit(0).cast("long").alias("n")
     )
     rows = artists_stream.select(
         F.coalesce(F.col("id"), F.lit("")).alias("ArtistId"), F.lit(0).alias("kind"), F.lit(1).cast("long").alias("n")
     )
-    return credits.unionByName(rows).groupBy("ArtistId").applyInPandasWithState(
-        _update_credit_state, CREDIT_OUTPUT_SCHEMA, CREDIT_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+    return credits.unionByName(rows).groupBy("ArtistId").agg(
+        (F.max("kind") == 1).alias("credited"), F.sum("n").alias("artist_rows")
     )
 
 

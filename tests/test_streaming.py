@@ -1,6 +1,9 @@
 """Streaming jobs: files landing in several micro-batches and restarts match the batch load."""
 
+import datetime as dt
 import os
+import re
+from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,7 +15,7 @@ from soundstage.plans.catalog import build_catalog
 from soundstage.schemas import ARTIST_FIELDS, TRACK_FIELDS
 from soundstage.session import work_path
 from soundstage.sources.records import read_artist_rows, read_track_rows
-from soundstage.streaming import jobs as streams
+from soundstage.streaming import deliveries, jobs as streams
 from tests.compare import assert_same_bag, rows_of
 from tests.conftest import data_dir
 
@@ -90,14 +93,47 @@ def test_streamed_top_energy_and_daily_counts(spark, raw, tmp_path):
         streams.start_annual_top_energy(
             streams.raw_track_stream(spark, t_land), out + "/top", out + "/_ck/top"
         ).awaitTermination()
-        streams.start_daily_landed_counts(
-            streams.raw_track_stream(spark, t_land), streams.raw_artist_stream(spark, a_land),
-            out + "/daily", out + "/_ck/daily",
+        deliveries.start_landings(
+            streams.raw_track_stream(spark, t_land), streams.raw_artist_stream(spark, a_land), out, out + "/_ck/daily", "24 hours"
         ).awaitTermination()
     cat = build_catalog(tracks, artists)
     assert_same_bag(rows_of(spark.read.parquet(out + "/top")), rows_of(reports.annual_top_energy(cat.tracks)))
-    batch_daily = streams.daily_landed_counts(tracks, artists)
-    assert_same_bag(rows_of(spark.read.parquet(out + "/daily")), rows_of(batch_daily))
+    landed = deliveries.read_landings(spark, out)
+    files = Counter((t, r.file_name) for t, df in (("track_rows", tracks), ("artist_rows", artists)) for r in df.collect())
+    days = {}
+    for (table, name), records in files.items():
+        day = re.search(r"\d{4}-\d\d-\d\d", name)
+        count = days.setdefault((table, day and day[0]), [0, 0])
+        count[0] += records
+        count[1] += 1
+    found = {(r.table_name, r.path_date and str(r.path_date)): [r.records, r.files] for r in deliveries.daily_counts(landed).collect()}
+    assert found == days
+    moments = [(r.landed_at, r.file_name, k) for k, df in enumerate((tracks, artists)) for r in df.collect()]
+    for gap in (6, 24):
+        found = deliveries.delivery_sessions(landed, f"{gap} hours").collect()
+        assert sorted(map(tuple, found)) == sessions_in_order(moments, dt.timedelta(hours=gap))
+
+
+def sessions_in_order(moments, gap):
+    """Sessions from all records in order of landing."""
+    sessions = []
+    for at, name, kind in sorted(moments):
+        if not sessions or at - sessions[-1][1] > gap:
+            sessions.append([at, at, set(), 0, 0])
+        sessions[-1][1] = at
+        sessions[-1][2].add(name)
+        sessions[-1][3 + kind] += 1
+    return [(start, end, len(names), *counts) for start, end, names, *counts in sessions]
+
+
+def test_records_of_sessions_that_are_over(spark):
+    # Made-up landings: two sessions a week apart; only the first one is over.
+    day = dt.datetime(2026, 5, 1, 22)
+    earlier = [day, day + dt.timedelta(hours=20), day + dt.timedelta(days=7)]
+    hours = [-25, -24, 5, 44, 45, 80, 7 * 24 + 1]
+    earlier = spark.createDataFrame([(t,) for t in earlier], "landed_at timestamp_ntz")
+    records = spark.createDataFrame([(h, day + dt.timedelta(hours=h)) for h in hours + [5]], "n int, landed_at timestamp_ntz")
+    assert sorted(r.n for r in deliveries.late_records(records, earlier).collect()) == [-24, 5, 5, 44]
 
 
 def test_load_counts_in_the_state_store_any_arrival_order(spark, raw, tmp_path):
