@@ -9,7 +9,9 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from soundstage import jobs
 from soundstage.operators.staging import stage_tracks
 from soundstage.plans import reports
 from soundstage.plans.catalog import build_catalog
@@ -289,3 +291,22 @@ def test_landed_csv_files_match_python_reader(spark, tmp_path):
             expected.append((f.file_name, line, dict(zip(header, rec))["id"]))
     got = scan_tracks_csv(spark, [str(tmp_path / "drop" / "tracks")], root=str(tmp_path), on_bad="skip")
     assert sorted((r.file_name, r.line_no, r.id) for r in got.collect()) == sorted(expected)
+
+
+def test_duplicate_track_ids_plan_does_not_parse_records(spark, tmp_path):
+    """Rows are grouped by all columns of written tracks, so that planning stays quick for inputs of many files."""
+    # Made-up records: ids 0 to 9 come three times, of which two are exact copies.
+    fields = {
+        "name": "Song", "popularity": "17", "duration_ms": "266242", "explicit": "0", "artists": "['A']", "id_artists": "['a1']",
+        "release_date": "2018-04-26", "danceability": "0.476", "key": "1", "mode": "1", "time_signature": "4",
+        **dict.fromkeys(["energy", "loudness", "speechiness", "acousticness", "instrumentalness", "liveness", "valence"], "0.5"),
+    }
+    n = F.col("id")
+    spark.range(0, 50, 1, 16).select(
+        F.when(n < 30, n % 10).otherwise(n).cast("string").alias("id"), *[F.lit(v).alias(c) for c, v in fields.items()],
+        F.when(n < 20, "100.5").otherwise("99.5").alias("tempo"), F.lit("tracks.csv").alias("file_name"),
+        (n + 2).cast("int").alias("line_no"), F.lit("2026-01-20 12:00:00").cast("timestamp_ntz").alias("landed_at"),
+    ).write.parquet(str(tmp_path / "track_rows.parquet"))
+    found = jobs.duplicate_track_ids(spark, str(tmp_path))
+    assert "regexp" not in found._jdf.queryExecution().analyzed().toString().lower()
+    assert sorted(map(tuple, found.collect())) == [(str(i), 3, 2) for i in range(10)]
