@@ -10,7 +10,8 @@ is equal, which is an ordinary join on one number.
 The number of blocks depends on the size, so sets are grouped in size bands;
 one near the start of a band is also sketched for the band below the start.
 Before two texts are compared, a second sketch of 1,024 parity bits must agree:
-its Hamming distance never exceeds the number of differing members.
+its Hamming distance never exceeds the number of differing members. Long texts
+have a wider one of the same kind, read only for the pairs that are left.
 
 Sets that are equal are joined once, by their first document. Large groups of
 near-copies are first linked through hubs: every block names one member, each
@@ -109,6 +110,22 @@ def parity_bits(members: np.ndarray) -> np.ndarray:
     return np.packbits((seen & 1).astype(np.uint8)).view(np.int64)
 
 
+def wide_parity_bits(members: np.ndarray) -> np.ndarray:
+    """Parities as in ``parity_bits``, at least four for each member, so that they tell long texts apart too."""
+    width = max(64 * SKETCH_LONGS, 1 << (4 * len(members)).bit_length())
+    seen = np.bincount((members & np.uint64(width - 1)).astype(np.int64), minlength=width)
+    return np.packbits((seen & 1).astype(np.uint8), bitorder="little")
+
+
+def parity_distance(bits: np.ndarray, other: np.ndarray) -> int:
+    """Differing bits of two wide sketches; the wider one is folded to the width of the other."""
+    while len(bits) != len(other):
+        if len(bits) < len(other):
+            bits, other = other, bits
+        bits = bits[:len(bits) // 2] ^ bits[len(bits) // 2:]
+    return int(np.bitwise_count(bits ^ other).sum())
+
+
 def _sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
 
@@ -122,15 +139,44 @@ def _sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 pa.array([blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
                 pa.array(keys, pa.list_(pa.int64())),
                 pa.array([parity_bits(s) for s in sets], pa.list_(pa.int64())),
-            ], names=["doc_id", "n", "set_id", "keys", "bits"])
+                pa.array([wide_parity_bits(s).tobytes() for s in sets], pa.binary()),
+            ], names=["doc_id", "n", "set_id", "keys", "bits", "wide"])
+
+    return docs.mapInArrow(
+        sketch, f"doc_id {kind}, n bigint, set_id binary, keys array<bigint>, bits array<bigint>, wide binary"
+    )
+
+
+def _close(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The (a, b) of ``pairs`` whose wide sketches allow a similarity of ``percent``; no similar pair is lost."""
+    kind = sketches.schema["doc_id"].dataType.simpleString()
+    wide = _named_in(pairs, sketches.select("doc_id", "n", "wide"))
+    for end in ("a", "b"):
+        pairs = pairs.join(wide.toDF(end, f"n_{end}", f"wide_{end}"), end)
+
+    def compare(batches):
+        for batch in batches:
+            columns = [batch.column(c) for c in ("n_a", "n_b", "wide_a", "wide_b")]
+            keep = []
+            for n, m, x, y in zip(*columns):
+                apart = parity_distance(np.frombuffer(x.as_py(), np.uint8), np.frombuffer(y.as_py(), np.uint8))
+                keep.append(apart * (100 + percent) <= (n.as_py() + m.as_py()) * (100 - percent))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    return pairs.mapInArrow(compare, f"a {kind}, b {kind}")
+
 
-    return docs.mapInArrow(sketch, f"doc_id {kind}, n bigint, set_id binary, keys array<bigint>, bits array<bigint>")
+def _named_in(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that a pair names, so that no others are shuffled with their texts or sketches."""
+    return docs.join(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "doc_id", "left_semi")
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int, part: str = "true") -> DataFrame:
-    """The (a, b) of ``pairs`` whose whole texts are similar enough; ``part`` may choose some by ``a``."""
+    """The (a, b) of ``pairs``, a written table, whose whole texts are similar enough; ``part`` may choose some by ``a``."""
     kind = docs.schema["doc_id"].dataType.simpleString()
-    texts = pairs.where(part).join(docs.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b").join(
+    pairs = pairs.where(part)
+    docs = _named_in(pairs, docs)
+    texts = pairs.join(docs.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b").join(
         docs.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")).where(part), "a"
     ).select("a", "b", "text_a", "text_b")
 
@@ -195,6 +241,7 @@ def _near_copies(docs: DataFrame, words: int, percent: int) -> DataFrame:
         for i in range(PASSES)
     ]
     rest = materialize(reduce(DataFrame.union, rest).distinct(), "pairs-apart")
+    rest = materialize(_close(rest, chosen, percent), "close-pairs")
     linked = [
         materialize(_verified(rest, texts, words, percent, f"pmod(xxhash64(a), {TEXT_PASSES}) = {i}"), "linked")
         for i in range(TEXT_PASSES)
@@ -231,9 +278,8 @@ def _nearest_hubs(to_hubs: DataFrame, known: DataFrame, percent: int) -> DataFra
     most = to_hubs.where("doc_id != hub").groupBy("doc_id", "hub").agg(F.count(F.lit(1)).alias("blocks")).groupBy(
         "doc_id"
     ).agg(F.max_by("hub", F.struct("blocks", "hub")).alias("hub"))
-    return most.join(known, "doc_id").join(hubs, "hub").where(
-        _near_enough(percent, "n", "bits", "hub_n", "hub_bits")
-    ).select(F.col("hub").alias("a"), F.col("doc_id").alias("b"))
+    near = most.join(known, "doc_id").join(hubs, "hub").where(_near_enough(percent, "n", "bits", "hub_n", "hub_bits"))
+    return materialize(near.select(F.col("hub").alias("a"), F.col("doc_id").alias("b")), "nearest-hubs")
 
 
 def _blocks_apart(blocks: DataFrame, groups: DataFrame) -> DataFrame:

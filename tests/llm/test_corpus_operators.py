@@ -87,6 +87,23 @@ def test_near_copies(docs, no_docs):
     assert ngram_join.near_copies(no_docs).count() == 0
 
 
+def test_sketches_tell_long_texts_apart(spark):
+    """Long texts with much in common, but too little, are ruled out before their texts are compared."""
+    # Made-up word hashes: 2 shares 85 % with 1, and 3 shares 50 %.
+    numbers = np.random.default_rng(1).integers(0, 2 ** 63, 30_000).astype(np.uint64)
+    sets = {1: numbers[:10_000], 2: numbers[800:10_800], 3: numbers[3_333:13_333]}
+    for a, b in ((1, 2), (1, 3), (2, 3)):
+        wide = [ngram_join.wide_parity_bits(sets[i]) for i in (a, b)]
+        assert ngram_join.parity_distance(*wide) <= len(np.setxor1d(sets[a], sets[b]))
+    short = ngram_join.wide_parity_bits(numbers[:8_000])
+    assert len(short) < len(wide[0])
+    assert ngram_join.parity_distance(short, ngram_join.wide_parity_bits(sets[1])) <= 2_000
+    rows = [(i, len(s), bytearray(ngram_join.wide_parity_bits(s).tobytes())) for i, s in sets.items()]
+    sketches = spark.createDataFrame(rows, "doc_id bigint, n bigint, wide binary")
+    pairs = spark.createDataFrame([(1, 2), (1, 3)], "a bigint, b bigint")
+    assert [tuple(r) for r in ngram_join._close(pairs, sketches, 80).collect()] == [(1, 2)]
+
+
 def test_prefix_token_counts(docs, no_docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library = Tokenizer.from_file(path)
