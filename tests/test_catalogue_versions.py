@@ -153,6 +153,17 @@ def test_similar_tracks_recall(spark, n, copies):
     assert near >= 0.9 * len(found)
 
 
+def test_similar_tracks_do_not_depend_on_regions(spark, monkeypatch):
+    values = np.random.default_rng(3).standard_normal((900, len(MEASURES))).round(2)
+    rows = [(f"t{i:05d}", *map(float, v)) for i, v in enumerate(values)]
+    tracks = spark.createDataFrame(rows, "TrackId string, " + ", ".join(f"{m} double" for m in MEASURES))
+    found = []
+    for size in (100_000, 100):
+        monkeypatch.setattr("soundstage.plans.similar.REGION", size)
+        found.append(sorted((r.TrackId, r["rank"], round(r.distance, 9)) for r in similar_tracks(tracks, 5, cell=50).collect()))
+    assert found[0] == found[1] and len(found[0]) == 4500
+
+
 def k_means(points, k, rng):
     """Plain k-means from random tracks until nothing changes; the sum of squared distances."""
     centres = points[rng.choice(len(points), k, replace=False)]
