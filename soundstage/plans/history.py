@@ -8,20 +8,21 @@ again. Periods in which nothing changed are derived from it.
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from soundstage.operators.numbering import ordered_row_number
-from soundstage.plans.merge import merge_state
-from soundstage.plans.merged_catalog import PARTS, artist_records, part_of, part_numbers, track_records
+from soundstage.plans.merge import ORDER_KEY, merge_state
+from soundstage.plans.merged_catalog import PARTS, artist_rows, part_of, part_numbers, track_rows
 from soundstage.session import materialize, scratch_tables
 from soundstage.sinks.versions import PART, VersionedTables
 
 
-def periods(states: DataFrame, key: str, row: Column, time: str = "landed_at") -> DataFrame:
+def periods(states: DataFrame, key: str | list[str], row: Column, time: str = "landed_at") -> DataFrame:
     """(key, row, valid_from, valid_to): the longest periods in which ``row`` stays the same.
 
     ``states`` has one row per key and time, valid until the key's next one. While
     ``row`` is null there is no period; the last one ends with null.
     """
-    in_time = Window.partitionBy(key).orderBy("valid_from")
-    changes = states.select(key, F.col(time).alias("valid_from"), row.alias("row")).withColumn(
+    keys = [key] if isinstance(key, str) else key
+    in_time = Window.partitionBy(*keys).orderBy("valid_from")
+    changes = states.select(*keys, F.col(time).alias("valid_from"), row.alias("row")).withColumn(
         "before", F.lag("row").over(in_time)
     ).where(~F.col("row").eqNullSafe(F.col("before"))).drop("before")
     return changes.withColumn("valid_to", F.lead("valid_from").over(in_time)).where("row IS NOT NULL")
@@ -36,19 +37,20 @@ def merge_history(spark: SparkSession, root: str, raw_tracks: DataFrame, raw_art
     store = VersionedTables(spark, root)
     current, tables, touched = store.tables(), {}, {}
     with scratch_tables():
-        for name, id_col, records in (
-            ("Track", "TrackId", track_records(raw_tracks, ["id", "landed_at"])),
-            ("Artist", "ArtistId", artist_records(raw_artists, ["id", "landed_at"])),
+        for name, id_col, raw, records in (
+            ("Track", "TrackId", raw_tracks, track_rows(raw_tracks)), ("Artist", "ArtistId", raw_artists, artist_rows(raw_artists)),
         ):
-            records = materialize(records, "landed-versions")
-            numbers = part_numbers(records.select(part_of(id_col, parts)))
+            numbers = part_numbers(raw.select(part_of("id", parts)))
             stored = store.read(f"{name}Versions", numbers, tables=current)
-            versions = materialize(merge_state(stored, records, [id_col, "landed_at"]), "merged-versions")
-            history = periods(versions, id_col, F.when(F.col("_valid"), F.col("_values")))
-            tables[f"{name}Versions"] = versions.withColumn(PART, part_of(id_col, parts))
-            tables[f"{name}History"] = history.select(part_of(id_col, parts), "row.*", "valid_from", "valid_to")
+            rows = (records if stored is None else stored.unionByName(records)).withColumn(PART, part_of(id_col, parts))
+            # Rows of a part stay together from here on, so that no table is dealt out again to be written.
+            versions = materialize(merge_state(None, rows.repartition(PART), [PART, id_col, "landed_at"]), "merged-versions")
+            history = periods(versions.select(id_col, "landed_at", "_valid", "_values", PART).repartition(PART), [PART, id_col],
+                              F.when(F.col("_valid"), F.col("_values")))
+            tables[f"{name}Versions"] = versions
+            tables[f"{name}History"] = history.select(PART, "row.*", "valid_from", "valid_to")
             touched |= {f"{name}Versions": numbers, f"{name}History": numbers}
-        return store.publish(tables, touched)
+        return store.publish(tables, touched, together=True)
 
 
 def artist_lead_tracks(raw_tracks: DataFrame) -> DataFrame:
@@ -60,9 +62,11 @@ def artist_lead_tracks(raw_tracks: DataFrame) -> DataFrame:
     it. So tracks are never compared in pairs, and an artist with very many tracks is
     aggregated before rows are shuffled.
     """
-    versions = track_records(raw_tracks, ["id", "landed_at"])
+    # Only what decides a lead is compared and sent.
     state = F.struct(F.col("_values.Popularity").alias("Popularity"), F.array_sort(F.array_distinct("credits")).alias("credits"))
-    credited = materialize(periods(versions, "TrackId", F.when(F.col("_valid"), state)), "credit-periods")
+    rows = track_rows(raw_tracks).select("TrackId", *ORDER_KEY, F.when(F.col("_valid"), state).alias("state"))
+    versions = merge_state(None, rows, ["TrackId", "landed_at"])
+    credited = materialize(periods(versions, "TrackId", F.col("state")), "credit-periods")
     moments = credited.select(F.col("valid_from").alias("time")).unionAll(
         credited.where("valid_to IS NOT NULL").select("valid_to")
     ).distinct()

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from soundstage.functions.parsing import edge_trim
 from soundstage.operators.projection import artist_projection, track_projection
-from soundstage.operators.staging import MIN_DURATION_MS, parse_tracks, stage_artists_checked, with_artist_reasons
-from soundstage.plans.merge import ORDER_KEY, merge_state
+from soundstage.operators.staging import parse_tracks, stage_artists_checked, with_artist_reasons
+from soundstage.plans.merge import ORDER_KEY, merge_state, with_kept
 from soundstage.session import materialize, scratch_tables
 from soundstage.sinks.versions import PART, VersionedTables
 
@@ -38,7 +38,7 @@ def merge_batch(spark: SparkSession, root: str, raw_tracks: DataFrame, raw_artis
     store = VersionedTables(spark, root)
     with scratch_tables():
         tables, touched = _merged(store, raw_tracks, raw_artists, parts)
-        return store.publish(tables, touched)
+        return store.publish(tables, touched, together=True)
 
 
 def withdraw_files(spark: SparkSession, root: str, raw_tracks: DataFrame, raw_artists: DataFrame, file_names: DataFrame,
@@ -58,14 +58,14 @@ def withdraw_files(spark: SparkSession, root: str, raw_tracks: DataFrame, raw_ar
             ids.append(materialize(raw.join(files, "file_name", "left_semi").select("id").distinct(), "withdrawn-ids"))
             remaining.append(raw.join(ids[-1], "id", "left_semi").join(files, "file_name", "left_anti"))
         tables, touched = _merged(store, *remaining, parts, forget=ids)
-        return store.publish(tables | {WITHDRAWN: files}, touched)
+        return store.publish(tables | {WITHDRAWN: files}, touched, together=True)
 
 
 def changed_rows(spark: SparkSession, root: str, before: int, after: int) -> DataFrame:
     """(entity, id, change) for each track and artist whose stored row differs between two versions.
 
     ``change`` is removed, restored or reverted (in both versions, but different).
-    Parts that the versions share are not read.
+    Parts that the versions share are not read, and rows are compared by their SHA-256.
     """
     store, found = VersionedTables(spark, root), None
     old, new = store.tables(before), store.tables(after)
@@ -73,7 +73,7 @@ def changed_rows(spark: SparkSession, root: str, before: int, after: int) -> Dat
         folders = old[name]["parts"], new[name]["parts"]
         parts = {int(p) for p in folders[0] | folders[1] if folders[0].get(p) != folders[1].get(p)}
         rows = [
-            store.read(name, parts, tables=t).select(F.col(id_col).alias("id"), F.struct("*").alias(c))
+            store.read(name, parts, tables=t).select(F.col(id_col).alias("id"), F.unhex(F.sha2(F.to_json(F.struct("*")), 256)).alias(c))
             for t, c in ((old, "was"), (new, "is"))
         ]
         changes = rows[0].join(rows[1], "id", "full").where(~F.col("was").eqNullSafe(F.col("is"))).select(
@@ -97,42 +97,46 @@ def _merged(store: VersionedTables, raw_tracks: DataFrame, raw_artists: DataFram
     def stored(name, touched):
         return store.read(name, touched, tables=current)
 
-    def parts_of(id_col, records, gone):
-        found = records.select(part(id_col))
-        return found if gone is None else found.unionAll(gone.toDF(id_col).select(part(id_col)))
-
     def remembered(state, id_col, gone):
         return state if state is None or gone is None else state.join(gone.toDF(id_col), id_col, "left_anti")
 
     gone_tracks, gone_artists = forget or (None, None)
-    tracks = materialize(track_records(raw_tracks), "batch-tracks")
-    track_parts = part_numbers(parts_of("TrackId", tracks, gone_tracks))
+    track_parts = part_numbers((raw_tracks.select("id") if gone_tracks is None else gone_tracks).select(part("id")))
     before = stored(TRACK_STATE, track_parts)
-    tracks = materialize(merge_state(remembered(before, "TrackId", gone_tracks), tracks, "TrackId"), "merged-tracks")
+    tracks = track_rows(raw_tracks)
+    known = remembered(before, "TrackId", gone_tracks)
+    tracks = (tracks if known is None else known.unionByName(tracks)).select("*", part("TrackId"))
+    # Rows of a part stay together from here on, so that no table is dealt out again to be written.
+    tracks = merge_state(None, tracks.repartition(PART), [PART, "TrackId"])
+    tracks = materialize(tracks.withColumn("_earlier", _earlier("TrackId", "credits")), "merged-tracks")
     change = _credited(tracks, 1) if before is None else _credited(tracks, 1).unionAll(_credited(before, -1))
     change = materialize(_summed(change).where("tracks != 0"), "credit-changes")
 
-    artists = materialize(artist_records(raw_artists), "batch-artists")
-    artist_parts = part_numbers(parts_of("ArtistId", artists, gone_artists).unionAll(change.select(part("ArtistId"))))
+    ids = (raw_artists.select("id") if gone_artists is None else gone_artists).unionAll(change.select("ArtistId"))
+    artist_parts = part_numbers(ids.toDF("id").select(part("id")))
+    artists = artist_rows(raw_artists)
     known = remembered(stored(ARTIST_STATE, artist_parts), "ArtistId", gone_artists)
-    artists = materialize(merge_state(known, artists, "ArtistId"), "merged-artists")
+    artists = artists if known is None else known.unionByName(artists)
+    columns = [c for c in artists.columns if c not in ["ArtistId", *ORDER_KEY]]
     counted = stored(CREDITED, artist_parts)
-    credited = materialize(
-        _summed(change if counted is None else change.unionAll(counted)).where("tracks > 0"), "credited-artists"
-    )
+    rows = artists.select("ArtistId", F.struct(*ORDER_KEY, *columns).alias("record")).unionByName(
+        change if counted is None else change.unionByName(counted), allowMissingColumns=True
+    ).select("*", part("ArtistId"))
+    merged = rows.repartition(PART).groupBy(PART, "ArtistId").agg(F.max("record").alias("record"), F.sum("tracks").alias("tracks"))
+    merged = materialize(merged.withColumn("_earlier", _earlier("ArtistId", "record.genres")), "merged-artists")
 
     good_tracks = tracks.where("_valid")
-    good_artists = artists.where("_valid").join(credited, "ArtistId", "left_semi")
+    good_artists = merged.where("record._valid AND tracks > 0")
     by_track = {
-        TRACK_STATE: tracks.select("*", part("TrackId")),
-        "Tracks": good_tracks.select("_values.*", part("TrackId")),
-        "TrackArtists": _relations(good_tracks, "TrackArtistRelId", "TrackId", "credits", "ArtistId", part("TrackId")),
+        TRACK_STATE: tracks.drop("_earlier"),
+        "Tracks": good_tracks.select("_values.*", PART),
+        "TrackArtists": _relations(good_tracks, "TrackArtistRelId", "TrackId", "credits", "ArtistId"),
     }
     by_artist = {
-        ARTIST_STATE: artists.select("*", part("ArtistId")),
-        CREDITED: credited.select("*", part("ArtistId")),
-        "Artists": good_artists.select("_values.*", part("ArtistId")),
-        "ArtistGenres": _relations(good_artists, "ArtistGenreRelId", "ArtistId", "genres", "GenreName", part("ArtistId")),
+        ARTIST_STATE: merged.where("record IS NOT NULL").select("ArtistId", "record.*", PART),
+        CREDITED: merged.where("tracks > 0").select("ArtistId", "tracks", PART),
+        "Artists": good_artists.select("record._values.*", PART),
+        "ArtistGenres": _relations(good_artists, "ArtistGenreRelId", "ArtistId", "record.genres", "GenreName"),
     }
     return by_track | by_artist, dict.fromkeys(by_track, track_parts) | dict.fromkeys(by_artist, artist_parts)
 
@@ -142,27 +146,28 @@ def part_of(id_col: str, parts: int):
     return F.pmod(F.xxhash64(id_col), F.lit(parts)).cast("int").alias(PART)
 
 
-def track_records(raw: DataFrame, key="id") -> DataFrame:
-    """Per track id (or other ``key``) its latest record: whether it is kept and valid, its columns and its credits."""
-    duration = F.col("duration_ms")
-    parsed = parse_tracks(merge_state(None, raw, key), keep=["landed_at"]).withColumn(
-        "_kept", (F.col("name") != "") & (duration.isNull() | (duration >= MIN_DURATION_MS))
-    )
-    return parsed.select(
+def track_rows(raw: DataFrame) -> DataFrame:
+    """Every track record: whether it is kept and valid, its columns and its credits."""
+    return with_kept(parse_tracks(raw, keep=["landed_at"])).select(
         F.col("id").alias("TrackId"), *ORDER_KEY, "_kept", (F.col("_kept") & (F.size("reasons") == 0)).alias("_valid"),
         F.struct(*track_projection()).alias("_values"), F.transform("id_artists", edge_trim).alias("credits"),
     )
 
 
-def artist_records(raw: DataFrame, key="id") -> DataFrame:
-    """Per artist id (or other ``key``) its latest record: whether it is valid, its columns and its genres."""
-    checked = with_artist_reasons(stage_artists_checked(merge_state(None, raw, key), keep=["landed_at"]))
+def artist_rows(raw: DataFrame) -> DataFrame:
+    """Every artist record: whether it is valid, its columns and its genres."""
+    checked = with_artist_reasons(stage_artists_checked(raw, keep=["landed_at"]))
     return checked.select(
         F.col("id").alias("ArtistId"), *ORDER_KEY, (F.size("reasons") == 0).alias("_valid"),
         F.struct(*artist_projection()).alias("_values"), "genres",
     )
 
 
+def track_records(raw: DataFrame, key="id") -> DataFrame:
+    """Per track id (or other ``key`` of the landed records) its latest record, as in :func:`track_rows`."""
+    return track_rows(merge_state(None, raw, key))
+
+
 def _credited(tracks: DataFrame, sign: int) -> DataFrame:
     """(ArtistId, tracks): the kept tracks that credit each artist, counted with a sign."""
     return _summed(tracks.where("_kept").select(
@@ -179,8 +184,15 @@ def part_numbers(numbers: DataFrame) -> set[int]:
     return {r[0] for r in numbers.distinct().collect()}
 
 
-def _relations(parents: DataFrame, rel_id: str, id_col: str, list_col: str, value: str, part) -> DataFrame:
-    """One row per list element, numbered within the parent's part."""
-    rows = parents.select(id_col, part, F.posexplode(list_col).alias("_at", value))
-    number = F.row_number().over(Window.partitionBy(PART).orderBy(id_col, "_at"))
-    return rows.select((F.col(PART) * F.lit(IDS_PER_PART) + number).cast("bigint").alias(rel_id), id_col, value, PART)
+def _earlier(id_col: str, list_col: str):
+    """How many list elements the ids before this one have in its part."""
+    before = Window.partitionBy(PART).orderBy(id_col).rowsBetween(Window.unboundedPreceding, -1)
+    size = F.when(F.col(list_col).isNotNull(), F.size(list_col)).otherwise(0)
+    return F.coalesce(F.sum(size).over(before), F.lit(0)).cast("bigint")
+
+
+def _relations(parents: DataFrame, rel_id: str, id_col: str, list_col: str, value: str) -> DataFrame:
+    """One row per list element, with a number that is unique and lies in the range of the parent's part."""
+    rows = parents.select(id_col, PART, "_earlier", F.posexplode(list_col).alias("_at", value))
+    number = F.col(PART) * F.lit(IDS_PER_PART) + F.col("_earlier") + F.col("_at") + 1
+    return rows.select(number.cast("bigint").alias(rel_id), id_col, value, PART)

@@ -16,6 +16,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
+from soundstage.session import shuffles_dropped
+
 PART = "_part"
 
 
@@ -55,19 +57,22 @@ class VersionedTables:
         schema = StructType.fromJson(table["schema"])
         return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
 
-    def publish(self, tables: dict, parts: dict | None = None) -> int:
+    def publish(self, tables: dict, parts: dict | None = None, together: bool = False) -> int:
         """Write a new version and make it current; returns its number.
 
         ``tables`` maps names to DataFrames. Those named in ``parts`` hold a column
         ``_part`` with whole numbers, and replace the parts listed there; their other
-        parts stay as they are. Tables that are not given stay as they are too.
+        parts stay as they are. Tables that are not given stay as they are too. With
+        ``together``, the rows of each part already lie in few tasks and are written from there.
         """
         described, folder = self.tables(), f"data/{uuid.uuid4().hex}"
         for name, df in tables.items():
             target = f"{folder}/{name}"
             schema = json.loads(df.drop(PART).schema.json())
             if name in (parts or {}):
-                df.repartition(PART).write.partitionBy(PART).parquet(f"{self.root}/{target}")
+                placed = df if together else df.repartition(PART)
+                with shuffles_dropped(self.spark):
+                    placed.write.partitionBy(PART).option("compression", "zstd").parquet(f"{self.root}/{target}")
                 kept = {p: f for p, f in described.get(name, {"parts": {}})["parts"].items() if int(p) not in parts[name]}
                 written = [f.getPath().getName() for f in self._files.listStatus(self._path(target))]
                 kept |= {n.split("=")[1]: f"{target}/{n}" for n in written if n.startswith(f"{PART}=")}
