@@ -182,3 +182,10 @@ def test_top_credited_includes_heavy_hitters(spark, raw):
         if a and c > n / k:
             assert a in got and abs(got[a] - c) <= 0.001 * n
     assert len(got) <= k and "" not in got
+
+
+def test_collaboration_rank_settles_in_few_rounds(spark):
+    """A line of artists, on which plain iteration takes about a hundred rounds."""
+    rows = [(f"t{i}", a) for i in range(12) for a in (f"a{i:02d}", f"a{i + 1:02d}")]
+    found = graph.collaboration_rank(spark.createDataFrame(rows, "TrackId string, ArtistId string"), max_rounds=40).collect()
+    assert len(found) == 13 and abs(sum(r.score for r in found) - 1) < 1e-9
