@@ -14,7 +14,9 @@ The credited-id set comes from every staged track, valid or not, and the
 counts are taken before validation, as the loader does.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, functions as F
 
@@ -38,16 +40,35 @@ GENRE_MODES = ("list", "tokens")
 
 @dataclass
 class Catalog:
-    """Lazy DataFrames of one catalogue load."""
+    """Lazy DataFrames of one catalogue load.
+
+    Artists are checked when something first asks for them: what needs tracks and
+    credits alone neither joins nor writes any.
+    """
 
     checked_tracks: DataFrame   # staged tracks with reasons and record
     credited_ids: DataFrame     # distinct trimmed credited ids (ArtistId)
-    checked_artists: DataFrame  # credited staged artists with reasons and record
     tracks: DataFrame
     track_artists: DataFrame
-    artists: DataFrame
-    artist_genres: DataFrame
     track_credits: DataFrame    # TrackArtists rows without relation ids (no numbering work)
+    check_artists: Callable[[], DataFrame]
+    genre_mode: str = "list"
+
+    @cached_property
+    def checked_artists(self) -> DataFrame:
+        """Credited staged artists with reasons and record."""
+        return self.check_artists()
+
+    @property
+    def artists(self) -> DataFrame:
+        return project_artists(valid(self.checked_artists))
+
+    @property
+    def artist_genres(self) -> DataFrame:
+        parents, trim = valid(self.checked_artists), None
+        if self.genre_mode == "tokens":
+            parents, trim = parents.withColumn("genres", genre_tokens("genres_text")), edge_trim
+        return numbered_bridge(parents, "id", "genres", "ArtistGenreRelId", "ArtistId", "GenreName", trim=trim)
 
     @property
     def rejects(self) -> DataFrame:
@@ -106,9 +127,10 @@ def build_catalog(raw_tracks: DataFrame, raw_artists: DataFrame, genre_mode: str
     # The artist-name lists feed no catalogue output, so they are not carried.
     checked = cut(stage_tracks_checked(raw_tracks).drop("artists"), "checked-tracks")
     credited_ids = distinct_track_artists(checked)
-    artists_checked = cut(with_artist_reasons(
-        semi_join_artists(stage_artists_checked(raw_artists), credited_ids)
-    ), "checked-artists")
+
+    def check_artists():
+        credited = semi_join_artists(stage_artists_checked(raw_artists), credited_ids)
+        return cut(with_artist_reasons(credited), "checked-artists")
 
     good_tracks = valid(checked)
     tracks = project_tracks(good_tracks)
@@ -118,23 +140,12 @@ def build_catalog(raw_tracks: DataFrame, raw_artists: DataFrame, genre_mode: str
 
     track_credits = bridge_track_artists(good_tracks).select("TrackId", "ArtistId")
 
-    good_artists = valid(artists_checked)
-    artists = project_artists(good_artists)
-    if genre_mode == "list":
-        genre_parents, trim = good_artists, None
-    else:
-        genre_parents = good_artists.withColumn("genres", genre_tokens("genres_text"))
-        trim = edge_trim
-    artist_genres = numbered_bridge(
-        genre_parents, "id", "genres", "ArtistGenreRelId", "ArtistId", "GenreName", trim=trim
-    )
     return Catalog(
         checked_tracks=checked,
         credited_ids=credited_ids,
-        checked_artists=artists_checked,
         tracks=tracks,
         track_artists=track_artists,
-        artists=artists,
-        artist_genres=artist_genres,
         track_credits=track_credits,
+        check_artists=check_artists,
+        genre_mode=genre_mode,
     )

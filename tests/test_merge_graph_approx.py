@@ -189,3 +189,16 @@ def test_collaboration_rank_settles_in_few_rounds(spark):
     rows = [(f"t{i}", a) for i in range(12) for a in (f"a{i:02d}", f"a{i + 1:02d}")]
     found = graph.collaboration_rank(spark.createDataFrame(rows, "TrackId string, ArtistId string"), max_rounds=40).collect()
     assert len(found) == 13 and abs(sum(r.score for r in found) - 1) < 1e-9
+
+
+def test_credits_are_read_without_checking_artists(raw):
+    written = []
+
+    def cut(df, name):
+        written.append(name)
+        return df
+
+    cat = build_catalog(*raw, cut=cut)
+    assert cat.track_credits.columns == ["TrackId", "ArtistId"] and written == ["checked-tracks"]
+    assert cat.artists.columns[0] == cat.artist_genres.columns[1] == "ArtistId"
+    assert written == ["checked-tracks", "checked-artists"]
