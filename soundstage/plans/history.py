@@ -56,16 +56,17 @@ def merge_history(spark: SparkSession, root: str, raw_tracks: DataFrame, raw_art
 def artist_lead_tracks(raw_tracks: DataFrame) -> DataFrame:
     """For every credited artist the most popular current track, and from when until when it was.
 
-    Moments of landing are numbered, and each period in which a track credits an
-    artist is cut into blocks of 1, 2, 4, ... moments. The best track of a block is a
-    grouped minimum, and the best one at a moment the best of the few blocks around
-    it. So tracks are never compared in pairs, and an artist with very many tracks is
-    aggregated before rows are shuffled.
+    Most tracks credit an artist to this day. Of these, the best at a moment is the
+    best one so far. A credit that ended is cut into blocks of 1, 2, 4, ... numbered
+    moments of landing. The best track of a block is a grouped minimum, and the best one
+    at a moment the best of the few blocks around it; only moments within such a credit
+    look there. So tracks are never compared in pairs, and an artist with very many
+    tracks is aggregated before rows are shuffled.
     """
     # Only what decides a lead is compared and sent.
     state = F.struct(F.col("_values.Popularity").alias("Popularity"), F.array_sort(F.array_distinct("credits")).alias("credits"))
     rows = track_rows(raw_tracks).select("TrackId", *ORDER_KEY, F.when(F.col("_valid"), state).alias("state"))
-    versions = merge_state(None, rows, ["TrackId", "landed_at"])
+    versions = merge_state(None, rows.repartition("TrackId"), ["TrackId", "landed_at"])
     credited = materialize(periods(versions, "TrackId", F.col("state")), "credit-periods")
     moments = credited.select(F.col("valid_from").alias("time")).unionAll(
         credited.where("valid_to IS NOT NULL").select("valid_to")
@@ -83,25 +84,46 @@ def artist_lead_tracks(raw_tracks: DataFrame) -> DataFrame:
             F.struct(F.col("row.Popularity").isNull().alias("unknown"), (-F.col("row.Popularity")).alias("below"), "TrackId").alias("track"),
         ).where("ArtistId != ''"), "credit-spans",
     )
+    ended = spans.where("b IS NOT NULL")
     blocks = F.expr(f"""
         flatten(transform(
             transform(sequence(0, {levels}), l -> struct(
-                l, shiftright(a + shiftleft(1L, l) - 1, l) AS first, shiftright(coalesce(b, shiftleft(1L, {levels})), l) AS after
+                l, shiftright(a + shiftleft(1L, l) - 1, l) AS first, shiftright(b, l) AS after
             )),
             s -> filter(array(
                 if(s.first < s.after AND s.first % 2 = 1, struct(s.l AS level, s.first AS block), null),
                 if(s.first < s.after AND s.after % 2 = 1, struct(s.l AS level, s.after - 1 AS block), null)
             ), x -> x IS NOT NULL)
         ))""")
-    best = spans.select("ArtistId", "track", F.explode(blocks).alias("at")).groupBy("ArtistId", "at.level", "at.block").agg(
-        F.min("track").alias("track")
+    best = ended.select("ArtistId", "track", F.explode(blocks).alias("at")).groupBy("ArtistId", "at.level", "at.block").agg(
+        F.min("track").alias("of_block")
     )
-    points = spans.select("ArtistId", F.explode(F.array("a", "b")).alias("moment")).where("moment IS NOT NULL").distinct()
-    around = points.select(
-        "ArtistId", "moment", F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("level")
+    points = materialize(_turning_points(spans, ended), "turning-points")
+    around = points.where("open > 0").select(
+        "ArtistId", "moment", "track", F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("level")
     ).withColumn("block", F.expr("shiftright(moment, level)"))
-    leads = around.join(best, ["ArtistId", "level", "block"], "left").groupBy("ArtistId", "moment").agg(F.min("track").alias("track"))
-    dated = leads.join(moments, "moment")
+    leads = around.join(best, ["ArtistId", "level", "block"], "left").groupBy("ArtistId", "moment").agg(
+        F.min(F.least("track", "of_block")).alias("track")
+    )
+    dated = leads.unionByName(points.where("open = 0").select("ArtistId", "moment", "track")).join(moments, "moment")
     return periods(dated, "ArtistId", F.col("track"), "time").select(
         "ArtistId", "valid_from", "valid_to", "row.TrackId", (-F.col("row.below")).cast("int").alias("Popularity")
     )
+
+
+def _turning_points(spans: DataFrame, ended: DataFrame) -> DataFrame:
+    """(ArtistId, moment, track, open): the moments at which an artist's lead may change.
+
+    ``track`` is the best so far of the credits without an end, ``open`` the number of
+    those that last at the moment but end later.
+    """
+    events = spans.select("ArtistId", F.col("a").alias("moment"), F.when(F.col("b").isNull(), F.col("track")).alias("track"),
+                          F.when(F.col("b").isNull(), 0).otherwise(1).alias("open"))
+    events = events.unionAll(ended.select("ArtistId", "b", F.lit(None), F.lit(-1)))
+    so_far = Window.partitionBy("ArtistId").orderBy("moment")
+    points = events.groupBy("ArtistId", "moment").agg(F.min("track").alias("track"), F.sum("open").alias("open")).select(
+        "ArtistId", "moment", F.min("track").over(so_far).alias("track"), F.sum("open").over(so_far).alias("open")
+    )
+    return points.withColumns({"track_before": F.lag("track").over(so_far), "open_before": F.lag("open").over(so_far)}).where(
+        "open > 0 OR open_before > 0 OR NOT track <=> track_before"
+    ).drop("track_before", "open_before")

@@ -71,6 +71,15 @@ def test_lead_tracks(spark, raw):
     assert history.artist_lead_tracks(tracks.limit(0)).collect() == []
 
 
+def test_moments_that_change_no_lead_are_left_out(spark):
+    # Made-up credits: 50 tracks, each less popular than the one before; one credit ends at moment 30.
+    spans = spark.range(1, 51).selectExpr(
+        "'x' AS ArtistId", "id AS a", "if(id = 29, 30L, null) AS b", "struct(false AS unknown, id AS below, string(id) AS TrackId) AS track"
+    )
+    points = history._turning_points(spans, spans.where("b IS NOT NULL")).orderBy("moment").collect()
+    assert [(p.moment, p.track.below, p.open) for p in points] == [(1, 1, 0), (29, 1, 1), (30, 1, 0)]
+
+
 def test_withdrawn_files_leave_no_trace(spark, raw):
     tracks, artists = raw
     names = [r[0] for r in tracks.select("file_name").unionAll(artists.select("file_name")).distinct().orderBy("file_name").collect()]
