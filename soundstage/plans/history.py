@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from soundstage.operators.numbering import ordered_row_number
 from soundstage.plans.merge import ORDER_KEY, merge_state
 from soundstage.plans.merged_catalog import PARTS, artist_rows, part_of, part_numbers, track_rows
-from soundstage.session import materialize, scratch_tables
+from soundstage.session import materialize
 from soundstage.sinks.versions import PART, VersionedTables
 
 
@@ -36,21 +36,29 @@ def merge_history(spark: SparkSession, root: str, raw_tracks: DataFrame, raw_art
     """
     store = VersionedTables(spark, root)
     current, tables, touched = store.tables(), {}, {}
-    with scratch_tables():
-        for name, id_col, raw, records in (
-            ("Track", "TrackId", raw_tracks, track_rows(raw_tracks)), ("Artist", "ArtistId", raw_artists, artist_rows(raw_artists)),
-        ):
-            numbers = part_numbers(raw.select(part_of("id", parts)))
-            stored = store.read(f"{name}Versions", numbers, tables=current)
-            rows = (records if stored is None else stored.unionByName(records)).withColumn(PART, part_of(id_col, parts))
-            # Rows of a part stay together from here on, so that no table is dealt out again to be written.
-            versions = materialize(merge_state(None, rows.repartition(PART), [PART, id_col, "landed_at"]), "merged-versions")
-            history = periods(versions.select(id_col, "landed_at", "_valid", "_values", PART).repartition(PART), [PART, id_col],
-                              F.when(F.col("_valid"), F.col("_values")))
-            tables[f"{name}Versions"] = versions
-            tables[f"{name}History"] = history.select(PART, "row.*", "valid_from", "valid_to")
-            touched |= {f"{name}Versions": numbers, f"{name}History": numbers}
-        return store.publish(tables, touched, together=True)
+    for name, id_col, raw, records in (
+        ("Track", "TrackId", raw_tracks, track_rows(raw_tracks)), ("Artist", "ArtistId", raw_artists, artist_rows(raw_artists)),
+    ):
+        numbers = part_numbers(raw.select(part_of("id", parts)))
+        stored = store.read(f"{name}Versions", numbers, tables=current)
+        rows = (records if stored is None else stored.unionByName(records)).withColumn(PART, part_of(id_col, parts))
+        # Rows of a part stay together from here on: periods are found where versions are merged, and no table is dealt out again.
+        versions = merge_state(None, rows.repartition(PART), [PART, id_col, "landed_at"])
+        tables[f"{name}Versions"] = store.write_parts(f"{name}Versions", _with_periods(versions, id_col), ("_begins", "_until"))
+        tables[f"{name}History"] = tables[f"{name}Versions"].rows.where("_valid AND _begins").select(
+            PART, "_values.*", F.col("landed_at").alias("valid_from"), F.col("_until").alias("valid_to")
+        )
+        touched |= {f"{name}Versions": numbers, f"{name}History": numbers}
+    return store.publish(tables, touched, together=True)
+
+
+def _with_periods(versions: DataFrame, id_col: str) -> DataFrame:
+    """Add ``_begins``, whether a version differs from the one before, and ``_until``, when the next one that does lands."""
+    in_time = f"OVER (PARTITION BY {PART}, {id_col} ORDER BY landed_at)"
+    row = "if(_valid, _values, null)"
+    return versions.withColumn("_begins", F.expr(f"NOT {row} <=> lag({row}) {in_time}")).withColumn(
+        "_until", F.expr(f"lead(if(_begins, landed_at, null)) IGNORE NULLS {in_time}")
+    )
 
 
 def artist_lead_tracks(raw_tracks: DataFrame) -> DataFrame:

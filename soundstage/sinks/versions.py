@@ -12,15 +12,25 @@ new version writes the changed parts only and shares the others.
 
 import json
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
-from soundstage.session import shuffles_dropped
+from soundstage.session import shuffles_dropped, unsorted_parts
 
 PART = "_part"
 
 
+@dataclass
+class WrittenParts:
+    """Parts of a table that are written, but belong to no version until they are published."""
+
+    rows: DataFrame  # read back, with the column _part
+    schema: dict
+    folders: dict
+
+
 class VersionedTables:
     """The versions of the tables below the folder ``root``."""
 
@@ -57,28 +67,43 @@ class VersionedTables:
         schema = StructType.fromJson(table["schema"])
         return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
 
+    def write_parts(self, name: str, df: DataFrame, extra: tuple = ()) -> WrittenParts:
+        """Write parts of a table ahead of publishing them, so that other tables can be made from the written rows.
+
+        The rows of each part lie in few tasks. Columns named in ``extra`` are there for
+        those other tables only; readers of a version don't see them.
+        """
+        target = self._new_folder(name)
+        with shuffles_dropped(self.spark), unsorted_parts(self.spark):
+            df.write.partitionBy(PART).option("compression", "zstd").parquet(f"{self.root}/{target}")
+        names = [f.getPath().getName() for f in self._files.listStatus(self._path(target))]
+        return WrittenParts(
+            self.spark.read.schema(df.schema).parquet(f"{self.root}/{target}").select(df.columns),
+            json.loads(df.drop(PART, *extra).schema.json()),
+            {n.split("=")[1]: f"{target}/{n}" for n in names if n.startswith(f"{PART}=")},
+        )
+
+    def _new_folder(self, name: str) -> str:
+        return f"data/{uuid.uuid4().hex}/{name}"
+
     def publish(self, tables: dict, parts: dict | None = None, together: bool = False) -> int:
         """Write a new version and make it current; returns its number.
 
-        ``tables`` maps names to DataFrames. Those named in ``parts`` hold a column
+        ``tables`` maps names to DataFrames, or to what ``write_parts`` returned. Those named in ``parts`` hold a column
         ``_part`` with whole numbers, and replace the parts listed there; their other
         parts stay as they are. Tables that are not given stay as they are too. With
         ``together``, the rows of each part already lie in few tasks and are written from there.
         """
-        described, folder = self.tables(), f"data/{uuid.uuid4().hex}"
+        described = self.tables()
         for name, df in tables.items():
-            target = f"{folder}/{name}"
-            schema = json.loads(df.drop(PART).schema.json())
             if name in (parts or {}):
-                placed = df if together else df.repartition(PART)
-                with shuffles_dropped(self.spark):
-                    placed.write.partitionBy(PART).option("compression", "zstd").parquet(f"{self.root}/{target}")
+                new = df if isinstance(df, WrittenParts) else self.write_parts(name, df if together else df.repartition(PART))
                 kept = {p: f for p, f in described.get(name, {"parts": {}})["parts"].items() if int(p) not in parts[name]}
-                written = [f.getPath().getName() for f in self._files.listStatus(self._path(target))]
-                kept |= {n.split("=")[1]: f"{target}/{n}" for n in written if n.startswith(f"{PART}=")}
+                schema, kept = new.schema, kept | new.folders
             else:
+                target = self._new_folder(name)
                 df.write.parquet(f"{self.root}/{target}")
-                kept = {"0": target}
+                schema, kept = json.loads(df.drop(PART).schema.json()), {"0": target}
             described[name] = {"schema": schema, "parts": kept}
         number = max(self.versions(), default=0) + 1
         draft, final = self._path(f"_versions/draft-{uuid.uuid4().hex}"), self._path(f"_versions/{number}.json")

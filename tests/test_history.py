@@ -40,6 +40,16 @@ def test_history_shows_the_catalogue_at_any_moment(spark, raw):
             assert sorted(rows_of(then.select(wanted.columns)), key=repr) == sorted(rows_of(wanted), key=repr)
 
 
+def test_a_merge_writes_versions_once(spark, raw, monkeypatch):
+    dealt = []
+    repartition = type(raw[0]).repartition
+    monkeypatch.setattr(type(raw[0]), "repartition", lambda df, *to: dealt.append(to) or repartition(df, *to))
+    root = work_path(spark, "history")
+    history.merge_history(spark, root, *raw, parts=3)
+    assert len(dealt) == 2  # once for tracks and once for artists
+    assert not {"_begins", "_until"} & set(VersionedTables(spark, root).read("TrackVersions").columns)
+
+
 def leads_by_trying_every_moment(versions):
     """(artist, from, to, track, popularity) from the whole catalogue at each moment of landing."""
     found, current, open_leads = [], {}, {}
