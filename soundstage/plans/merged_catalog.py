@@ -45,19 +45,19 @@ def withdraw_files(spark: SparkSession, root: str, raw_tracks: DataFrame, raw_ar
                    parts: int = PARTS) -> int:
     """Bring the catalogue to the state it would have if some files had never landed; returns the new version's number.
 
-    ``raw_tracks`` and ``raw_artists`` are all landed records, from which the latest
-    remaining one of each affected id comes back. ``file_names`` has one column.
+    ``raw_tracks`` and ``raw_artists`` are all landed records: parts with affected ids are
+    built anew from the remaining ones, which takes no join by id. ``file_names`` has one column.
     Files withdrawn earlier stay withdrawn; unknown ones change nothing.
     """
     store = VersionedTables(spark, root)
     with scratch_tables():
         files, earlier = file_names.toDF("file_name"), store.read(WITHDRAWN)
         files = materialize((files if earlier is None else files.unionAll(earlier)).distinct(), "withdrawn-files")
-        remaining, ids = [], []
+        remaining, affected = [], []
         for raw in (raw_tracks, raw_artists):
-            ids.append(materialize(raw.join(files, "file_name", "left_semi").select("id").distinct(), "withdrawn-ids"))
-            remaining.append(raw.join(ids[-1], "id", "left_semi").join(files, "file_name", "left_anti"))
-        tables, touched = _merged(store, *remaining, parts, forget=ids)
+            affected.append(part_numbers(raw.join(files, "file_name", "left_semi").select(part_of("id", parts))))
+            remaining.append(raw.join(files, "file_name", "left_anti"))
+        tables, touched = _merged(store, *remaining, parts, renew=affected)
         return store.publish(tables | {WITHDRAWN: files}, touched, together=True)
 
 
@@ -84,10 +84,11 @@ def changed_rows(spark: SparkSession, root: str, before: int, after: int) -> Dat
     return found
 
 
-def _merged(store: VersionedTables, raw_tracks: DataFrame, raw_artists: DataFrame, parts: int, forget=None) -> tuple[dict, dict]:
+def _merged(store: VersionedTables, raw_tracks: DataFrame, raw_artists: DataFrame, parts: int, renew=None) -> tuple[dict, dict]:
     """The changed parts of every table, and which parts of it they replace.
 
-    ``forget`` holds the ids of tracks and of artists whose stored records don't count any more.
+    ``renew`` holds the numbers of the parts of tracks and of artists to be built from the
+    given records alone; without it, these are merged with the stored ones.
     """
     current = store.tables()
 
@@ -97,25 +98,23 @@ def _merged(store: VersionedTables, raw_tracks: DataFrame, raw_artists: DataFram
     def stored(name, touched):
         return store.read(name, touched, tables=current)
 
-    def remembered(state, id_col, gone):
-        return state if state is None or gone is None else state.join(gone.toDF(id_col), id_col, "left_anti")
+    def within(raw, numbers):
+        return raw.where(part("id").isin(sorted(numbers)))
 
-    gone_tracks, gone_artists = forget or (None, None)
-    track_parts = part_numbers((raw_tracks.select("id") if gone_tracks is None else gone_tracks).select(part("id")))
+    track_parts = renew[0] if renew else part_numbers(raw_tracks.select(part("id")))
     before = stored(TRACK_STATE, track_parts)
-    tracks = track_rows(raw_tracks)
-    known = remembered(before, "TrackId", gone_tracks)
-    tracks = (tracks if known is None else known.unionByName(tracks)).select("*", part("TrackId"))
+    tracks = track_rows(within(raw_tracks, track_parts) if renew else raw_tracks)
+    tracks = (tracks if renew or before is None else before.unionByName(tracks)).select("*", part("TrackId"))
     # Rows of a part stay together from here on, so that no table is dealt out again to be written.
     tracks = merge_state(None, tracks.repartition(PART), [PART, "TrackId"])
-    tracks = materialize(tracks.withColumn("_earlier", _earlier("TrackId", "credits")), "merged-tracks")
+    state = store.write_parts(TRACK_STATE, tracks.withColumn("_earlier", _earlier("TrackId", "credits")), ("_earlier",))
+    tracks = state.rows
     change = _credited(tracks, 1) if before is None else _credited(tracks, 1).unionAll(_credited(before, -1))
     change = materialize(_summed(change).where("tracks != 0"), "credit-changes")
 
-    ids = (raw_artists.select("id") if gone_artists is None else gone_artists).unionAll(change.select("ArtistId"))
-    artist_parts = part_numbers(ids.toDF("id").select(part("id")))
-    artists = artist_rows(raw_artists)
-    known = remembered(stored(ARTIST_STATE, artist_parts), "ArtistId", gone_artists)
+    artist_parts = part_numbers(change.select(part("ArtistId"))) | (renew[1] if renew else part_numbers(raw_artists.select(part("id"))))
+    artists = artist_rows(within(raw_artists, artist_parts) if renew else raw_artists)
+    known = None if renew else stored(ARTIST_STATE, artist_parts)
     artists = artists if known is None else known.unionByName(artists)
     columns = [c for c in artists.columns if c not in ["ArtistId", *ORDER_KEY]]
     counted = stored(CREDITED, artist_parts)
@@ -128,7 +127,7 @@ def _merged(store: VersionedTables, raw_tracks: DataFrame, raw_artists: DataFram
     good_tracks = tracks.where("_valid")
     good_artists = merged.where("record._valid AND tracks > 0")
     by_track = {
-        TRACK_STATE: tracks.drop("_earlier"),
+        TRACK_STATE: state,
         "Tracks": good_tracks.select("_values.*", PART),
         "TrackArtists": _relations(good_tracks, "TrackArtistRelId", "TrackId", "credits", "ArtistId"),
     }

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from soundstage.plans import history, merge
+from soundstage.plans import history, merge, merged_catalog
 from soundstage.plans.merged_catalog import changed_rows, merge_batch, track_records, withdraw_files
 from soundstage.session import work_path
 from soundstage.sinks.versions import VersionedTables
@@ -109,3 +109,13 @@ def test_withdrawn_files_leave_no_trace(spark, raw):
                     for i in was.keys() | now.keys() if was.get(i) != now.get(i)}
     found = [tuple(r) for r in changed_rows(spark, root, before, after).collect()]
     assert changes and len(found) == len(changes) and set(found) == changes
+
+
+def test_withdrawing_joins_no_records_by_id(spark, raw, monkeypatch):
+    tracks, artists = raw
+    root, joined = work_path(spark, "withdrawn"), []
+    merge_batch(spark, root, tracks, artists, parts=3)
+    join = type(tracks).join
+    monkeypatch.setattr(type(tracks), "join", lambda df, other, on=None, how=None: joined.append(on) or join(df, other, on, how))
+    merged_catalog.withdraw_files(spark, root, tracks, artists, tracks.select("file_name").limit(1), parts=3)
+    assert set(joined) == {"file_name"}
